@@ -16,12 +16,14 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
 from flightlake.plans import jobs
-from flightlake.schemas import FLIGHT_METRICS_SCHEMA
+from flightlake.schemas import FLIGHT_METRICS_SCHEMA, FLIGHT_SCHEMA
 from flightlake.session import work_path
-from flightlake.sinks.files import read_partition
+from flightlake.sinks.files import read_partition, write_parquet
+from flightlake.sinks.state import merge_state
 from flightlake.sources.tables import read_flight, read_metrics
 
 # Processing / detection clock used when a job is run without one.
@@ -98,3 +100,105 @@ def metrics_backfill(spark: SparkSession, root: str) -> DataFrame:
     jobs.run_metrics_backfill(read_flight(spark, root), RUN_CLOCK, out,
                               work_path(spark, "quarantine"))
     return spark.read.schema(FLIGHT_METRICS_SCHEMA).parquet(out)
+
+
+# --- observation analytics over flight ---------------------------------------------
+
+def _dedup(spark: SparkSession, root: str) -> DataFrame:
+    return obs.dedup_observations(read_flight(spark, root))
+
+
+def observation_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Remove copies and replays; write the result partitioned by
+    ingestion_date and return it as read back."""
+    out = work_path(spark, "observations")
+    write_parquet(_dedup(spark, root), out, mode="overwrite")
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(out)
+
+
+def latest_aircraft_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's latest observation, merged into a fresh state table."""
+    state = work_path(spark, "aircraft_state")
+    updates = obs.latest_state(read_flight(spark, root))
+    return merge_state(spark, state, updates, obs.latest_of)
+
+
+def arrival_latency_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """How late observations reached the landing table, per event day."""
+    return obs.arrival_latency_by_day(read_flight(spark, root))
+
+
+def stale_positions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Observations whose position is over a minute old, per day."""
+    return obs.stale_positions_by_day(read_flight(spark, root), limit=60)
+
+
+def position_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of positions by source."""
+    return obs.position_source_mix(read_flight(spark, root))
+
+
+def grid_density(spark: SparkSession, root: str) -> DataFrame:
+    """Observations and aircraft per one-degree cell per hour."""
+    return obs.grid_density(_dedup(spark, root))
+
+
+def top_callsigns(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty callsigns flown by the most distinct aircraft."""
+    return obs.top_callsigns(read_flight(spark, root), k=20)
+
+
+def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft squawking emergency codes, per day."""
+    return obs.emergency_squawks(_dedup(spark, root))
+
+
+def sensor_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Observations, aircraft and activity span per receiver."""
+    return obs.sensor_coverage(_dedup(spark, root))
+
+
+def country_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Country names stored in several spellings."""
+    return obs.country_variants(read_flight(spark, root))
+
+
+def altitude_gap_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Satellite minus barometric altitude in flight, per aircraft."""
+    return obs.altitude_gap_by_aircraft(_dedup(spark, root))
+
+
+def aircraft_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per aircraft and day: positions, contact span, top altitude, callsigns."""
+    return obs.aircraft_daily_activity(_dedup(spark, root))
+
+
+def heavy_hitter_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, aircraft holding at least 1% of the day's observations."""
+    return obs.heavy_hitters(read_flight(spark, root), share=0.01)
+
+
+def altitude_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 altitude in flight per country."""
+    return obs.altitude_quantiles(read_flight(spark, root))
+
+
+def anomaly_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per observation and broken rule."""
+    return obs.anomaly_records(read_flight(spark, root), RUN_CLOCK)
+
+
+def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily anomaly records per country and rule."""
+    return obs.anomaly_summary(obs.anomaly_records(read_flight(spark, root), RUN_CLOCK))
+
+
+def windowed_country_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly traffic per origin country on event time."""
+    return obs.country_window_metrics(read_flight(spark, root), RUN_CLOCK, "1 hour")
+
+
+def sliding_country_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Country traffic in one-hour windows sliding every 15 minutes."""
+    return obs.country_window_metrics(read_flight(spark, root), RUN_CLOCK, "1 hour",
+                                      "15 minutes")
