@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
+from flightlake.operators import tracks
 from flightlake.plans import jobs
 from flightlake.schemas import FLIGHT_METRICS_SCHEMA, FLIGHT_SCHEMA
 from flightlake.session import work_path
@@ -202,3 +203,35 @@ def sliding_country_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Country traffic in one-hour windows sliding every 15 minutes."""
     return obs.country_window_metrics(read_flight(spark, root), RUN_CLOCK, "1 hour",
                                       "15 minutes")
+
+
+# --- tracks ------------------------------------------------------------------------
+
+def ground_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Take-offs and landings from changes of the on-ground flag."""
+    return tracks.ground_transitions(_dedup(spark, root))
+
+
+def position_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive positions implying more than 1200 km/h."""
+    return tracks.position_jumps(_dedup(spark, root), limit_kmh=1200.0)
+
+
+def daily_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle distance flown per aircraft and day."""
+    return tracks.daily_distance(_dedup(spark, root))
+
+
+def callsign_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each time an aircraft starts broadcasting a different callsign."""
+    return tracks.callsign_changes(_dedup(spark, root))
+
+
+def flight_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Flight legs separated by silences longer than 30 minutes."""
+    return tracks.flight_legs(_dedup(spark, root), gap=1800)
+
+
+def minute_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks resampled to whole UTC minutes."""
+    return tracks.minute_tracks(_dedup(spark, root), max_gap=300)
