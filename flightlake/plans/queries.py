@@ -16,16 +16,23 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators import decode, feeds
 from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
 from flightlake.operators import tracks
-from flightlake.plans import jobs
-from flightlake.schemas import FLIGHT_METRICS_SCHEMA, FLIGHT_SCHEMA
+from flightlake.plans import jobs, publish
+from flightlake.schemas import (ANOMALY_SCHEMA, COUNTRY_METRICS_SCHEMA, FLIGHT_METRICS_SCHEMA,
+                                FLIGHT_SCHEMA)
 from flightlake.session import work_path
 from flightlake.sinks.files import read_partition, write_parquet
 from flightlake.sinks.state import merge_state
-from flightlake.sources.tables import read_flight, read_metrics
+from flightlake.sources.tables import (read_flight, read_messages, read_metrics,
+                                      read_snapshots, stream_table)
+from flightlake.streaming import flights as flight_stream
+from flightlake.streaming import messages as msg_stream
+from flightlake.streaming import snapshots as snap_stream
+from flightlake.streaming.runner import run_to_end
 
 # Processing / detection clock used when a job is run without one.
 RUN_CLOCK = dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -235,3 +242,111 @@ def flight_legs(spark: SparkSession, root: str) -> DataFrame:
 def minute_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Tracks resampled to whole UTC minutes."""
     return tracks.minute_tracks(_dedup(spark, root), max_gap=300)
+
+
+# --- messages, snapshots and feed health -------------------------------------------
+
+def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that do not decode to a usable vector, with the reason."""
+    return decode.message_quarantine(read_messages(spark, root))
+
+
+def topic_partition_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition and hour: records, decodable, late, lag, offsets."""
+    return feeds.topic_partition_lag(read_messages(spark, root))
+
+
+def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: decodable messages carried vs observations landed."""
+    return feeds.ingest_reconciliation(read_messages(spark, root), read_flight(spark, root))
+
+
+def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily feed health from the landed snapshots."""
+    return feeds.snapshot_coverage(read_snapshots(spark, root))
+
+
+def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Decode every landed snapshot, publish one message per vector and
+    return the published rows."""
+    out = work_path(spark, "snapshot_publish")
+    publish.publish_vectors(read_snapshots(spark, root), out)
+    return spark.read.parquet(f"{out}/vectors")
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_path(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def snapshot_stream_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming snapshot publication run over everything landed."""
+    out, ckpt = _stream_paths(spark, "snapshot_stream")
+    run_to_end(snap_stream.start_snapshot_publish(
+        stream_table(spark, root, "snapshots"), out, ckpt))
+    return snap_stream.published_rows(spark, out)
+
+
+def message_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every topic record as flight rows (streaming, restartable) and
+    return the landed table."""
+    out, ckpt = _stream_paths(spark, "message_landing")
+    run_to_end(msg_stream.start_landing(stream_table(spark, root, "messages"), out, ckpt))
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(out)
+
+
+def message_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Landing and preview queries on one decoded stream; ten preview rows."""
+    out, ckpt = _stream_paths(spark, "message_landing")
+    name = "message_preview_" + out.rsplit("-", 2)[-2].split("/")[0][-8:]
+    landing = msg_stream.start_landing(stream_table(spark, root, "messages"), out, ckpt)
+    prev = msg_stream.start_preview(stream_table(spark, root, "messages"), name,
+                                    checkpoint=ckpt + "_preview", trigger="5 seconds")
+    run_to_end(landing, prev)
+    return msg_stream.preview(spark, name, 10)
+
+
+def message_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated sends dropped on the stream; first record and count per observation."""
+    out, ckpt = _stream_paths(spark, "message_dedup")
+    run_to_end(msg_stream.start_dedup(stream_table(spark, root, "messages"), out, ckpt))
+    return msg_stream.dedup_view(spark, out)
+
+
+def latest_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Latest known state per aircraft, merged from the stream batch by batch."""
+    out, ckpt = _stream_paths(spark, "latest_state")
+    run_to_end(msg_stream.start_latest_state(stream_table(spark, root, "messages"), out, ckpt))
+    return spark.read.parquet(out).select(*msg_stream.LATEST_COLUMNS)
+
+
+# --- streams over landed observations ----------------------------------------------
+
+def anomaly_records_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly records from the observation stream into an append-only sink."""
+    out, ckpt = _stream_paths(spark, "anomalies")
+    run_to_end(flight_stream.start_anomalies(stream_table(spark, root, "flight"), RUN_CLOCK,
+                                             out, ckpt))
+    return spark.read.schema(ANOMALY_SCHEMA).parquet(out)
+
+
+def country_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals per origin country, complete mode."""
+    out, ckpt = _stream_paths(spark, "country_counts")
+    run_to_end(flight_stream.start_country_counts(stream_table(spark, root, "flight"), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def windowed_country_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly country metrics on the stream, closed windows only."""
+    out, ckpt = _stream_paths(spark, "window_metrics")
+    run_to_end(flight_stream.start_window_metrics(stream_table(spark, root, "flight"),
+                                                  RUN_CLOCK, out, ckpt))
+    return spark.read.schema(COUNTRY_METRICS_SCHEMA).parquet(out)
+
+
+def flight_legs_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Flight legs as 30-minute session windows on the stream."""
+    out, ckpt = _stream_paths(spark, "leg_sessions")
+    run_to_end(flight_stream.start_leg_sessions(stream_table(spark, root, "flight"), out, ckpt))
+    return spark.read.parquet(out)

@@ -47,7 +47,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema_for(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    # A brace glob lets the file source take a single-file table as well as
+    # a folder of files.
+    return reader.parquet(f"{root.rstrip('/')}/{{{name}}}.parquet")
 
 
 def stream_path(spark: SparkSession, path: str, name: str,
