@@ -21,14 +21,15 @@ from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
 from flightlake.operators import tracks
-from flightlake.plans import jobs, publish
+from flightlake.plans import batch, jobs, publish, tables
+from flightlake.plans import files as file_ops
 from flightlake.schemas import (ANOMALY_SCHEMA, COUNTRY_METRICS_SCHEMA, FLIGHT_METRICS_SCHEMA,
                                 FLIGHT_SCHEMA)
 from flightlake.session import work_path
 from flightlake.sinks.files import read_partition, write_parquet
 from flightlake.sinks.state import merge_state
-from flightlake.sources.tables import (read_flight, read_messages, read_metrics,
-                                      read_snapshots, stream_table)
+from flightlake.sources.tables import (read_flight, read_landed_files, read_messages,
+                                      read_metrics, read_snapshots, stream_table)
 from flightlake.streaming import flights as flight_stream
 from flightlake.streaming import messages as msg_stream
 from flightlake.streaming import snapshots as snap_stream
@@ -350,3 +351,81 @@ def flight_legs_stream(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "leg_sessions")
     run_to_end(flight_stream.start_leg_sessions(stream_table(spark, root, "flight"), out, ckpt))
     return spark.read.parquet(out)
+
+
+# --- tables, exports and files -------------------------------------------------------
+
+def _fresh_table(spark: SparkSession, name: str) -> str:
+    """Drop any earlier registration (metadata only: the tables are
+    external) so each run loads into an empty table."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return name
+
+
+def raw_flights_load(spark: SparkSession, root: str) -> DataFrame:
+    """Conform landed observations and append them into aviation.raw_flights."""
+    table = _fresh_table(spark, "aviation.raw_flights")
+    tables.load_raw_flights(spark, read_flight(spark, root), table,
+                            quarantine_path=work_path(spark, "raw_flights_rejected"),
+                            location=work_path(spark, "raw_flights"))
+    return spark.table(table)
+
+
+def partition_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the latest date of flight_metrics to an export folder and
+    return that partition as read back."""
+    metrics = read_metrics(spark, root)
+    run_date = latest_date(metrics, "ingestion_date")
+    out = work_path(spark, "publish")
+    tables.publish_partition(metrics, run_date, out)
+    return read_partition(spark, out, FLIGHT_METRICS_SCHEMA, "ingestion_date", run_date)
+
+
+def metrics_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the latest date of metrics into aviation.flight_metrics, replacing
+    that date; return the load report."""
+    metrics = read_metrics(spark, root)
+    run_date = latest_date(metrics, "ingestion_date")
+    table = _fresh_table(spark, "aviation.flight_metrics")
+    return tables.load_metrics_table(spark, metrics, run_date, table,
+                                     location=work_path(spark, "flight_metrics_table"))
+
+
+def table_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export flight_metrics as CSV with header and read it back."""
+    out = work_path(spark, "export")
+    tables.export_table(read_metrics(spark, root), out, "CSV")
+    return tables.read_export(spark, out, FLIGHT_METRICS_SCHEMA, "csv")
+
+
+# Default landing root of the stream and metrics folders in the listing.
+PROCESSED_PREFIX = "hdfs://nn1.example.internal:8020/aviation/processed/"
+
+
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files under the processed-data prefix."""
+    return file_ops.file_inventory(read_landed_files(spark, root), PROCESSED_PREFIX)
+
+
+def partition_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per date partition of the metrics folder: files, bytes, newest write."""
+    return file_ops.partition_file_stats(read_landed_files(spark, root),
+                                         PROCESSED_PREFIX + "flight_metrics/")
+
+
+def scheduled_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled batch for the latest landed date."""
+    flight = read_flight(spark, root)
+    run_date = latest_date(flight, "ingestion_date", text=True)
+    table = _fresh_table(spark, "aviation.flight_metrics")
+    return batch.run_scheduled_batch(
+        spark, flight, run_date, RUN_CLOCK, work_path(spark, "flight_metrics"),
+        work_path(spark, "quarantine"), work_path(spark, "publish"), table,
+        table_location=work_path(spark, "flight_metrics_table"))
+
+
+def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
+    """An analyst query with a bound start date over flight and flight_metrics."""
+    flight = read_flight(spark, root)
+    since = latest_date(flight, "ingestion_date", text=True) - dt.timedelta(days=7)
+    return batch.landed_vs_loaded(spark, flight, read_metrics(spark, root), since)
