@@ -85,6 +85,15 @@ def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.dat
 
 EXPORT_FORMATS = ("parquet", "csv", "json", "avro")
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV keeps surrounding blanks, writes NULL as \N so that it stays apart from
+# the empty string, and keeps microseconds in timestamps.
+_CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": _TS_FORMAT,
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _format(name: str) -> str:
@@ -101,7 +110,7 @@ def export_table(df: DataFrame, destination: str, fmt: str = "parquet") -> None:
     fmt = _format(fmt)
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w = w.option("header", "true").option("timestampFormat", _TS_FORMAT)
+        w = w.options(**_CSV_OPTIONS)
     elif fmt == "json":
         w = w.option("ignoreNullFields", "false").option("timestampFormat", _TS_FORMAT)
     w.format(fmt).save(destination)
@@ -112,7 +121,7 @@ def read_export(spark: SparkSession, destination: str, schema, fmt: str = "parqu
     fmt = _format(fmt)
     r = spark.read.schema(schema)
     if fmt == "csv":
-        r = r.option("header", "true").option("timestampFormat", _TS_FORMAT)
+        r = r.options(**_CSV_OPTIONS)
     elif fmt == "json":
         r = r.option("timestampFormat", _TS_FORMAT)
     return r.format(fmt).load(destination)
