@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import decode, feeds
+from flightlake.operators import clusters, decode, feeds, model, proximity
 from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
@@ -429,3 +429,21 @@ def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
     flight = read_flight(spark, root)
     since = latest_date(flight, "ingestion_date", text=True) - dt.timedelta(days=7)
     return batch.landed_vs_loaded(spark, flight, read_metrics(spark, root), since)
+
+
+# --- spatial and learned operators -----------------------------------------------------
+
+def proximity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne aircraft within 5 km and 300 m of each other at the same second."""
+    return proximity.proximity_pairs(_dedup(spark, root), max_km=5.0, max_alt_m=300.0)
+
+
+def airport_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of busy 0.01-degree ground cells."""
+    return clusters.airport_clusters(spark, _dedup(spark, root), min_obs=20)
+
+
+def anomaly_confidence_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn per-phase normal ranges from all observations and score each one."""
+    flight = read_flight(spark, root)
+    return model.score(flight, model.fit_profile(flight), RUN_CLOCK)
