@@ -23,9 +23,23 @@ from flightlake.schemas import FLIGHT_SCHEMA
 # --- de-duplication and current state ---------------------------------------------
 
 
+# Columns that break remaining ties between rows of one key and time, so the
+# row kept is the same on every run.
+TIEBREAK = ["_raw_icao24", "callsign", "origin_country", "time_position", "longitude",
+            "latitude", "baro_altitude", "on_ground", "velocity", "true_track",
+            "vertical_rate", "geo_altitude", "squawk", "spi", "position_source",
+            "ingestion_date", "ingestion_hour"]
+
+
+def _tiebreak():
+    return [F.col(c).asc_nulls_last() for c in TIEBREAK]
+
+
 def keyed(flight: DataFrame) -> DataFrame:
-    """Rows with a usable aircraft key and contact time; icao24 holds the key."""
-    return (flight.withColumn("icao24", aircraft_key("icao24"))
+    """Rows with a usable aircraft key and contact time; icao24 holds the key
+    and ``_raw_icao24`` the text as landed."""
+    return (flight.withColumn("_raw_icao24", F.col("icao24"))
+            .withColumn("icao24", aircraft_key("icao24"))
             .where(F.col("icao24").isNotNull() & (F.col("icao24") != "")
                    & F.col("last_contact").isNotNull()))
 
@@ -37,7 +51,8 @@ def dedup_observations(flight: DataFrame) -> DataFrame:
     A ``row_number() = 1`` filter lets Spark cut each group down before the
     shuffle (window group limit), so repeats cost little network."""
     w = Window.partitionBy("icao24", "last_contact").orderBy(
-        F.col("ingestion_timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_last())
+        F.col("ingestion_timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_last(),
+        *_tiebreak())
     return (keyed(flight).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).select(*FLIGHT_SCHEMA.fieldNames()))
 
@@ -50,14 +65,21 @@ LATEST_STATE_COLUMNS = ["icao24", "last_contact", "callsign", "origin_country",
 def latest_state(flight: DataFrame) -> DataFrame:
     """Each aircraft's most recent observation (greatest last_contact, then
     ingestion_timestamp, then event_id)."""
-    return latest_of(keyed(flight).select(*LATEST_STATE_COLUMNS))
+    rows = keyed(flight)
+    w = Window.partitionBy("icao24").orderBy(
+        F.col("last_contact").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last(),
+        F.col("event_id").desc_nulls_last(), *_tiebreak())
+    return (rows.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).select(*LATEST_STATE_COLUMNS))
 
 
 def latest_of(state_rows: DataFrame) -> DataFrame:
-    """Reduce rows in the latest-state layout to one per icao24."""
+    """Reduce rows in the latest-state layout to one per icao24 (used to
+    merge new rows into a stored state; ties keep the same row every run)."""
     w = Window.partitionBy("icao24").orderBy(
         F.col("last_contact").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last(),
-        F.col("event_id").desc_nulls_last())
+        F.col("event_id").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in LATEST_STATE_COLUMNS])
     return (state_rows.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 

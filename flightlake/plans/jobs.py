@@ -17,10 +17,18 @@ from flightlake.operators import quality as q
 from flightlake.sinks.files import write_parquet
 
 
+def observed_rows(obs: Observation) -> int:
+    """Rows counted by an observation; a write of empty input may run no
+    task at all, in which case nothing was observed and the count is 0."""
+    if obs._jo is not None and obs._jo.getRow().length() == 0:
+        return 0
+    return int(obs.get.get("rows", 0) or 0)
+
+
 def _observed_write(df: DataFrame, path: str, name: str, **kw) -> int:
     obs = Observation(name)
     write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **kw)
-    return int(obs.get.get("rows", 0) or 0)
+    return observed_rows(obs)
 
 
 def run_daily_metrics(flight: DataFrame, run_date: dt.date, processing_time: dt.datetime,

@@ -1,10 +1,12 @@
 -- Per aircraft and UTC day: positions, first/last contact, top altitude, callsigns.
 WITH ws AS (SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288) AS c),
-k AS (SELECT * REPLACE (lower(trim(icao24, (SELECT c FROM ws))) AS icao24) FROM flight),
+k AS (SELECT * REPLACE (lower(trim(icao24, (SELECT c FROM ws))) AS icao24),
+             icao24 AS raw_icao24 FROM flight),
 d AS (SELECT * FROM k
       WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY icao24, last_contact
-                                 ORDER BY ingestion_timestamp, event_id) = 1),
+                                 ORDER BY ingestion_timestamp, event_id,
+                                          raw_icao24 NULLS LAST, callsign NULLS LAST, origin_country NULLS LAST, time_position NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, baro_altitude NULLS LAST, on_ground NULLS LAST, velocity NULLS LAST, true_track NULLS LAST, vertical_rate NULLS LAST, geo_altitude NULLS LAST, squawk NULLS LAST, spi NULLS LAST, position_source NULLS LAST, ingestion_date NULLS LAST, ingestion_hour NULLS LAST) = 1),
 a AS (SELECT *, upper(trim(callsign, (SELECT c FROM ws))) AS cs,
              CASE WHEN NOT isnan(baro_altitude) THEN baro_altitude END AS alt FROM d)
 SELECT icao24, DATE '1970-01-01' + CAST(floor(last_contact / 86400) AS INTEGER) AS day,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.metrics import split_required
+from flightlake.plans.jobs import observed_rows
 from flightlake.schemas import (FLIGHT_METRICS_SCHEMA, RAW_FLIGHTS_CLUSTERING,
                                 RAW_FLIGHTS_SCHEMA)
 from flightlake.sinks.catalog import (create_table, folder_files, load_table,
@@ -48,8 +49,8 @@ def load_raw_flights(spark: SparkSession, flight: DataFrame, table: str = "aviat
         robs = Observation("raw_flights_rejected")
         rejected.observe(robs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
             quarantine_path)
-        rejected_rows = robs.get.get("rows", 0)
-    return {"rows": obs.get.get("rows", 0), "rejected": rejected_rows}
+        rejected_rows = observed_rows(robs)
+    return {"rows": observed_rows(obs), "rejected": rejected_rows}
 
 
 # --- flight_metrics publishing and loading ------------------------------------------
@@ -75,7 +76,7 @@ def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.dat
     load_table(spark, day.observe(obs, F.count(F.lit(1)).alias("rows")), table, mode=mode)
     after = folder_files(spark, root)
     written = sum(size for path, size in after.items() if path not in before)
-    rows = obs.get.get("rows", 0)
+    rows = observed_rows(obs)
     return spark.createDataFrame(
         [(table, run_date, int(rows), int(written))],
         "table_name string, ingestion_date date, rows_loaded bigint, bytes_written bigint")
