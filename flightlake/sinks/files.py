@@ -46,6 +46,7 @@ def write_parquet(df: DataFrame, path: str, partition_cols=("ingestion_date",),
 
 
 def read_partition(spark, path: str, schema, column: str, value) -> DataFrame:
-    """Read one partition back from a partitioned folder (pruned scan)."""
+    """Read one partition back from a partitioned folder (pruned scan), with
+    columns in the schema's order."""
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
-            .where(F.col(column) == F.lit(value)))
+            .where(F.col(column) == F.lit(value)).select(*schema.fieldNames()))
