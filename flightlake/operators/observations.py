@@ -27,14 +27,10 @@ from flightlake.schemas import FLIGHT_SCHEMA
 # row kept is the same on every run.
 TIEBREAK = ["_raw_icao24", "callsign", "origin_country", "time_position", "longitude",
             "latitude", "baro_altitude", "on_ground", "velocity", "true_track",
-            "vertical_rate", "geo_altitude", "squawk", "spi", "position_source",
+            "vertical_rate", "sensors", "geo_altitude", "squawk", "spi", "position_source",
             "ingestion_date", "ingestion_hour"]
 
 
-def _tiebreak():
-    return [F.col(c).asc_nulls_last() for c in TIEBREAK]
-
-
 def keyed(flight: DataFrame) -> DataFrame:
     """Rows with a usable aircraft key and contact time; icao24 holds the key
     and ``_raw_icao24`` the text as landed."""
@@ -44,17 +40,27 @@ def keyed(flight: DataFrame) -> DataFrame:
                    & F.col("last_contact").isNotNull()))
 
 
-def dedup_observations(flight: DataFrame) -> DataFrame:
+def dedup_observations(flight: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (aircraft, last_contact): the earliest arrival, then the
     smallest event_id.  Copies and replays of a vector collapse to one row.
 
+    ``columns`` limits the output (besides icao24 and last_contact) to what a
+    caller needs, so the scan and the shuffle carry only those.  Rows still
+    tied are ordered by the landed icao24 text and then by the kept columns,
+    so the kept values are the same on every run.
+
     A ``row_number() = 1`` filter lets Spark cut each group down before the
     shuffle (window group limit), so repeats cost little network."""
+    keep = FLIGHT_SCHEMA.fieldNames() if columns is None else (
+        ["icao24", "last_contact"] + [c for c in columns if c not in ("icao24", "last_contact")])
+    ties = [c for c in TIEBREAK if c == "_raw_icao24" or c in keep]
+    needed = keep + [c for c in ("ingestion_timestamp", "event_id") if c not in keep]
+    rows = keyed(flight.select(*needed))
     w = Window.partitionBy("icao24", "last_contact").orderBy(
         F.col("ingestion_timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_last(),
-        *_tiebreak())
-    return (keyed(flight).withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).select(*FLIGHT_SCHEMA.fieldNames()))
+        *[F.col(c).asc_nulls_last() for c in ties])
+    return (rows.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).select(*keep))
 
 
 LATEST_STATE_COLUMNS = ["icao24", "last_contact", "callsign", "origin_country", "longitude",
@@ -65,10 +71,11 @@ LATEST_STATE_COLUMNS = ["icao24", "last_contact", "callsign", "origin_country",
 def latest_state(flight: DataFrame) -> DataFrame:
     """Each aircraft's most recent observation (greatest last_contact, then
     ingestion_timestamp, then event_id)."""
-    rows = keyed(flight)
+    rows = keyed(flight.select(*LATEST_STATE_COLUMNS))
+    ties = [c for c in TIEBREAK if c == "_raw_icao24" or c in LATEST_STATE_COLUMNS]
     w = Window.partitionBy("icao24").orderBy(
         F.col("last_contact").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last(),
-        F.col("event_id").desc_nulls_last(), *_tiebreak())
+        F.col("event_id").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties])
     return (rows.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).select(*LATEST_STATE_COLUMNS))
 

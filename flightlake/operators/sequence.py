@@ -32,9 +32,12 @@ def with_previous(df: DataFrame, cols: list[str], key: str = "icao24",
     b = _bucketed(df, order, bucket_seconds)
     w = Window.partitionBy(key, "_bucket").orderBy(order)
     local = b.select("*", *[F.lag(c).over(w).alias(f"_lp_{c}") for c in carried],
-                     (F.row_number().over(w) == 1).alias("_first"))
-    tails = (b.groupBy(key, "_bucket")
-             .agg(F.max(F.struct(*[F.col(c) for c in carried])).alias("_tail")))
+                     (F.row_number().over(w) == 1).alias("_first"),
+                     F.lead(order).over(w).isNull().alias("_last"))
+    # The last row of each bucket, taken from the same window output, so both
+    # branches share one shuffle of the input.
+    tails = local.where("_last").select(key, "_bucket",
+                                        F.struct(*[F.col(c) for c in carried]).alias("_tail"))
     wb = Window.partitionBy(key).orderBy("_bucket")
     prev_tails = tails.select(key, "_bucket", F.lag("_tail").over(wb).alias("_pt"))
     joined = local.join(prev_tails, [key, "_bucket"], "left")
@@ -53,8 +56,12 @@ def running_max(df: DataFrame, value: str, out: str, key: str = "icao24",
     b = _bucketed(df, order, bucket_seconds)
     w = (Window.partitionBy(key, "_bucket").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_local", F.max(value).over(w))
-    summary = b.groupBy(key, "_bucket").agg(F.max(value).alias("_bmax"))
+    whole = Window.partitionBy(key, "_bucket")
+    local = b.select("*", F.max(value).over(w).alias("_local"),
+                     F.max(value).over(whole).alias("_bmax"),
+                     F.lead(order).over(Window.partitionBy(key, "_bucket").orderBy(order))
+                     .isNull().alias("_last"))
+    summary = local.where("_last").select(key, "_bucket", "_bmax")
     wb = (Window.partitionBy(key).orderBy("_bucket")
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(key, "_bucket", F.max("_bmax").over(wb).alias("_carry"))

@@ -113,8 +113,9 @@ def metrics_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 # --- observation analytics over flight ---------------------------------------------
 
-def _dedup(spark: SparkSession, root: str) -> DataFrame:
-    return obs.dedup_observations(read_flight(spark, root))
+def _dedup(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """De-duplicated observations carrying only ``columns`` (all when none)."""
+    return obs.dedup_observations(read_flight(spark, root), list(columns) or None)
 
 
 def observation_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +150,7 @@ def position_source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_density(spark: SparkSession, root: str) -> DataFrame:
     """Observations and aircraft per one-degree cell per hour."""
-    return obs.grid_density(_dedup(spark, root))
+    return obs.grid_density(_dedup(spark, root, "latitude", "longitude"))
 
 
 def top_callsigns(spark: SparkSession, root: str) -> DataFrame:
@@ -159,12 +160,12 @@ def top_callsigns(spark: SparkSession, root: str) -> DataFrame:
 
 def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
     """Aircraft squawking emergency codes, per day."""
-    return obs.emergency_squawks(_dedup(spark, root))
+    return obs.emergency_squawks(_dedup(spark, root, "squawk"))
 
 
 def sensor_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Observations, aircraft and activity span per receiver."""
-    return obs.sensor_coverage(_dedup(spark, root))
+    return obs.sensor_coverage(_dedup(spark, root, "sensors"))
 
 
 def country_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -174,12 +175,13 @@ def country_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def altitude_gap_by_aircraft(spark: SparkSession, root: str) -> DataFrame:
     """Satellite minus barometric altitude in flight, per aircraft."""
-    return obs.altitude_gap_by_aircraft(_dedup(spark, root))
+    return obs.altitude_gap_by_aircraft(
+        _dedup(spark, root, "on_ground", "baro_altitude", "geo_altitude"))
 
 
 def aircraft_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per aircraft and day: positions, contact span, top altitude, callsigns."""
-    return obs.aircraft_daily_activity(_dedup(spark, root))
+    return obs.aircraft_daily_activity(_dedup(spark, root, "callsign", "baro_altitude"))
 
 
 def heavy_hitter_aircraft(spark: SparkSession, root: str) -> DataFrame:
@@ -217,32 +219,34 @@ def sliding_country_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def ground_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Take-offs and landings from changes of the on-ground flag."""
-    return tracks.ground_transitions(_dedup(spark, root))
+    return tracks.ground_transitions(
+        _dedup(spark, root, "on_ground", "latitude", "longitude"))
 
 
 def position_jumps(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive positions implying more than 1200 km/h."""
-    return tracks.position_jumps(_dedup(spark, root), limit_kmh=1200.0)
+    return tracks.position_jumps(_dedup(spark, root, "latitude", "longitude"), limit_kmh=1200.0)
 
 
 def daily_distance(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle distance flown per aircraft and day."""
-    return tracks.daily_distance(_dedup(spark, root))
+    return tracks.daily_distance(_dedup(spark, root, "latitude", "longitude"))
 
 
 def callsign_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each time an aircraft starts broadcasting a different callsign."""
-    return tracks.callsign_changes(_dedup(spark, root))
+    return tracks.callsign_changes(_dedup(spark, root, "callsign"))
 
 
 def flight_legs(spark: SparkSession, root: str) -> DataFrame:
     """Flight legs separated by silences longer than 30 minutes."""
-    return tracks.flight_legs(_dedup(spark, root), gap=1800)
+    return tracks.flight_legs(_dedup(spark, root, "callsign", "baro_altitude"), gap=1800)
 
 
 def minute_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Tracks resampled to whole UTC minutes."""
-    return tracks.minute_tracks(_dedup(spark, root), max_gap=300)
+    return tracks.minute_tracks(
+        _dedup(spark, root, "latitude", "longitude", "baro_altitude"), max_gap=300)
 
 
 # --- messages, snapshots and feed health -------------------------------------------
@@ -435,12 +439,14 @@ def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
 
 def proximity_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Airborne aircraft within 5 km and 300 m of each other at the same second."""
-    return proximity.proximity_pairs(_dedup(spark, root), max_km=5.0, max_alt_m=300.0)
+    dedup = _dedup(spark, root, "on_ground", "latitude", "longitude", "baro_altitude")
+    return proximity.proximity_pairs(dedup, max_km=5.0, max_alt_m=300.0)
 
 
 def airport_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected clusters of busy 0.01-degree ground cells."""
-    return clusters.airport_clusters(spark, _dedup(spark, root), min_obs=20)
+    dedup = _dedup(spark, root, "on_ground", "latitude", "longitude")
+    return clusters.airport_clusters(spark, dedup, min_obs=20)
 
 
 def anomaly_confidence_model(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ d AS (SELECT * FROM k
       WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY icao24, last_contact
                                  ORDER BY ingestion_timestamp, event_id,
-                                          raw_icao24 NULLS LAST, callsign NULLS LAST, origin_country NULLS LAST, time_position NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, baro_altitude NULLS LAST, on_ground NULLS LAST, velocity NULLS LAST, true_track NULLS LAST, vertical_rate NULLS LAST, geo_altitude NULLS LAST, squawk NULLS LAST, spi NULLS LAST, position_source NULLS LAST, ingestion_date NULLS LAST, ingestion_hour NULLS LAST) = 1),
+                                          raw_icao24 NULLS LAST, callsign NULLS LAST, baro_altitude NULLS LAST) = 1),
 a AS (SELECT *, upper(trim(callsign, (SELECT c FROM ws))) AS cs,
              CASE WHEN NOT isnan(baro_altitude) THEN baro_altitude END AS alt FROM d)
 SELECT icao24, DATE '1970-01-01' + CAST(floor(last_contact / 86400) AS INTEGER) AS day,

@@ -8,4 +8,4 @@ FROM k
 WHERE icao24 IS NOT NULL AND icao24 <> '' AND last_contact IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY last_contact DESC,
                            ingestion_timestamp DESC, event_id DESC,
-                           raw_icao24 NULLS LAST, callsign NULLS LAST, origin_country NULLS LAST, time_position NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, baro_altitude NULLS LAST, on_ground NULLS LAST, velocity NULLS LAST, true_track NULLS LAST, vertical_rate NULLS LAST, geo_altitude NULLS LAST, squawk NULLS LAST, spi NULLS LAST, position_source NULLS LAST, ingestion_date NULLS LAST, ingestion_hour NULLS LAST) = 1
+                           raw_icao24 NULLS LAST, callsign NULLS LAST, origin_country NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, baro_altitude NULLS LAST, on_ground NULLS LAST, velocity NULLS LAST, true_track NULLS LAST, vertical_rate NULLS LAST, squawk NULLS LAST) = 1
