@@ -322,7 +322,7 @@ def latest_state_stream(spark: SparkSession, root: str) -> DataFrame:
     """Latest known state per aircraft, merged from the stream batch by batch."""
     out, ckpt = _stream_paths(spark, "latest_state")
     run_to_end(msg_stream.start_latest_state(stream_table(spark, root, "messages"), out, ckpt))
-    return spark.read.parquet(out).select(*msg_stream.LATEST_COLUMNS)
+    return msg_stream.current_state(spark, out)
 
 
 # --- streams over landed observations ----------------------------------------------
@@ -339,7 +339,7 @@ def country_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running totals per origin country, complete mode."""
     out, ckpt = _stream_paths(spark, "country_counts")
     run_to_end(flight_stream.start_country_counts(stream_table(spark, root, "flight"), out, ckpt))
-    return spark.read.parquet(out)
+    return flight_stream.latest_totals(spark, out)
 
 
 def windowed_country_metrics_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Current-state tables kept as a Parquet folder and upserted by key.
-
-A merge unions the stored state with the new rows, keeps the newest row per
-key, materialises the result with a reliable checkpoint (so the write below
-never reads the folder it replaces) and rewrites the folder.  The state holds
-one row per aircraft, so its size is bounded by the fleet, not by the data.
+"""Current-state tables kept as versioned Parquet folders, upserted by key.
+
+The state lives in ``<path>/version=<n>/``.  A merge unions the newest
+version with the new rows, keeps the newest row per key and writes the
+result as the next version; readers always take the highest complete
+version.  Nothing is rewritten in place, so a reader never sees a half
+written state and a failed merge leaves the previous version intact.  The
+state holds one row per key (one per aircraft), so its size is bounded by
+the fleet, not by the data.
 """
 
 from __future__ import annotations
@@ -13,28 +16,46 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlake.session import checkpoint_root
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest version folder holding a completed write (_SUCCESS marker)."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    best = None
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("version="):
+            done = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                n = int(name.split("=", 1)[1])
+                best = n if best is None else max(best, n)
+    return best
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored state, or an empty frame when none was written yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    """The newest stored state, or an empty frame when none was written yet."""
+    v = latest_version(spark, path)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={v}")
 
 
 def merge_state(spark: SparkSession, path: str, updates: DataFrame,
                 reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Upsert ``updates`` into the state at ``path``.
+    """Upsert ``updates`` into the state at ``path`` and return the new state.
 
     ``reduce`` keeps one row per key (the newest); applying it to the union
-    of old state and updates makes the merge idempotent and independent of
-    the order batches arrive in.
+    of the stored state and the updates makes the merge idempotent and
+    independent of the order batches arrive in.
     """
-    checkpoint_root(spark)
+    v = latest_version(spark, path)
     current = read_state(spark, path, updates.schema)
-    merged = reduce(current.unionByName(updates)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(updates.schema).parquet(path)
+    target = f"{path.rstrip('/')}/version={0 if v is None else v + 1}"
+    reduce(current.unionByName(updates)).write.mode("errorifexists").parquet(target)
+    return spark.read.schema(updates.schema).parquet(target)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlake.functions import aircraft_key
 from flightlake.operators.decode import decode_messages, land_messages
-from flightlake.sinks.state import merge_state
+from flightlake.sinks.state import latest_version, merge_state
 from flightlake.streaming.runner import check_outside, with_trigger
 
 
@@ -136,3 +136,9 @@ def start_latest_state(messages: DataFrame, state: str, checkpoint: str,
 
     writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return with_trigger(writer, trigger).start()
+
+
+def current_state(spark: SparkSession, state: str) -> DataFrame:
+    """The newest version of the latest-state table."""
+    v = latest_version(spark, state)
+    return spark.read.parquet(f"{state.rstrip('/')}/version={v}").select(*LATEST_COLUMNS)

@@ -92,7 +92,7 @@ def test_country_counts_independent_of_batches(spark, tmp_out):
         out, ckpt = os.path.join(tmp_out, f"o{per_trigger}"), os.path.join(tmp_out, f"c{per_trigger}")
         run_to_end(fs.start_country_counts(stream_path(spark, src, "flight", per_trigger), out,
                                            ckpt))
-        results.append(sorted(map(repr, spark.read.parquet(out).collect())))
+        results.append(sorted(map(repr, fs.latest_totals(spark, out).collect())))
     assert results[0] == results[1]
     assert len(results[0]) == flight.select("origin_country").distinct().count()
 
@@ -108,8 +108,7 @@ def test_latest_state_and_dedup_independent_of_batches(spark, tmp_out):
                                          base + "/state", base + "/ck1"))
         run_to_end(ms.start_dedup(stream_path(spark, src, "messages", per_trigger),
                                   base + "/dedup", base + "/ck2"))
-        latest.append(sorted(map(repr, spark.read.parquet(base + "/state")
-                                 .select(*ms.LATEST_COLUMNS).collect())))
+        latest.append(sorted(map(repr, ms.current_state(spark, base + "/state").collect())))
         dedup.append(sorted(map(repr, ms.dedup_view(spark, base + "/dedup").collect())))
     assert latest[0] == latest[1] and dedup[0] == dedup[1]
     want = ms.dedup_counts(msgs)

@@ -123,3 +123,20 @@ def test_file_inventory_on_live_folder(spark, tmp_out):
     assert listing.count() >= 1
     assert file_inventory(listing, "file:" + tmp_out + "/a/").count() == listing.count()
     assert file_inventory(listing, "").count() == listing.count()
+
+
+def test_latest_state_merge_by_date_in_any_order(spark, tmp_out):
+    import random
+
+    from flightlake.operators.observations import latest_of, latest_state
+    from flightlake.sinks.state import merge_state, read_state
+    flight = read_flight(spark, data_dir("odd"))
+    full = latest_state(flight)
+    dates = [r[0] for r in flight.select("ingestion_date").distinct().collect()]
+    random.Random(1).shuffle(dates)
+    path = os.path.join(tmp_out, "state")
+    for d in dates + dates[:2]:  # the last two dates are merged a second time
+        merge_state(spark, path, latest_state(flight.where(F.col("ingestion_date") == d)),
+                    latest_of)
+    got = read_state(spark, path, full.schema)
+    assert _rows(got) == _rows(full)
