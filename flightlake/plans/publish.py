@@ -50,3 +50,11 @@ def publish_vectors(snapshots: DataFrame, output: str,
             w.format(fmt).save(f"{output}/{sub}")
     finally:
         accepted.unpersist()
+
+
+def publish_to_topic(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send one unkeyed message per row's ``message`` text to a topic.
+    Needs the Kafka connector on the classpath."""
+    (messages.select(F.col("message").cast("binary").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())

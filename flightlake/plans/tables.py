@@ -82,6 +82,25 @@ def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.dat
         "table_name string, ingestion_date date, rows_loaded bigint, bytes_written bigint")
 
 
+def append_date(spark: SparkSession, df: DataFrame, run_date: dt.date, table: str) -> dict:
+    """Append one date's rows to ``table``, creating it day-partitioned from
+    the frame's own schema when absent; returns rows, bytes and table name."""
+    day = df.where(F.col("ingestion_date") == F.lit(run_date))
+    exists = spark.catalog.tableExists(table)
+    root = table_location(spark, table) if exists else None
+    before = folder_files(spark, root) if root else {}
+    obs = Observation("append_date")
+    writer = day.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if exists:
+        load_table(spark, writer, table, mode="append")
+    else:
+        writer.hint("rebalance", "ingestion_date").write.mode("append").partitionBy(
+            "ingestion_date").saveAsTable(table)
+        root = table_location(spark, table)
+    written = sum(s for p, s in folder_files(spark, root).items() if p not in before)
+    return {"table": table, "rows": observed_rows(obs), "bytes": written}
+
+
 # --- exports ------------------------------------------------------------------------
 
 EXPORT_FORMATS = ("parquet", "csv", "json", "avro")

@@ -168,3 +168,14 @@ def schema_for(name: str) -> StructType:
         return _NAMED[name]
     except KeyError:
         raise KeyError(f"no schema named {name!r}; known: {sorted(_NAMED)}") from None
+
+
+def conform(df, schema: StructType):
+    """Project ``df`` to ``schema``: its column order and types, with any
+    missing column as a typed NULL."""
+    from pyspark.sql import functions as F
+    have = set(df.columns)
+    return df.select([
+        (F.col(f.name).cast(f.dataType) if f.name in have
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])

@@ -131,3 +131,13 @@ def test_failed_polls_give_nothing(spark):
     accepted, short = decoded_vectors(
         _snapshots(spark, [json.dumps({"states": [FULL]}), "Too Many Requests"], status=429))
     assert accepted.count() == 0 and short.count() == 0
+
+
+def test_multiline_snapshot_documents(spark, tmp_out):
+    from flightlake.sources.tables import read_snapshot_documents
+    for i in range(2):
+        with open(f"{tmp_out}/doc{i}.json", "w") as f:
+            json.dump({"time": i, "states": [FULL, FULL[:3]]}, f, indent=2)
+    accepted, short = decoded_vectors(read_snapshot_documents(spark, tmp_out))
+    assert accepted.count() == 2 and short.count() == 2
+    assert {r.callsign for r in accepted.collect()} == {"AB1"}
