@@ -140,3 +140,31 @@ def minute_tracks(dedup: DataFrame, max_gap: int = 300,
         F.when(F.col("prev_alt").isNotNull() & F.col("alt").isNotNull(), lerp("alt"))
         .alias("baro_altitude"))
     return on_minute.unionByName(interp)
+
+
+def ground_turnarounds(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Time on the ground between a landing and the aircraft's next take-off,
+    with the landing position.  Built on consecutive on-ground changes, so a
+    turnaround is only counted when no other change lies between."""
+    changes = ground_transitions(dedup, bucket_seconds).select(
+        "icao24", F.unix_seconds("event_time").alias("t"), "transition", "latitude", "longitude")
+    p = with_previous(changes, ["transition", "latitude", "longitude"], order="t",
+                      bucket_seconds=bucket_seconds)
+    return (p.where((F.col("transition") == "takeoff") & (F.col("prev_transition") == "landing"))
+            .select("icao24", to_ts("prev_t").alias("landed_at"), to_ts("t").alias("took_off_at"),
+                    (F.col("t") - F.col("prev_t")).alias("ground_seconds"),
+                    F.col("prev_latitude").alias("latitude"),
+                    F.col("prev_longitude").alias("longitude")))
+
+
+def squawk_changes(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each change of transponder code per aircraft (codes trimmed; rows
+    without a code skipped), flagging changes into an emergency code."""
+    from flightlake.functions import strip_ws
+    rows = (dedup.select("icao24", "last_contact", strip_ws("squawk").alias("sq"))
+            .where(F.col("sq").isNotNull() & (F.col("sq") != "")))
+    p = with_previous(rows, ["sq"], bucket_seconds=bucket_seconds)
+    return (p.where(F.col("prev_sq").isNotNull() & (F.col("prev_sq") != F.col("sq")))
+            .select("icao24", to_ts("last_contact").alias("changed_at"),
+                    F.col("prev_sq").alias("old_squawk"), F.col("sq").alias("new_squawk"),
+                    F.col("sq").isin("7500", "7600", "7700").alias("to_emergency")))

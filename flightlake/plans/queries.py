@@ -453,3 +453,14 @@ def anomaly_confidence_model(spark: SparkSession, root: str) -> DataFrame:
     """Learn per-phase normal ranges from all observations and score each one."""
     flight = read_flight(spark, root)
     return model.score(flight, model.fit_profile(flight), RUN_CLOCK)
+
+
+def ground_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Ground time between each landing and the next take-off."""
+    return tracks.ground_turnarounds(
+        _dedup(spark, root, "on_ground", "latitude", "longitude"))
+
+
+def squawk_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of transponder code per aircraft."""
+    return tracks.squawk_changes(_dedup(spark, root, "squawk"))
