@@ -64,11 +64,16 @@ def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -
     busy = (fixes.groupBy("lat_i", "lon_i").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_obs).select("lat_i", "lon_i"))
     labels = connected_cells(spark, busy)
-    member = fixes.join(labels, ["lat_i", "lon_i"])
+    # Fixes are summed per cell and aircraft before meeting the labels, so a
+    # busy cell (a parked transponder) joins as a handful of rows.
     dec = "decimal(18,6)"
-    per_aircraft = member.groupBy("label", "icao24").agg(
+    per_cell = fixes.groupBy("lat_i", "lon_i", "icao24").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col("latitude").cast(dec)).alias("_lat"),
         F.sum(F.col("longitude").cast(dec)).alias("_lon"))
+    per_aircraft = (per_cell.join(labels, ["lat_i", "lon_i"])
+                    .groupBy("label", "icao24")
+                    .agg(F.sum("_n").alias("_n"), F.sum("_lat").alias("_lat"),
+                         F.sum("_lon").alias("_lon")))
     stats = per_aircraft.groupBy("label").agg(
         F.sum("_n").alias("observations"), F.count("icao24").alias("aircraft"),
         (F.sum("_lat").cast("double") / F.sum("_n")).alias("center_lat"),

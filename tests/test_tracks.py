@@ -153,3 +153,21 @@ def test_proximity_pairs_brute_force(spark):
                 want.add((a[0], b[0]))
     assert len(want) > 20
     assert got == want
+
+
+def test_airport_clusters_brute_force(spark):
+    from flightlake.operators.clusters import airport_clusters
+    # Made-up ground fixes: busy cells forming an L, a diagonal pair, a lone
+    # cell, and a quiet cell that must not join anything.
+    busy = [(100, 200), (100, 201), (101, 201), (102, 201), (300, 300), (301, 301), (500, 10)]
+    quiet = [(101, 202)]
+    pts, i = [], 0
+    for cells, n in ((busy, 25), (quiet, 5)):
+        for la, lo in cells:
+            for k in range(n):
+                pts.append((f"c{i % 7:05d}", 1746057600 + i, (la + 0.5) / 100, (lo + 0.5) / 100,
+                            None, True, "X"))
+                i += 1
+    got = {r.cluster_key: (r.cells, r.observations) for r in
+           airport_clusters(spark, _flight(spark, pts), min_obs=20).collect()}
+    assert got == {"100_200": (4, 100), "300_300": (2, 50), "500_10": (1, 25)}
