@@ -56,18 +56,20 @@ def proximity_pairs(dedup: DataFrame, max_km: float = 5.0, max_alt_m: float = 30
                       _lon_cell(F.col("longitude"), n, w).alias("cell"),
                       F.col("icao24").alias("icao24_a"), F.col("latitude").alias("lat_a"),
                       F.col("longitude").alias("lon_a"), F.col("baro_altitude").alias("alt_a"))
-    probes = []
-    for db in (-1, 0, 1):
-        b = F.col("band") + db
-        nb, wb = _band_cells(b, max_km)
-        c = _lon_cell(F.col("longitude"), nb, wb)
-        for dc in (-1, 0, 1):
-            probes.append(F.struct(b.alias("band"), F.pmod(c + dc, nb).alias("cell")))
-    probe = pts.select(F.col("last_contact").alias("t"),
-                       F.explode(F.array_distinct(F.array(*probes))).alias("_p"),
-                       F.col("icao24").alias("icao24_b"), F.col("latitude").alias("lat_b"),
-                       F.col("longitude").alias("lon_b"), F.col("baro_altitude").alias("alt_b")
-                       ).select("t", "_p.band", "_p.cell", "icao24_b", "lat_b", "lon_b", "alt_b")
+    # The probe side: the band above, its own band and the band below, then
+    # in each the cell under the point and its two neighbours.  Done as two
+    # small explodes so the generated code stays compact.
+    by_band = pts.select("last_contact", "icao24", "latitude", "longitude", "baro_altitude",
+                         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
+                         .alias("pband"))
+    nb, wb = _band_cells(F.col("pband"), max_km)
+    c = _lon_cell(F.col("longitude"), nb, wb)
+    probe = by_band.select(
+        F.col("last_contact").alias("t"), F.col("pband").alias("band"),
+        F.explode(F.array_distinct(F.array(F.pmod(c - 1, nb), c, F.pmod(c + 1, nb))))
+        .alias("cell"),
+        F.col("icao24").alias("icao24_b"), F.col("latitude").alias("lat_b"),
+        F.col("longitude").alias("lon_b"), F.col("baro_altitude").alias("alt_b"))
     cand = home.join(probe, ["t", "band", "cell"]).where(F.col("icao24_a") < F.col("icao24_b"))
     dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     dalt = F.abs(F.col("alt_a") - F.col("alt_b"))
