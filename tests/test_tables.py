@@ -140,3 +140,51 @@ def test_latest_state_merge_by_date_in_any_order(spark, tmp_out):
                     latest_of)
     got = read_state(spark, path, full.schema)
     assert _rows(got) == _rows(full)
+
+
+def test_scheduled_batch_reruns_and_fails_on_empty_date(spark, tmp_out):
+    from flightlake.plans.batch import EmptyRunDate, run_scheduled_batch
+    flight = read_flight(spark, data_dir("sf0.001"))
+    table = "aviation.batch_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    paths = [os.path.join(tmp_out, x) for x in ("m", "q", "p")]
+    day = dt.date(2025, 5, 10)
+    kw = dict(table=table, table_location=os.path.join(tmp_out, "t"), view="batch_view")
+    first = _rows(run_scheduled_batch(spark, flight, day, CLOCK, *paths, **kw))
+    second = _rows(run_scheduled_batch(spark, flight, day, CLOCK, *paths, **kw))
+    assert first == second and len(first) > 0
+    assert _rows(spark.table("batch_view")) == first
+    assert spark.table(table).count() == spark.read.parquet(paths[2]).count()
+    with pytest.raises(EmptyRunDate):
+        run_scheduled_batch(spark, flight, dt.date(2024, 1, 1), CLOCK, *paths, **kw)
+
+
+def test_quality_job_writes_report_then_fails(spark, tmp_out):
+    from flightlake.operators.quality import QualityCheckFailed
+    metrics = read_metrics(spark, data_dir("sf0.01"))
+    out = os.path.join(tmp_out, "report")
+    with pytest.raises(QualityCheckFailed):
+        jobs.run_quality(spark, metrics, dt.date(2025, 5, 10), dt.date(2025, 5, 11), out)
+    assert spark.read.json(out).count() == 14
+
+
+def test_compaction_keeps_rows_and_switches_atomically(spark, tmp_out):
+    from flightlake.schemas import FLIGHT_SCHEMA
+    flight = read_flight(spark, data_dir("odd"))
+    loc = os.path.join(tmp_out, "landed")
+    flight.repartition(16).write.partitionBy("ingestion_date").parquet(loc)
+    table = "aviation.compact_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FLIGHT_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (ingestion_date) "
+              f"LOCATION '{loc}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    day = "2025-05-03"
+    before = _rows(spark.table(table))
+    info = tables.compact_partition(spark, table, "ingestion_date", day, target_bytes=1 << 20)
+    assert info["input_files"] > info["files"] >= 1
+    assert _rows(spark.table(table)) == before
+    assert os.path.isdir(info["old_location"].replace("file:", ""))
+    files = [f for f in os.listdir(info["new_location"].replace("file:", ""))
+             if f.endswith(".parquet")]
+    assert len(files) == info["files"]
