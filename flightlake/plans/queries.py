@@ -361,7 +361,11 @@ def flight_legs_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _fresh_table(spark: SparkSession, name: str) -> str:
     """Drop any earlier registration (metadata only: the tables are
-    external) so each run loads into an empty table."""
+    external) so each run loads into an empty table.  The namespace, when
+    new, is placed under the checkpoint folder rather than the working
+    directory."""
+    db = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{work_path(spark, db)}'")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return name
 

@@ -173,6 +173,7 @@ def test_compaction_keeps_rows_and_switches_atomically(spark, tmp_out):
     flight = read_flight(spark, data_dir("odd"))
     loc = os.path.join(tmp_out, "landed")
     flight.repartition(16).write.partitionBy("ingestion_date").parquet(loc)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS aviation LOCATION '{tmp_out}/db'")
     table = "aviation.compact_test"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FLIGHT_SCHEMA.fields)
