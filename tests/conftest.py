@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")
     s = build_session("flightlake-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(ckpt),
         "spark.driver.memory": "4g",
     })
