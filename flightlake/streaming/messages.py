@@ -43,14 +43,17 @@ def start_landing(messages: DataFrame, output: str, checkpoint: str,
     return with_trigger(writer, trigger).start(output)
 
 
+# Most rows the in-memory preview table ever holds (it lives on the driver).
+PREVIEW_MAX_ROWS = 10_000
+
+
 def start_preview(messages: DataFrame, name: str, checkpoint: str | None = None,
-                  trigger: str | None = "5 seconds", max_rows: int | None = None) -> StreamingQuery:
+                  trigger: str | None = "5 seconds",
+                  max_rows: int = PREVIEW_MAX_ROWS) -> StreamingQuery:
     """Append decoded state vectors to the in-memory table ``name`` on its own
-    trigger.  The table lives on the driver: meant for inspection, and
-    ``max_rows`` bounds what each batch adds."""
-    decoded = decode_messages(messages)
-    if max_rows:
-        decoded = decoded.limit(max_rows)
+    trigger.  The table lives on the driver, so a streaming limit (kept in
+    checkpointed state) caps it at ``max_rows`` rows over the whole run."""
+    decoded = decode_messages(messages).limit(max_rows)
     writer = decoded.writeStream.format("memory").queryName(name).outputMode("append")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)

@@ -141,3 +141,8 @@ def test_preview_shows_decoded_rows(spark, tmp_out):
     rows = ms.preview(spark, "preview_test", 10).collect()
     assert len(rows) == 10
     assert spark.sql("SELECT count(*) FROM preview_test").first()[0] == msgs.count()
+    capped = ms.start_preview(stream_path(spark, src, "messages"), "preview_capped",
+                              checkpoint=os.path.join(tmp_out, "ck2"), trigger="5 seconds",
+                              max_rows=50)
+    run_to_end(capped)
+    assert spark.sql("SELECT count(*) FROM preview_capped").first()[0] == 50
