@@ -31,6 +31,17 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster, to merge into ``conf``: many initial shuffle
+# partitions that adaptive execution coalesces to ~256 MB, and 256 MB input
+# splits.  Skewed joins and rebalanced writes are split at the same size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+}
+
+
 def build_session(app_name: str = "flightlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with UTC time and adaptive execution on."""

@@ -41,8 +41,13 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_files")
 
 
+# Files a file stream takes per micro-batch by default, so the first batch
+# over a large backlog stays bounded (``availableNow`` still drains it all).
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read a table's files as a stream: each new file becomes new input."""
     reader = spark.readStream.schema(schema_for(name))
     if max_files_per_trigger:
@@ -53,7 +58,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 
 def stream_path(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read a folder of Parquet files in table ``name``'s layout as a stream."""
     reader = spark.readStream.schema(schema_for(name))
     if max_files_per_trigger:
