@@ -146,3 +146,19 @@ def test_preview_shows_decoded_rows(spark, tmp_out):
                               max_rows=50)
     run_to_end(capped)
     assert spark.sql("SELECT count(*) FROM preview_capped").first()[0] == 50
+
+
+def test_leg_sessions_match_batch_legs(spark, tmp_out):
+    from flightlake.operators.observations import dedup_observations
+    from flightlake.operators.tracks import flight_legs
+    flight = read_flight(spark, data_dir("sf0.01"))
+    src, out, ckpt = (os.path.join(tmp_out, x) for x in ("src", "out", "ckpt"))
+    flight.coalesce(1).write.parquet(src)
+    # A second file far later moves the watermark past every earlier leg.
+    late = flight.limit(1).withColumn("last_contact", F.lit(1900000000).cast("bigint"))
+    late.coalesce(1).write.mode("append").parquet(src)
+    run_to_end(fs.start_leg_sessions(stream_path(spark, src, "flight", 1), out, ckpt))
+    got = spark.read.parquet(out)
+    want = flight_legs(dedup_observations(flight))
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

@@ -189,3 +189,15 @@ def test_compaction_keeps_rows_and_switches_atomically(spark, tmp_out):
     files = [f for f in os.listdir(info["new_location"].replace("file:", ""))
              if f.endswith(".parquet")]
     assert len(files) == info["files"]
+
+
+def test_country_summary_reads_only_the_run_date(spark, tmp_out):
+    from flightlake.operators.summary import country_summary
+    write_parquet(read_metrics(spark, data_dir("sf0.001")), tmp_out, mode="overwrite")
+    table = spark.read.schema(FLIGHT_METRICS_SCHEMA).parquet(tmp_out)
+    summary = country_summary(table, dt.date(2025, 5, 5))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan
+    assert "ingestion_date = 2025-05-05" in plan.replace("(", "").replace(")", "") or \
+        "= 2025-05-05" in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
