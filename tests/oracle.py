@@ -50,13 +50,9 @@ def canon(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, "" if x is None else repr(x) if isinstance(x, float) else str(x))
-                 for x in row)
-
-
 def _close(a, b, rel=1e-9, abs_=1e-9):
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+    numbers = (float, int)
+    if isinstance(a, numbers) and isinstance(b, numbers) and float in (type(a), type(b)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))

@@ -89,7 +89,8 @@ def test_country_counts_independent_of_batches(spark, tmp_out):
     _split_into(flight, src, 4)
     results = []
     for per_trigger in (1, 4):
-        out, ckpt = os.path.join(tmp_out, f"o{per_trigger}"), os.path.join(tmp_out, f"c{per_trigger}")
+        out = os.path.join(tmp_out, f"o{per_trigger}")
+        ckpt = os.path.join(tmp_out, f"c{per_trigger}")
         run_to_end(fs.start_country_counts(stream_path(spark, src, "flight", per_trigger), out,
                                            ckpt))
         results.append(sorted(map(repr, fs.latest_totals(spark, out).collect())))
