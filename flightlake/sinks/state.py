@@ -22,20 +22,24 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest version folder holding a completed write (_SUCCESS marker)."""
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """(version number, completed) for each version folder."""
     jpath, fs = _fs(spark, path)
     if not fs.exists(jpath):
-        return None
-    best = None
+        return []
+    out = []
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("version="):
-            done = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                n = int(name.split("=", 1)[1])
-                best = n if best is None else max(best, n)
-    return best
+            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            out.append((int(name.split("=", 1)[1]), done))
+    return out
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest version folder holding a completed write (_SUCCESS marker)."""
+    done = [n for n, ok in _versions(spark, path) if ok]
+    return max(done) if done else None
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,8 +58,10 @@ def merge_state(spark: SparkSession, path: str, updates: DataFrame,
     of the stored state and the updates makes the merge idempotent and
     independent of the order batches arrive in.
     """
-    v = latest_version(spark, path)
     current = read_state(spark, path, updates.schema)
-    target = f"{path.rstrip('/')}/version={0 if v is None else v + 1}"
+    # Numbered past every folder, complete or not: a merge that died part
+    # way leaves an incomplete folder that readers skip and nobody reuses.
+    taken = [n for n, _ in _versions(spark, path)]
+    target = f"{path.rstrip('/')}/version={max(taken) + 1 if taken else 0}"
     reduce(current.unionByName(updates)).write.mode("errorifexists").parquet(target)
     return spark.read.schema(updates.schema).parquet(target)

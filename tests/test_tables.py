@@ -201,3 +201,20 @@ def test_country_summary_reads_only_the_run_date(spark, tmp_out):
     assert "ingestion_date = 2025-05-05" in plan.replace("(", "").replace(")", "") or \
         "= 2025-05-05" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_state_merge_skips_an_unfinished_version(spark, tmp_out):
+    from flightlake.sinks.state import latest_version, merge_state, read_state
+    path = os.path.join(tmp_out, "state")
+    first = spark.createDataFrame([("a", 1)], "k string, v int")
+
+    def newest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    merge_state(spark, path, first, newest)
+    os.makedirs(os.path.join(path, "version=1"))  # as left by a merge that died
+    merge_state(spark, path, spark.createDataFrame([("a", 5), ("b", 2)], "k string, v int"),
+                newest)
+    assert latest_version(spark, path) == 2
+    assert sorted(map(tuple, read_state(spark, path, first.schema).collect())) == [
+        ("a", 5), ("b", 2)]
