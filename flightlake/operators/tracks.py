@@ -168,3 +168,25 @@ def squawk_changes(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
             .select("icao24", to_ts("last_contact").alias("changed_at"),
                     F.col("prev_sq").alias("old_squawk"), F.col("sq").alias("new_squawk"),
                     F.col("sq").isin("7500", "7600", "7700").alias("to_emergency")))
+
+
+def callsign_leg_stats(legs: DataFrame) -> DataFrame:
+    """Per callsign (the legs' most frequent one): legs flown, distinct
+    aircraft, UTC days with a leg start, mean leg duration in minutes and
+    mean of the legs' top altitudes (exact decimal sums)."""
+    named = legs.where(F.col("callsign").isNotNull())
+    dur = (F.unix_seconds("leg_end") - F.unix_seconds("leg_start")) / 60.0
+    per = named.groupBy("callsign", "icao24").agg(
+        F.count(F.lit(1)).alias("_legs"),
+        F.sum(dur.cast("decimal(18,6)")).alias("_dur"),
+        F.sum(F.col("max_altitude").cast("decimal(18,6)")).alias("_alt"),
+        F.count("max_altitude").alias("_alt_n"))
+    stats = per.groupBy("callsign").agg(
+        F.sum("_legs").alias("legs"), F.count("icao24").alias("aircraft"),
+        (F.sum("_dur").cast("double") / F.sum("_legs")).alias("avg_leg_minutes"),
+        (F.sum("_alt").cast("double") / F.nullif(F.sum("_alt_n"), F.lit(0)))
+        .alias("avg_max_altitude"))
+    days = (named.select("callsign", utc_day(F.unix_seconds("leg_start")).alias("_d"))
+            .distinct().groupBy("callsign").agg(F.count(F.lit(1)).alias("active_days")))
+    return stats.join(days, "callsign").select(
+        "callsign", "legs", "aircraft", "active_days", "avg_leg_minutes", "avg_max_altitude")

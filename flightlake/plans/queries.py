@@ -468,3 +468,9 @@ def ground_turnarounds(spark: SparkSession, root: str) -> DataFrame:
 def squawk_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each change of transponder code per aircraft."""
     return tracks.squawk_changes(_dedup(spark, root, "squawk"))
+
+
+def callsign_leg_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per callsign: legs, aircraft, active days, mean leg length and top altitude."""
+    legs = tracks.flight_legs(_dedup(spark, root, "callsign", "baro_altitude"), gap=1800)
+    return tracks.callsign_leg_stats(legs)
