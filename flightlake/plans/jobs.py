@@ -60,11 +60,13 @@ def run_metrics_backfill(flight: DataFrame, processing_time: dt.datetime,
 
 def run_quality(spark: SparkSession, metrics: DataFrame, run_date: dt.date, as_of: dt.date,
                 report_path: str | None = None) -> list:
-    """Run every check, write the full report, then fail on any breach."""
+    """Run every check, append the full report (stamped with the run date
+    and as-of date) to ``report_path``, then fail on any breach."""
     report = q.quality_report(spark, metrics, run_date, as_of)
     rows = report.collect()  # a dozen report rows
     if report_path:
-        spark.createDataFrame(rows, q.REPORT_SCHEMA).coalesce(1).write.mode(
-            "overwrite").json(report_path)
+        (spark.createDataFrame(rows, q.REPORT_SCHEMA)
+         .withColumn("run_date", F.lit(run_date)).withColumn("as_of", F.lit(as_of))
+         .coalesce(1).write.mode("append").json(report_path))
     q.raise_on_failure(rows)
     return rows

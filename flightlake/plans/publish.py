@@ -32,9 +32,10 @@ def decoded_vectors(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def publish_vectors(snapshots: DataFrame, output: str,
                     partition: tuple[str, int] | None = None) -> None:
-    """Decode and write the three outputs.  With ``partition`` (name, value)
-    each output gets that partition column and only that partition is
-    replaced, which makes a repeated write idempotent."""
+    """Decode and write the three outputs into a new folder.  With
+    ``partition`` (name, value) each output gets that partition column and
+    only that partition is replaced, which makes a repeated write of the same
+    partition (a retried stream batch) idempotent."""
     accepted, short = decoded_vectors(snapshots)
     accepted = accepted.persist()
     try:
@@ -44,9 +45,11 @@ def publish_vectors(snapshots: DataFrame, output: str,
             writer_df = df
             if partition:
                 writer_df = df.withColumn(partition[0], F.lit(partition[1]))
-            w = writer_df.write.mode("overwrite")
             if partition:
-                w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition[0])
+                w = (writer_df.write.mode("overwrite")
+                     .option("partitionOverwriteMode", "dynamic").partitionBy(partition[0]))
+            else:
+                w = writer_df.write.mode("errorifexists")
             w.format(fmt).save(f"{output}/{sub}")
     finally:
         accepted.unpersist()
