@@ -71,3 +71,13 @@ def score(flight: DataFrame, profile: DataFrame, detection_time: dt.datetime) ->
         (F.coalesce(s, F.lit(0.0)) / (F.coalesce(s, F.lit(0.0)) + 1)).alias("confidence"),
         top.alias("top_feature"),
         F.lit(detection_time).cast("timestamp").alias("detection_time"))
+
+
+def save_profile(profile: DataFrame, path: str) -> None:
+    """Keep a fitted profile (a handful of rows) so later runs and streams
+    score against the same normal ranges."""
+    profile.coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def load_profile(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path)
