@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from flightlake.operators.observations import anomaly_records
+from flightlake.operators.observations import anomaly_records, country_window_metrics
 from flightlake.schemas import FLIGHT_SCHEMA
 from flightlake.sources.tables import read_flight, read_messages, stream_path
 from flightlake.streaming import flights as fs
@@ -163,3 +163,17 @@ def test_leg_sessions_match_batch_legs(spark, tmp_out):
     want = flight_legs(dedup_observations(flight))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_window_stream_matches_batch_once_closed(spark, tmp_out):
+    flight = read_flight(spark, data_dir("sf0.01"))
+    src, out, ckpt = (os.path.join(tmp_out, x) for x in ("src", "out", "ckpt"))
+    flight.coalesce(1).write.parquet(src)
+    # A later file far ahead in event time closes every earlier window.
+    late = flight.limit(1).withColumn("last_contact", F.lit(1900000000).cast("bigint"))
+    late.coalesce(1).write.mode("append").parquet(src)
+    run_to_end(fs.start_window_metrics(stream_path(spark, src, "flight", 1), CLOCK, out, ckpt))
+    got = spark.read.parquet(out)
+    want = country_window_metrics(flight, CLOCK)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
