@@ -53,29 +53,30 @@ def build_session(app_name: str = "flightlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Where a local session without ``spark.checkpoint.dir`` keeps its private
+# folder (core settings cannot be changed once the session runs).
+LOCAL_ROOT_KEY = "spark.flightlake.localCheckpointRoot"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session runs
-    in local mode, a private folder is created and registered; on a cluster an
-    unset value is an error, as a machine-local folder would be lost with its
-    executor.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context).  When neither is set and the session runs in local mode, a
+    private folder is created once per session; on a cluster an unset value
+    is an error, as a machine-local folder would be lost with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if root:
-            # Spark appends a random child folder to the configured one.
-            root = root.rsplit("/", 1)[0]
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir() or spark.conf.get(
+        LOCAL_ROOT_KEY, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="flightlake-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(LOCAL_ROOT_KEY, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
