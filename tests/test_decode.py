@@ -141,3 +141,54 @@ def test_multiline_snapshot_documents(spark, tmp_out):
     accepted, short = decoded_vectors(read_snapshot_documents(spark, tmp_out))
     assert accepted.count() == 2 and short.count() == 2
     assert {r.callsign for r in accepted.collect()} == {"AB1"}
+
+
+def test_snapshot_publish_keys_match_duckdb(spark):
+    from flightlake.plans import queries as q
+    from oracle import data_dir, duck
+    root = data_dir("odd")
+    got = {(r.snapshot_id, r.vector_index, r.icao24, r.last_contact)
+           for r in q.snapshot_publish(spark, root).collect()}
+    sql = """
+    WITH p AS (SELECT * FROM snapshots WHERE http_status = 200
+               QUALIFY row_number() OVER (PARTITION BY snapshot_id) = 1),
+    v AS (SELECT snapshot_id, unnest(range(CAST(json_array_length(body, '$.states') AS BIGINT)))
+                 AS i, body
+          FROM p WHERE json_valid(body) AND json_type(body, '$.states') = 'ARRAY')
+    SELECT snapshot_id, i,
+           json_extract_string(body, '$.states[' || i || '][0]'),
+           CASE WHEN json_type(body, '$.states[' || i || '][4]') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(body, '$.states[' || i || '][4]') AS BIGINT) END
+    FROM v WHERE json_type(body, '$.states[' || i || ']') = 'ARRAY'
+      AND json_array_length(body, '$.states[' || i || ']') >= 17
+    """
+    want = {tuple(r) for r in duck(root).execute(sql).fetchall()}
+    assert len(want) > 100 and got == want
+
+
+def test_message_decoding_matches_duckdb_where_it_parses(spark):
+    from flightlake.sources.tables import read_messages
+    from oracle import canon, data_dir, duck
+    root = data_dir("odd")
+    got = {(r.partition, r.offset): canon((r.icao24, r.last_contact, r.velocity, r.on_ground))
+           for r in decode.decode_messages(read_messages(spark, root),
+                                           keep=["partition", "offset"]).collect()}
+    sql = """
+    WITH m AS (SELECT "partition", "offset", decode(value) AS v FROM messages
+               WHERE value IS NOT NULL AND octet_length(value) > 0),
+    o AS (SELECT * FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT')
+    SELECT "partition", "offset",
+           CASE WHEN json_type(v, '$.icao24') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN json_extract_string(v, '$.icao24') END,
+           CASE WHEN json_type(v, '$.last_contact') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(v, '$.last_contact') AS BIGINT) END,
+           CASE WHEN json_type(v, '$.velocity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(json_extract(v, '$.velocity') AS DOUBLE) END,
+           CASE WHEN json_type(v, '$.on_ground') = 'BOOLEAN'
+                THEN CAST(json_extract(v, '$.on_ground') AS BOOLEAN) END
+    FROM o
+    """
+    want = {(r[0], r[1]): canon(tuple(r[2:])) for r in duck(root).execute(sql).fetchall()}
+    assert len(want) > 1000
+    diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
+    assert not diff, list(diff.items())[:5]
