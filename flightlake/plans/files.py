@@ -30,6 +30,7 @@ def partition_file_stats(listing: DataFrame, root: str) -> DataFrame:
     """Per ``ingestion_date=yyyy-MM-dd`` folder directly under ``root``: data
     files, data bytes and newest write.  Hidden and marker files count for
     the newest write only; other spellings of the folder name are ignored."""
+    root = root if root.endswith("/") else root + "/"
     rest = F.substring(F.col("path"), len(root) + 1, 1 << 30)
     pattern = r"^ingestion_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$"
     parsed = (listing.where(F.col("path").startswith(F.lit(root)))
