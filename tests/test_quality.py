@@ -13,6 +13,7 @@ T = dt.datetime(2025, 5, 21, tzinfo=dt.timezone.utc)
 
 
 def _rows(n, nulls=None, day=DAY):
+    """Made-up metrics rows; the first ``nulls[col]`` rows have ``col`` NULL."""
     nulls = nulls or {}
     out = []
     for i in range(n):

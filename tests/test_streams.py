@@ -54,6 +54,7 @@ def test_watermark_closes_windows_and_drops_late_rows(spark, tmp_out):
     src, out, ckpt = (os.path.join(tmp_out, x) for x in ("src", "out", "ckpt"))
 
     def write(times):
+        # Made-up observations of one aircraft at the given event seconds.
         rows = [(f"e{t}", "aa0001", "X", "Spain", t, t, 1.0, 1.0, 100.0, False, 10.0, 0.0,
                  0.0, None, 100.0, "1000", False, 0, t, "1970-01-01", "00") for t in times]
         spark.createDataFrame(rows, FLIGHT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
