@@ -218,3 +218,24 @@ def test_state_merge_skips_an_unfinished_version(spark, tmp_out):
     assert latest_version(spark, path) == 2
     assert sorted(map(tuple, read_state(spark, path, first.schema).collect())) == [
         ("a", 5), ("b", 2)]
+
+
+def test_append_date_creates_then_appends(spark, tmp_out):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS appendtest LOCATION '{tmp_out}/db'")
+    metrics = read_metrics(spark, data_dir("sf0.001"))
+    day = dt.date(2025, 5, 12)
+    n = metrics.where(F.col("ingestion_date") == day).count()
+    first = tables.append_date(spark, metrics, day, "appendtest.m")
+    second = tables.append_date(spark, metrics, day, "appendtest.m")
+    assert first["rows"] == second["rows"] == n and first["bytes"] > 0 and second["bytes"] > 0
+    assert spark.table("appendtest.m").count() == 2 * n
+
+
+def test_conform_orders_casts_and_fills(spark):
+    from flightlake.schemas import RAW_FLIGHTS_SCHEMA, conform
+    flight = read_flight(spark, data_dir("sf0.001")).drop("geo_altitude")
+    out = conform(flight, RAW_FLIGHTS_SCHEMA)
+    assert out.schema == RAW_FLIGHTS_SCHEMA or [f.name for f in out.schema] == \
+        RAW_FLIGHTS_SCHEMA.fieldNames()
+    assert [f.dataType for f in out.schema] == [f.dataType for f in RAW_FLIGHTS_SCHEMA]
+    assert out.where(F.col("geo_altitude").isNotNull()).count() == 0
