@@ -239,3 +239,16 @@ def test_conform_orders_casts_and_fills(spark):
         RAW_FLIGHTS_SCHEMA.fieldNames()
     assert [f.dataType for f in out.schema] == [f.dataType for f in RAW_FLIGHTS_SCHEMA]
     assert out.where(F.col("geo_altitude").isNotNull()).count() == 0
+
+
+def test_avro_export_when_available(spark, tmp_out):
+    metrics = read_metrics(spark, data_dir("sf0.001"))
+    out = os.path.join(tmp_out, "avro")
+    try:
+        tables.export_table(metrics, out, "AVRO")
+    except Exception as ex:
+        if "avro" in str(ex).lower():
+            pytest.skip("Avro data source is not on the classpath")
+        raise
+    back = tables.read_export(spark, out, FLIGHT_METRICS_SCHEMA, "avro")
+    assert back.exceptAll(metrics).count() == 0 and metrics.exceptAll(back).count() == 0
