@@ -103,12 +103,65 @@ def start_dedup(messages: DataFrame, changes: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
-def dedup_view(spark: SparkSession, changes: str) -> DataFrame:
-    """Current de-duplicated observations: each key's row from its latest batch."""
-    rows = spark.read.parquet(changes)
-    w = Window.partitionBy("icao24", "last_contact").orderBy(F.col("batch_id").desc())
+_DEDUP_KEY = ["icao24", "last_contact"]
+_DEDUP_COLUMNS = ["icao24", "last_contact", "partition", "offset", "records"]
+
+
+def _latest_by_batch(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*_DEDUP_KEY).orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("icao24", "last_contact", "partition", "offset", "records"))
+            .drop("_rn"))
+
+
+def _newest_fold(spark: SparkSession, folded: str | None) -> int | None:
+    if not folded:
+        return None
+    done = [p for p in folder_files_all(spark, folded) if p.endswith("/_SUCCESS")]
+    marks = [int(p.rsplit("/upto=", 1)[1].split("/", 1)[0]) for p in done if "/upto=" in p]
+    return max(marks) if marks else None
+
+
+def folder_files_all(spark: SparkSession, path: str) -> list[str]:
+    """Every file below ``path``, markers included (metadata only)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out, it = [], fs.listFiles(jpath, True)
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return out
+
+
+def _dedup_rows(spark: SparkSession, changes: str, folded: str | None) -> DataFrame:
+    """Change rows with their batch id, starting from the newest fold."""
+    rows = spark.read.parquet(changes)
+    upto = _newest_fold(spark, folded)
+    if upto is None:
+        return rows
+    base = spark.read.parquet(f"{folded.rstrip('/')}/upto={upto}")
+    return base.unionByName(rows.where(F.col("batch_id") > upto))
+
+
+def dedup_view(spark: SparkSession, changes: str, folded: str | None = None) -> DataFrame:
+    """Current de-duplicated observations: each key's row from its latest
+    batch.  With ``folded``, reading starts from the newest fold, so only the
+    batches after it are read from the change log (the batch-id filter
+    prunes the older partitions)."""
+    return _latest_by_batch(_dedup_rows(spark, changes, folded)).select(*_DEDUP_COLUMNS)
+
+
+def fold_dedup(spark: SparkSession, changes: str, folded: str) -> int | None:
+    """Write the current view, as of the newest batch, as a new fold under
+    ``folded/upto=<batch>``; later reads start from it.  Returns the batch
+    id folded up to (None when there is nothing to fold)."""
+    rows = _dedup_rows(spark, changes, folded)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _newest_fold(spark, folded):
+        return upto
+    (_latest_by_batch(rows).select(*_DEDUP_COLUMNS, "batch_id").write.mode("errorifexists")
+     .parquet(f"{folded.rstrip('/')}/upto={upto}"))
+    return upto
 
 
 LATEST_COLUMNS = ["icao24", "last_contact", "callsign", "origin_country", "longitude",

@@ -178,3 +178,19 @@ def test_window_stream_matches_batch_once_closed(spark, tmp_out):
     want = country_window_metrics(flight, CLOCK)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_dedup_fold_gives_the_same_view(spark, tmp_out):
+    msgs = read_messages(spark, data_dir("sf0.001"))
+    src, out, ckpt, folded = (os.path.join(tmp_out, x) for x in ("src", "out", "ckpt", "fold"))
+    parts = msgs.withColumn("_k", F.pmod(F.xxhash64("offset"), F.lit(4)))
+    for k in range(2):
+        parts.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(src)
+    run_to_end(ms.start_dedup(stream_path(spark, src, "messages", 1), out, ckpt))
+    assert ms.fold_dedup(spark, out, folded) is not None
+    for k in range(2, 4):
+        parts.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(src)
+    run_to_end(ms.start_dedup(stream_path(spark, src, "messages", 1), out, ckpt))
+    plain = sorted(map(repr, ms.dedup_view(spark, out).collect()))
+    from_fold = sorted(map(repr, ms.dedup_view(spark, out, folded).collect()))
+    assert plain == from_fold == sorted(map(repr, ms.dedup_counts(msgs).collect()))
