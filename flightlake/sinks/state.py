@@ -50,9 +50,9 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={v}")
 
 
-def merge_state(spark: SparkSession, path: str, updates: DataFrame,
-                reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Upsert ``updates`` into the state at ``path`` and return the new state.
+def merge_state_version(spark: SparkSession, path: str, updates: DataFrame,
+                        reduce: Callable[[DataFrame], DataFrame]) -> int:
+    """Upsert ``updates`` into the state at ``path``; returns the new version.
 
     ``reduce`` keeps one row per key (the newest); applying it to the union
     of the stored state and the updates makes the merge idempotent and
@@ -62,6 +62,21 @@ def merge_state(spark: SparkSession, path: str, updates: DataFrame,
     # Numbered past every folder, complete or not: a merge that died part
     # way leaves an incomplete folder that readers skip and nobody reuses.
     taken = [n for n, _ in _versions(spark, path)]
-    target = f"{path.rstrip('/')}/version={max(taken) + 1 if taken else 0}"
-    reduce(current.unionByName(updates)).write.mode("errorifexists").parquet(target)
-    return spark.read.schema(updates.schema).parquet(target)
+    version = max(taken) + 1 if taken else 0
+    reduce(current.unionByName(updates)).write.mode("errorifexists").parquet(
+        f"{path.rstrip('/')}/version={version}")
+    return version
+
+
+def merge_state(spark: SparkSession, path: str, updates: DataFrame,
+                reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Upsert ``updates`` into the state at ``path`` and return the new state."""
+    version = merge_state_version(spark, path, updates, reduce)
+    return spark.read.schema(updates.schema).parquet(f"{path.rstrip('/')}/version={version}")
+
+
+def drop_version(spark: SparkSession, path: str, version: int) -> None:
+    """Remove one version folder.  Callers pass only versions they wrote
+    themselves in the same run, and never the newest one."""
+    jpath, fs = _fs(spark, f"{path.rstrip('/')}/version={version}")
+    fs.delete(jpath, True)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlake.functions import aircraft_key
 from flightlake.operators.decode import decode_messages, land_messages
-from flightlake.sinks.state import latest_version, merge_state
+from flightlake.sinks.state import drop_version, latest_version, merge_state_version
 from flightlake.streaming.runner import check_outside, with_trigger
 
 
@@ -178,17 +178,23 @@ def latest_by_key(rows: DataFrame) -> DataFrame:
 
 
 def start_latest_state(messages: DataFrame, state: str, checkpoint: str,
-                       trigger: str | None = None) -> StreamingQuery:
+                       trigger: str | None = None, keep_versions: int = 2) -> StreamingQuery:
     """Upsert each batch's newest record per aircraft into the state table.
 
     The merge keeps the newest row per key, so replaying a batch or
-    splitting input differently gives the same table."""
+    splitting input differently gives the same table.  Each merge writes a
+    new version; versions this run wrote and then superseded are removed,
+    keeping the newest ``keep_versions`` for readers still on them."""
     check_outside(checkpoint, state)
     keyed = _observation_key(messages).where(F.col("icao24") != "").select(
         *LATEST_COLUMNS, "timestamp", "partition", "offset")
+    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_state(batch.sparkSession, state, latest_by_key(batch), latest_by_key)
+        spark = batch.sparkSession
+        written.append(merge_state_version(spark, state, latest_by_key(batch), latest_by_key))
+        while len(written) > keep_versions:
+            drop_version(spark, state, written.pop(0))
 
     writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return with_trigger(writer, trigger).start()

@@ -194,3 +194,16 @@ def test_dedup_fold_gives_the_same_view(spark, tmp_out):
     plain = sorted(map(repr, ms.dedup_view(spark, out).collect()))
     from_fold = sorted(map(repr, ms.dedup_view(spark, out, folded).collect()))
     assert plain == from_fold == sorted(map(repr, ms.dedup_counts(msgs).collect()))
+
+
+def test_latest_state_stream_keeps_few_versions(spark, tmp_out):
+    msgs = read_messages(spark, data_dir("sf0.001"))
+    src, state, ckpt = (os.path.join(tmp_out, x) for x in ("src", "state", "ckpt"))
+    _split_into(msgs, src, 4)
+    run_to_end(ms.start_latest_state(stream_path(spark, src, "messages", 1), state, ckpt))
+    versions = [d for d in os.listdir(state) if d.startswith("version=")]
+    assert len(versions) == 2
+    want = sorted(map(repr, ms.latest_by_key(
+        ms._observation_key(msgs).where(F.col("icao24") != "")).select(*ms.LATEST_COLUMNS)
+        .collect()))
+    assert sorted(map(repr, ms.current_state(spark, state).collect())) == want
