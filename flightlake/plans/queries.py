@@ -44,10 +44,14 @@ def sql_text(name: str) -> str:
     return resources.files("flightlake.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def latest_date(df: DataFrame, column: str, text: bool = False) -> dt.date | None:
-    """Latest date in ``column`` (a DATE, or 'yyyy-MM-dd' text when ``text``)."""
+def latest_date(df: DataFrame, column: str, text: bool = False) -> dt.date:
+    """Latest date in ``column`` (a DATE, or 'yyyy-MM-dd' text when ``text``);
+    an input without any date has no run date to work on and is an error."""
     c = F.try_to_date(F.col(column), "yyyy-MM-dd") if text else F.col(column)
-    return df.agg(F.max(c)).first()[0]
+    found = df.agg(F.max(c)).first()[0]
+    if found is None:
+        raise ValueError(f"no {column} in the input: nothing to run")
+    return found
 
 
 # --- summaries over flight_metrics -------------------------------------------------
