@@ -47,20 +47,26 @@ def sql_text(name: str) -> str:
 def latest_date(df: DataFrame, column: str, text: bool = False) -> dt.date:
     """Latest date in ``column`` (a DATE, or 'yyyy-MM-dd' text when ``text``);
     an input without any date has no run date to work on and is an error."""
-    c = F.try_to_date(F.col(column), "yyyy-MM-dd") if text else F.col(column)
-    found = df.agg(F.max(c)).first()[0]
+    found = latest_date_or_none(df, column, text)
     if found is None:
         raise ValueError(f"no {column} in the input: nothing to run")
     return found
 
 
+def latest_date_or_none(df: DataFrame, column: str, text: bool = False) -> dt.date | None:
+    c = F.try_to_date(F.col(column), "yyyy-MM-dd") if text else F.col(column)
+    return df.agg(F.max(c)).first()[0]
+
+
 # --- summaries over flight_metrics -------------------------------------------------
 
 def country_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per origin country on the latest date: distinct aircraft, rows, mean
     altitude (km) and speed (km/h)."""
     metrics = read_metrics(spark, root)
-    return summary_ops.country_summary(metrics, latest_date(metrics, "ingestion_date"))
+    run_date = latest_date_or_none(metrics, "ingestion_date")
+    # An empty table has no run date and gives no rows.
+    return summary_ops.country_summary(metrics, run_date)
 
 
 def country_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +97,10 @@ def null_budgets_by_day(spark: SparkSession, root: str) -> DataFrame:
 def quality_run(spark: SparkSession, root: str) -> DataFrame:
     """Quality report for the latest date, checked on the following day."""
     metrics = read_metrics(spark, root)
-    run_date = latest_date(metrics, "ingestion_date")
+    # An empty table is checked as of the run clock (and fails row count and
+    # freshness).
+    run_date = latest_date_or_none(metrics, "ingestion_date") or (
+        RUN_CLOCK.date() - dt.timedelta(days=1))
     return quality_ops.quality_report(spark, metrics, run_date, run_date + dt.timedelta(days=1))
 
 
