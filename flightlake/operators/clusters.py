@@ -57,6 +57,56 @@ def connected_cells(spark: SparkSession, cells: DataFrame, max_rounds: int = 100
     raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
+def _key(label):
+    return F.concat_ws("_", label["a"].cast("string"), label["b"].cast("string"))
+
+
+def cluster_cells(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> DataFrame:
+    """(lat_i, lon_i, cluster_key) for every busy ground cell."""
+    fixes = _ground_fixes(dedup)
+    busy = (fixes.groupBy("lat_i", "lon_i").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= min_obs).select("lat_i", "lon_i"))
+    labels = connected_cells(spark, busy)
+    return labels.select("lat_i", "lon_i", _key(F.col("label")).alias("cluster_key"))
+
+
+def airport_traffic_daily(spark: SparkSession, dedup: DataFrame, min_obs: int = 20,
+                          bucket_seconds: int = 900) -> DataFrame:
+    """Take-offs and landings per airport cluster and UTC day.
+
+    A change of the on-ground flag between consecutive observations is
+    placed at its on-ground fix (the earlier one for a take-off, the later
+    one for a landing) and counted for the cluster holding that fix's
+    0.01-degree cell, on the UTC day of the later observation.  Changes
+    outside every cluster are left out.
+    """
+    from flightlake.operators.sequence import with_previous
+    cells = cluster_cells(spark, dedup, min_obs)
+    rows = dedup.where(F.col("on_ground").isNotNull()).select(
+        "icao24", "last_contact", "on_ground", "latitude", "longitude")
+    p = with_previous(rows, ["on_ground", "latitude", "longitude"],
+                      bucket_seconds=bucket_seconds)
+    takeoff = F.col("prev_on_ground")
+    placed = (p.where(F.col("prev_on_ground") != F.col("on_ground"))
+              .select("icao24",
+                      F.when(takeoff, "takeoff").otherwise("landing").alias("transition"),
+                      F.when(takeoff, F.col("prev_latitude")).otherwise(F.col("latitude"))
+                      .alias("lat"),
+                      F.when(takeoff, F.col("prev_longitude")).otherwise(F.col("longitude"))
+                      .alias("lon"),
+                      F.date_from_unix_date(F.floor(F.col("last_contact") / 86400).cast("int"))
+                      .alias("day"))
+              .where(finite("lat").isNotNull() & finite("lon").isNotNull())
+              .select("icao24", "transition", "day",
+                      F.floor(F.col("lat") * 100).alias("lat_i"),
+                      F.floor(F.col("lon") * 100).alias("lon_i")))
+    return (placed.join(cells, ["lat_i", "lon_i"])
+            .groupBy("cluster_key", "day")
+            .agg(F.count_if(F.col("transition") == "takeoff").alias("takeoffs"),
+                 F.count_if(F.col("transition") == "landing").alias("landings"),
+                 F.count_distinct("icao24").alias("aircraft")))
+
+
 def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> DataFrame:
     """One row per cluster of busy ground cells: key, cells, observations,
     distinct aircraft and the mean position of its fixes."""
@@ -79,7 +129,6 @@ def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -
         (F.sum("_lat").cast("double") / F.sum("_n")).alias("center_lat"),
         (F.sum("_lon").cast("double") / F.sum("_n")).alias("center_lon"))
     cells = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cells"))
-    key = F.concat_ws("_", F.col("label.a").cast("string"), F.col("label.b").cast("string"))
     return stats.join(cells, "label").select(
-        key.alias("cluster_key"), "cells", "observations", "aircraft", "center_lat",
+        _key(F.col("label")).alias("cluster_key"), "cells", "observations", "aircraft", "center_lat",
         "center_lon")

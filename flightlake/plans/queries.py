@@ -487,3 +487,9 @@ def callsign_leg_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per callsign: legs, aircraft, active days, mean leg length and top altitude."""
     legs = tracks.flight_legs(_dedup(spark, root, "callsign", "baro_altitude"), gap=1800)
     return tracks.callsign_leg_stats(legs)
+
+
+def airport_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Take-offs and landings per airport cluster and day."""
+    dedup = _dedup(spark, root, "on_ground", "latitude", "longitude")
+    return clusters.airport_traffic_daily(spark, dedup, min_obs=20)

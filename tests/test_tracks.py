@@ -171,3 +171,26 @@ def test_airport_clusters_brute_force(spark):
     got = {r.cluster_key: (r.cells, r.observations) for r in
            airport_clusters(spark, _flight(spark, pts), min_obs=20).collect()}
     assert got == {"100_200": (4, 100), "300_300": (2, 50), "500_10": (1, 25)}
+
+
+def test_airport_traffic_daily(spark):
+    from flightlake.operators.clusters import airport_traffic_daily
+    from flightlake.operators.observations import dedup_observations
+    # Made-up traffic: a parked transponder makes cells (100,200) and (101,201)
+    # busy; two aircraft land there and one takes off again; a landing far
+    # away belongs to no cluster.
+    t0 = 1746057600
+    pts = [("park01", t0 + i, 1.005 if i % 2 else 1.015, 2.005 if i % 2 else 2.015, None,
+            True, None) for i in range(60)]
+    pts += [("ac0001", t0 + 100, 1.2, 2.2, 900.0, False, "A"),
+            ("ac0001", t0 + 200, 1.006, 2.006, None, True, "A"),
+            ("ac0001", t0 + 900, 1.016, 2.016, None, True, "A"),
+            ("ac0001", t0 + 1000, 1.1, 2.1, 300.0, False, "A"),
+            ("ac0002", t0 + 86400 + 50, 1.3, 2.3, 900.0, False, "B"),
+            ("ac0002", t0 + 86400 + 150, 1.0155, 2.0155, None, True, "B"),
+            ("ac0003", t0 + 10, 40.0, 40.0, 900.0, False, "C"),
+            ("ac0003", t0 + 20, 40.0, 40.0, None, True, "C")]
+    dedup = dedup_observations(_flight(spark, pts))
+    got = {(r.cluster_key, r.day.isoformat()): (r.takeoffs, r.landings, r.aircraft)
+           for r in airport_traffic_daily(spark, dedup).collect()}
+    assert got == {("100_200", "2025-05-01"): (1, 1, 1), ("100_200", "2025-05-02"): (0, 1, 1)}, got
