@@ -190,3 +190,18 @@ def callsign_leg_stats(legs: DataFrame) -> DataFrame:
             .distinct().groupBy("callsign").agg(F.count(F.lit(1)).alias("active_days")))
     return stats.join(days, "callsign").select(
         "callsign", "legs", "aircraft", "active_days", "avg_leg_minutes", "avg_max_altitude")
+
+
+def receiver_gaps(dedup: DataFrame, min_gap: int = 3600,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Silent periods of each receiver: consecutive contact times (over all
+    observations listing the receiver) more than ``min_gap`` seconds apart."""
+    heard = (dedup.where(F.col("sensors").isNotNull())
+             .select(F.explode(F.array_distinct(F.filter("sensors", lambda x: x.isNotNull())))
+                     .alias("sensor_id"), "last_contact")
+             .distinct())
+    p = with_previous(heard, [], key="sensor_id", bucket_seconds=bucket_seconds)
+    gap = F.col("last_contact") - F.col("prev_last_contact")
+    return (p.where(gap > min_gap)
+            .select("sensor_id", to_ts("prev_last_contact").alias("silent_from"),
+                    to_ts("last_contact").alias("heard_again"), gap.alias("gap_seconds")))

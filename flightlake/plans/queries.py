@@ -493,3 +493,8 @@ def airport_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     """Take-offs and landings per airport cluster and day."""
     dedup = _dedup(spark, root, "on_ground", "latitude", "longitude")
     return clusters.airport_traffic_daily(spark, dedup, min_obs=20)
+
+
+def receiver_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Receiver outages: silences longer than an hour per sensor id."""
+    return tracks.receiver_gaps(_dedup(spark, root, "sensors"), min_gap=3600)
