@@ -16,7 +16,7 @@ ANALYTIC = [
     "ground_transitions", "position_jumps", "daily_distance", "callsign_changes", "flight_legs",
     "minute_tracks", "message_quarantine", "topic_partition_lag", "ingest_reconciliation",
     "snapshot_coverage", "proximity_pairs", "anomaly_confidence_model", "ground_turnarounds",
-    "squawk_changes",
+    "squawk_changes", "callsign_leg_stats", "receiver_gaps",
 ]
 
 
