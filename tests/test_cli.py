@@ -42,3 +42,23 @@ def test_saved_profile_scores_the_same(spark, tmp_out):
     a = model.score(flight, prof, clock)
     b = model.score(flight, model.load_profile(spark, os.path.join(tmp_out, "p")), clock)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_local_session_without_checkpoint_setting(tmp_out):
+    """A local session with no checkpoint folder configured gets a private one."""
+    import subprocess
+    import sys
+    conf_dir = os.path.join(tmp_out, "conf")
+    os.makedirs(conf_dir)
+    code = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from flightlake.session import build_session, checkpoint_root\n"
+        "s = build_session(master='local[1]')\n"
+        "root = checkpoint_root(s)\n"
+        "assert s.range(5).checkpoint().count() == 5\n"
+        "print('ROOT', root)\n" % os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    env = dict(os.environ, SPARK_CONF_DIR=conf_dir)
+    out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "ROOT " in out.stdout
