@@ -132,3 +132,23 @@ def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -
     return stats.join(cells, "label").select(
         _key(F.col("label")).alias("cluster_key"), "cells", "observations", "aircraft", "center_lat",
         "center_lon")
+
+
+def airport_ground_times(spark: SparkSession, dedup: DataFrame, min_obs: int = 20,
+                         bucket_seconds: int = 900) -> DataFrame:
+    """Per airport cluster: turnarounds (a landing followed by the next
+    take-off), distinct aircraft, and mean and longest time on the ground in
+    minutes.  A turnaround belongs to the cluster holding its landing fix."""
+    from flightlake.operators.tracks import ground_turnarounds
+    cells = cluster_cells(spark, dedup, min_obs)
+    turns = (ground_turnarounds(dedup, bucket_seconds)
+             .where(finite("latitude").isNotNull() & finite("longitude").isNotNull())
+             .select("icao24", (F.col("ground_seconds") / 60.0).alias("_min"),
+                     F.floor(F.col("latitude") * 100).alias("lat_i"),
+                     F.floor(F.col("longitude") * 100).alias("lon_i")))
+    return (turns.join(cells, ["lat_i", "lon_i"]).groupBy("cluster_key")
+            .agg(F.count(F.lit(1)).alias("turnarounds"),
+                 F.count_distinct("icao24").alias("aircraft"),
+                 (F.sum(F.col("_min").cast("decimal(18,6)")).cast("double")
+                  / F.count(F.lit(1))).alias("avg_ground_minutes"),
+                 F.max("_min").alias("max_ground_minutes")))

@@ -498,3 +498,9 @@ def airport_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
 def receiver_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Receiver outages: silences longer than an hour per sensor id."""
     return tracks.receiver_gaps(_dedup(spark, root, "sensors"), min_gap=3600)
+
+
+def airport_ground_times(spark: SparkSession, root: str) -> DataFrame:
+    """Turnarounds and time on the ground per airport cluster."""
+    dedup = _dedup(spark, root, "on_ground", "latitude", "longitude")
+    return clusters.airport_ground_times(spark, dedup, min_obs=20)

@@ -194,3 +194,20 @@ def test_airport_traffic_daily(spark):
     got = {(r.cluster_key, r.day.isoformat()): (r.takeoffs, r.landings, r.aircraft)
            for r in airport_traffic_daily(spark, dedup).collect()}
     assert got == {("100_200", "2025-05-01"): (1, 1, 1), ("100_200", "2025-05-02"): (0, 1, 1)}, got
+
+
+def test_airport_ground_times(spark):
+    from flightlake.operators.clusters import airport_ground_times
+    from flightlake.operators.observations import dedup_observations
+    # Made-up traffic: a parked transponder makes a busy cluster; ac0001
+    # lands there and leaves 800 s later, ac0002 lands and stays.
+    t0 = 1746057600
+    pts = [("park01", t0 + i, 1.005, 2.005, None, True, None) for i in range(40)]
+    pts += [("ac0001", t0 + 100, 1.2, 2.2, 900.0, False, "A"),
+            ("ac0001", t0 + 200, 1.006, 2.006, None, True, "A"),
+            ("ac0001", t0 + 1000, 1.1, 2.1, 300.0, False, "A"),
+            ("ac0002", t0 + 50, 1.3, 2.3, 900.0, False, "B"),
+            ("ac0002", t0 + 150, 1.0055, 2.0055, None, True, "B")]
+    rows = airport_ground_times(spark, dedup_observations(_flight(spark, pts))).collect()
+    assert [(r.cluster_key, r.turnarounds, r.aircraft, r.max_ground_minutes) for r in rows] == [
+        ("100_200", 1, 1, 800 / 60)]
