@@ -131,6 +131,28 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
+class HashTable:
+    """Sorted distinct hashes, in which many others are looked up at once."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = min(24, len(keys).bit_length() + 3)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(keys >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64))
+        self.depth = int(np.diff(self.first).max(initial=0))
+        self.keys = np.concatenate((keys, np.zeros(self.depth, np.uint64)))
+        self.size = len(keys)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the keys, or -1."""
+        out = np.full(len(hashes), -1)
+        at = self.first[hashes >> self.shift]
+        for _ in range(self.depth):
+            hit = self.keys[at] == hashes
+            out[hit] = at[hit]
+            at = at + 1
+        return np.where(out < self.size, out, -1)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of at most ``rows`` rows, to bound memory."""
