@@ -117,29 +117,29 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the node pairs ``a, b`` whose sets are similar enough.
+def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``node, found``: the shingle sets of the wanted nodes, made again from the texts.
 
-    Shingle sets are made again from the texts, for the nodes in question only:
-    a bitmap of their set ids, of fixed size, tells each task which they are.
+    Only one document of each node is taken, the one with the node's id.  A
+    bitmap of fixed size tells each task which documents those may be; the join
+    then removes the few others that it lets through.
     """
-    spark = docs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        nodes.select("node", "_a", "_b"), "node")
-    words = ends.select(F.expr(f"_a & {_FILTER_BITS - 1}").alias("bit")).groupBy(
+    bits = wanted.select(F.expr(f"(_a ^ xxhash64(id)) & {_FILTER_BITS - 1}").alias("bit")).groupBy(
         F.expr("bit div 32").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
     table = np.zeros(_FILTER_BITS // 32, np.uint32)
-    table[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64).astype(np.uint32)
-    wanted = spark.sparkContext.broadcast(table)
+    table[bits.word.to_numpy(np.int64)] = bits.bits.to_numpy(np.int64).astype(np.uint32)
+    bitmap = docs.sparkSession.sparkContext.broadcast(table)
 
     def sets(batches):
+        passed = set()
         for batch in slices(batches):
             out = []
-            for found in _sets(batch, size):
+            for found, key in zip(_sets(batch, size), batch.column("key").to_pylist()):
                 a, b = _set_id(found)
-                bit = a & (_FILTER_BITS - 1)
-                if wanted.value[bit >> 5] >> np.uint32(bit & 31) & np.uint32(1):
+                bit = (a ^ key) & (_FILTER_BITS - 1)
+                if bitmap.value[bit >> 5] >> np.uint32(bit & 31) & np.uint32(1) and (a, b) not in passed:
+                    passed.add((a, b))
                     out.append((a, b, found.view(np.int64)))
             if out:
                 a, b, found = zip(*out)
@@ -147,13 +147,19 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perc
                     [pa.array(a, pa.int64()), pa.array(b, pa.int64()),
                      pa.array(found, pa.list_(pa.int64()))], ["_a", "_b", "found"])
 
-    found = _stage(ends.join(docs.select("text").mapInArrow(
-        sets, "_a long, _b long, found array<long>").dropDuplicates(["_a", "_b"]), ["_a", "_b"]).select(
-        "node", "found"), "shingle-sets")
-    both = pairs.join(found.select(F.col("node").alias("a"), F.col("found").alias("x")), "a").join(
-        found.select(F.col("node").alias("b"), F.col("found").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.select("a", "b", F.size("x").alias("p"), F.size("y").alias("q"), shared.alias("s")).where(
+    made = docs.select("text", F.xxhash64("_id").alias("key")).mapInArrow(
+        sets, "_a long, _b long, found array<long>")
+    return wanted.select("node", "_a", "_b").join(made, ["_a", "_b"]).dropDuplicates(
+        ["_a", "_b"]).select("node", "found")
+
+
+def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the node pairs ``a, b`` whose sets are similar enough."""
+    left, right = [_sets_of(docs, nodes.join(pairs.select(F.col(end).alias("node")).distinct(), "node"), size)
+                   for end in ("a", "b")]
+    both = pairs.join(right.toDF("b", "y"), "b").join(left.toDF("a", "x"), "a")
+    return both.select("a", "b", F.size("x").alias("p"), F.size("y").alias("q"),
+                       F.size(F.array_intersect("x", "y")).alias("s")).where(
         f"100 * s >= {percent} * (p + q - s)").select("a", "b").checkpoint()
 
 
