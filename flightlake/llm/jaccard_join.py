@@ -35,6 +35,7 @@ COMMON_SHARE = 2e-4
 #: Shingles counted together before the rare ones of them are let go.
 COUNT_BLOCK = 4_000_000
 _FILTER_BITS = 1 << 26
+_SKETCH_BITS = 2048
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -83,8 +84,18 @@ def _set_id(found: np.ndarray) -> tuple[int, int]:
             int(mix(found ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)) - (1 << 63))
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles at each of ``_SKETCH_BITS`` places.
+
+    Each shingle that only one of two sets has changes one bit, so sets differ
+    in at least as many shingles as their sketches differ in bits.
+    """
+    odd = np.bincount((found % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(docs: DataFrame, size: int, percent: int, common) -> DataFrame:
-    """Per document: set size, a 128-bit id of its set, and the set's prefix."""
+    """Per document: set size, a 128-bit id of its set, the set's sketch and its prefix."""
     def rows(batches):
         shared, level = common.value
         for batch in slices(batches):
@@ -98,17 +109,18 @@ def _describe(docs: DataFrame, size: int, percent: int, common) -> DataFrame:
                     order = found[np.argsort(rank, kind="stable")] if rank.any() else found
                 keep = order[:n - (percent * n + 99) // 100 + 1] if n else order
                 out.append((n, *_set_id(found), *_set_id(np.append(keep, np.uint64(n))),
-                            keep.view(np.int64)))
+                            _sketch(found), keep.view(np.int64)))
             columns = list(zip(*out))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i) for i in range(1, batch.num_columns)]
                 + [pa.array(c, pa.int64()) for c in columns[:5]]
-                + [pa.array(columns[5], pa.list_(pa.int64()))],
-                [*batch.schema.names[1:], "_n", "_a", "_b", "_ga", "_gb", "_prefix"])
+                + [pa.array(c, pa.list_(pa.int64())) for c in columns[5:]],
+                [*batch.schema.names[1:], "_n", "_a", "_b", "_ga", "_gb", "_sketch", "_prefix"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return docs.select("text", *[c for c in docs.columns if c != "text"]).mapInArrow(
-        rows, f"{kept}, _n long, _a long, _b long, _ga long, _gb long, _prefix array<long>")
+        rows, f"{kept}, _n long, _a long, _b long, _ga long, _gb long, _sketch array<long>, "
+              "_prefix array<long>")
 
 
 def _stage(df: DataFrame, name: str) -> DataFrame:
@@ -154,7 +166,16 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the node pairs ``a, b`` whose sets are similar enough."""
+    """Those of the node pairs ``a, b`` whose sets are similar enough.
+
+    Pairs whose sketches already differ in too many bits go first, without
+    their texts being looked at.
+    """
+    for end, names in (("a", ("p", "x")), ("b", ("q", "y"))):
+        pairs = pairs.join(nodes.select("node", "n", "sketch").toDF(end, *names), end)
+    differ = F.expr("aggregate(zip_with(x, y, (i, j) -> bit_count(i ^ j)), 0, (i, j) -> i + j)")
+    pairs = _stage(pairs.where(differ * (100 + percent) <= (100 - percent) * (F.col("p") + F.col("q"))).select(
+        "a", "b"), "similar-sketches")
     left, right = [_sets_of(docs, nodes.join(pairs.select(F.col(end).alias("node")).distinct(), "node"), size)
                    for end in ("a", "b")]
     both = pairs.join(right.toDF("b", "y"), "b").join(left.toDF("a", "x"), "a")
@@ -187,7 +208,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     nodes = rows.where("_n > 0").groupBy("_a", "_b").agg(
         F.min("_row").alias("node"), F.min("_id").alias("id"), F.first("_n").alias("n"),
         F.first("_ga").alias("ga"), F.first("_gb").alias("gb"))
-    nodes = _stage(nodes, "shingle-nodes")
+    nodes = _stage(nodes.join(rows.select(F.col("_row").alias("node"), F.col("_sketch").alias("sketch")), "node"),
+                   "shingle-nodes")
 
     groups = nodes.groupBy("ga", "gb").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     inside = nodes.join(groups.where("members > 1"), ["ga", "gb"]).where("node > leader").select(
@@ -229,9 +251,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         members.select(F.col("leader").alias("leader2"), F.col("c").alias("c2"), F.col("node").alias("y")),
         ["leader2", "c2"]).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(
         compared, ["a", "b"], "left_anti")
-    left = _stage(left, "open-pairs")
-    if not left.isEmpty():
-        links = links.union(_verify(source, nodes, left, shingle_words, percent))
+    links = links.union(_verify(source, nodes, left, shingle_words, percent))
 
     found = nodes.join(connected_components(links), "node", "left").select(
         "_a", "_b", "id", F.coalesce("component", "node").alias("component"))
