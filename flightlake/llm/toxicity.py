@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.labels import labelled_sample
-from flightlake.llm.words import _FOLDED, HashTable, Words, hash_spans, mix, slices, split_words
+from flightlake.llm.words import _FOLDED, LETTERS, HashTable, Words, hash_spans, mix, slices, split_words
 from flightlake.sources.tables import table_path
 
 #: At most so many labelled rows are learnt from, the same ones in every run.
@@ -32,9 +32,6 @@ PRIOR = 4.0
 #: Taken off each word's log-odds, so that ordinary text adds up to less than nothing.
 DRIFT = 0.5
 
-_LETTERS = np.zeros(256, bool)
-_LETTERS[48:58] = _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
-
 
 class Model(NamedTuple):
     keys: np.ndarray    # sorted hashes of words and beginnings
@@ -50,7 +47,7 @@ def word_keys(words: Words) -> np.ndarray:
 
     Only letters and digits count, A-Z in lower case.
     """
-    kept = np.flatnonzero(_LETTERS[words.data])
+    kept = np.flatnonzero(LETTERS[words.data])
     data = words.data[kept]
     starts, ends = np.searchsorted(kept, words.starts), np.searchsorted(kept, words.ends)
     out = np.zeros((len(starts), len(BEGINNINGS) + 1), np.uint64)

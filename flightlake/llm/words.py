@@ -18,6 +18,9 @@ _R = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes of letters and digits; all characters beyond ASCII count as letters.
+LETTERS = np.zeros(256, bool)
+LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 _EXACT = np.arange(1, 257, dtype=np.uint64)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
