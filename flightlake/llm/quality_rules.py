@@ -21,6 +21,8 @@ WINDOW_WORDS = 8
 #: Symbols per hundred words, and repeated lines per hundred lines, that look like markup debris.
 MAX_SYMBOL_PERCENT = 10
 MAX_REPEATED_LINE_PERCENT = 30
+#: Fewer repeated lines than this are common in short good texts.
+MIN_REPEATED_LINES = 3
 #: Estimated share of failing documents from which a host's failures are believed.
 MAX_HOST_RATE = 0.05
 
@@ -73,7 +75,7 @@ def with_failures(measured: DataFrame) -> DataFrame:
     return measured.withColumns({
         "base_failed": F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
         "suspect": F.expr(f"100 * n_symbols > {MAX_SYMBOL_PERCENT} * n_words or "
-                          f"100 * n_dup_lines > {MAX_REPEATED_LINE_PERCENT} * n_lines")})
+                          f"n_dup_lines >= {MIN_REPEATED_LINES} and 100 * n_dup_lines > {MAX_REPEATED_LINE_PERCENT} * n_lines")})
 
 
 def host_rates(judged: DataFrame, host_column: str = "source") -> DataFrame:
