@@ -9,8 +9,10 @@ shingle are compared.  The work stays in proportion to the text:
 * shingles that many documents share come last in the order, so they rarely
   stand in a prefix;
 * each node is first compared with one leader of its group and of each prefix
-  shingle.  Only nodes that this leaves in different components are then
-  compared pair by pair, so thousands of near copies never form all pairs.
+  shingle, the one with the fewest uncommon shingles: the text that the other
+  copies were made from, where there is one.  Only nodes that this leaves in
+  different components are then compared with one another, so thousands of near
+  copies never form all pairs.
 
 Every pair that could be similar either ends in one component or is compared
 exactly, hence no link between components is lost.
@@ -19,6 +21,7 @@ exactly, hence no link between components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,31 +98,32 @@ def _sketch(found: np.ndarray) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, size: int, percent: int, common) -> DataFrame:
-    """Per document: set size, a 128-bit id of its set, the set's sketch and its prefix."""
+    """Per document: set size, shingles that are not common, ids of the set and of its prefix, sketch, prefix."""
     def rows(batches):
         shared, level = common.value
         for batch in slices(batches):
             out = []
             for found in _sets(batch, size):
                 n = len(found)
-                order = found
+                order, own = found, n
                 if n and len(shared):
                     at = np.minimum(np.searchsorted(shared, found), len(shared) - 1)
                     rank = np.where(shared[at] == found, level[at], 0)
-                    order = found[np.argsort(rank, kind="stable")] if rank.any() else found
+                    own = int((rank == 0).sum())
+                    order = found[np.argsort(rank, kind="stable")] if own < n else found
                 keep = order[:n - (percent * n + 99) // 100 + 1] if n else order
-                out.append((n, *_set_id(found), *_set_id(np.append(keep, np.uint64(n))),
+                out.append((n, own, *_set_id(found), *_set_id(np.append(keep, np.uint64(n))),
                             _sketch(found), keep.view(np.int64)))
             columns = list(zip(*out))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i) for i in range(1, batch.num_columns)]
-                + [pa.array(c, pa.int64()) for c in columns[:5]]
-                + [pa.array(c, pa.list_(pa.int64())) for c in columns[5:]],
-                [*batch.schema.names[1:], "_n", "_a", "_b", "_ga", "_gb", "_sketch", "_prefix"])
+                + [pa.array(c, pa.int64()) for c in columns[:6]]
+                + [pa.array(c, pa.list_(pa.int64())) for c in columns[6:]],
+                [*batch.schema.names[1:], "_n", "_own", "_a", "_b", "_ga", "_gb", "_sketch", "_prefix"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return docs.select("text", *[c for c in docs.columns if c != "text"]).mapInArrow(
-        rows, f"{kept}, _n long, _a long, _b long, _ga long, _gb long, _sketch array<long>, "
+        rows, f"{kept}, _n long, _own long, _a long, _b long, _ga long, _gb long, _sketch array<long>, "
               "_prefix array<long>")
 
 
@@ -206,51 +210,48 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = _stage(_describe(source, shingle_words, percent, common).withColumn(
         "_row", F.monotonically_increasing_id()), "shingle-prefixes")
     nodes = rows.where("_n > 0").groupBy("_a", "_b").agg(
-        F.min("_row").alias("node"), F.min("_id").alias("id"), F.first("_n").alias("n"),
+        F.min("_row").alias("node"), F.min("_id").alias("id"), F.first("_n").alias("n"), F.first("_own").alias("own"),
         F.first("_ga").alias("ga"), F.first("_gb").alias("gb"))
     nodes = _stage(nodes.join(rows.select(F.col("_row").alias("node"), F.col("_sketch").alias("sketch")), "node"),
                    "shingle-nodes")
 
-    groups = nodes.groupBy("ga", "gb").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    inside = nodes.join(groups.where("members > 1"), ["ga", "gb"]).where("node > leader").select(
-        F.col("leader").alias("a"), F.col("node").alias("b"))
+    top = F.min(F.struct("own", "node"))
+    groups = nodes.groupBy("ga", "gb").agg(top.alias("top"), F.count("*").alias("members")).select(
+        "ga", "gb", "members", F.col("top.own").alias("own"), F.col("top.node").alias("leader"))
+    inside = nodes.join(groups.where("members > 1").select("ga", "gb", "leader"), ["ga", "gb"]).where(
+        "node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     prefixes = rows.select(F.col("_row").alias("leader"), "_prefix", F.col("_n").alias("n")).join(
-        groups.select("leader"), "leader").select(
-        "leader", "n", F.explode("_prefix").alias("shingle"),
+        groups.select("leader", "own", "members"), "leader").select(
+        "leader", "own", "members", F.explode("_prefix").alias("shingle"),
         F.floor(F.log("n") / float(np.log(100 / percent))).alias("scale"))
-    tops = prefixes.groupBy("shingle").agg(F.min("leader").alias("low"), F.max("leader").alias("high")).where(
-        "low < high").select("shingle")
-    postings = _stage(prefixes.join(tops, "shingle"), "shingle-postings")
-    first = postings.groupBy("shingle", "scale").agg(F.min("leader").alias("top"), F.count("*").alias("k"))
-    between = postings.join(first.where("k > 1"), ["shingle", "scale"]).where("leader > top").select(
-        F.col("top").alias("a"), F.col("leader").alias("b")).distinct()
+    shared = prefixes.groupBy("shingle").agg(F.sum("members").alias("k")).where("k > 1").select("shingle")
+    postings = _stage(prefixes.join(shared, "shingle"), "shingle-postings")
+    first = postings.groupBy("shingle", "scale").agg(
+        F.min(F.struct("own", "leader")).alias("top"), F.count("*").alias("k")).where("k > 1").select(
+        "shingle", "scale", F.col("top.leader").alias("top"))
+    between = postings.join(first, ["shingle", "scale"]).where("leader != top").select(
+        F.col("top").alias("a"), F.col("leader").alias("b"))
     compared = _stage(inside.union(between).distinct(), "compared-pairs")
     links = _verify(source, nodes, compared, shingle_words, percent)
 
-    # What is left: pairs of groups with a common prefix shingle whose members
-    # stand in different components.
-    labels = nodes.join(connected_components(links).withColumnRenamed("component", "c"), "node", "left").select(
-        "node", "ga", "gb", "n", F.coalesce("c", "node").alias("c"))
-    labels = _stage(labels.join(groups.select("ga", "gb", "leader"), ["ga", "gb"]).select(
-        "node", "leader", "n", "c"), "node-labels")
-    parts = labels.select("leader", "c").distinct()
-    met = postings.join(parts, "leader")
-    mixed = met.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c").alias("high")).where(
-        "low < high").select("shingle")
-    met = met.join(mixed, "shingle").select("shingle", "leader", "n", "c")
-    other = met.select("shingle", *[F.col(x).alias(f"{x}2") for x in ("leader", "n", "c")])
-    open_parts = met.join(other, "shingle").where(
-        f"c < c2 and 100 * least(n, n2) >= {percent} * greatest(n, n2)").select(
-        "leader", "c", "leader2", "c2").distinct()
-    split = parts.groupBy("leader").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    own = parts.join(split.select("leader"), "leader")
-    own = own.join(own.select("leader", F.col("c").alias("c2")), "leader").where("c < c2").select(
-        "leader", "c", F.col("leader").alias("leader2"), "c2")
-    members = labels.select("leader", "c", "node")
-    left = open_parts.union(own).distinct().join(members.withColumnRenamed("node", "x"), ["leader", "c"]).join(
-        members.select(F.col("leader").alias("leader2"), F.col("c").alias("c2"), F.col("node").alias("y")),
-        ["leader2", "c2"]).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(
-        compared, ["a", "b"], "left_anti")
+    # What is left: nodes with a common prefix shingle in different components.
+    # The largest component at a shingle is only met by the nodes outside it.
+    # The join condition holds the size and sketch filters, on folded sketches.
+    folds = [reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[i] for i in range(k, _SKETCH_BITS // 64, 4)]).alias(
+        f"s{k}") for k in range(4)]
+    labels = nodes.join(connected_components(links), "node", "left").select(
+        "node", "ga", "gb", "n", F.coalesce("component", "node").alias("c"), *folds)
+    labels = labels.join(groups.select("ga", "gb", "leader"), ["ga", "gb"]).drop("ga", "gb")
+    met = _stage(postings.select("shingle", "leader").join(labels, "leader").drop("leader"), "shingle-members")
+    mixed = met.groupBy("shingle", "c").count().groupBy("shingle").agg(
+        F.max_by("c", F.struct("count", "c")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
+    met = met.join(mixed, "shingle")
+    other = met.drop("main").toDF("shingle", *[f"{x}2" for x in met.columns[1:-1]])
+    differ = " + ".join(f"bit_count(s{k} ^ s{k}2)" for k in range(4))
+    left = met.where("c != main").join(other, "shingle").where(
+        f"c != c2 and (c2 = main or c < c2) and 100 * least(n, n2) >= {percent} * greatest(n, n2) "
+        f"and ({differ}) * {100 + percent} <= {100 - percent} * (n + n2)").select(
+        F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
     links = links.union(_verify(source, nodes, left, shingle_words, percent))
 
     found = nodes.join(connected_components(links), "node", "left").select(
