@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.labels import labelled_sample
-from flightlake.llm.words import _FOLDED, LETTERS, HashTable, Words, hash_spans, mix, slices, split_words
+from flightlake.llm.words import _FOLDED, LETTERS, HashTable, Words, gathered, hash_spans, mix, slices, split_words
 from flightlake.sources.tables import table_path
 
 #: At most so many labelled rows are learnt from, the same ones in every run.
 TRAIN_ROWS = 40_000
 #: Bytes of a word's beginning that are counted on their own, then whole words.
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 10)
+#: Words and beginnings in fewer texts are judged by their prior alone.
+MIN_TEXTS = 4
 #: Weight of the prior, in texts.
 PRIOR = 4.0
 #: Taken off each word's log-odds, so that ordinary text adds up to less than nothing.
@@ -87,17 +89,18 @@ def _count(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
 
 
-def log_odds(counts, texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+def log_odds(counts: dict[str, np.ndarray], texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and log-odds of all entries that say more than their prior."""
     base = (toxic + 0.5) / (texts + 1)
     keys, rates = np.zeros(0, np.uint64), np.zeros(0)
-    for _, level in sorted(counts.groupby("level")):
-        key, parent = [level[c].to_numpy(np.int64).view(np.uint64) for c in ("key", "parent")]
+    for level in range(len(BEGINNINGS) + 1):
+        own = counts["level"] == level
+        key, parent = [counts[c][own].view(np.uint64) for c in ("key", "parent")]
         prior = np.full(len(key), base)
         if len(keys):
             at = np.minimum(np.searchsorted(keys, parent), len(keys) - 1)
             prior = np.where(keys[at] == parent, rates[at], base)
-        rate = (level.toxic.to_numpy() + PRIOR * prior) / (level.n.to_numpy() + PRIOR)
+        rate = (counts["toxic"][own] + PRIOR * prior) / (counts["n"][own] + PRIOR)
         keys, rates = np.concatenate((keys, key)), np.concatenate((rates, rate))
         order = np.argsort(keys)
         keys, rates = keys[order], rates[order]
@@ -170,7 +173,7 @@ def train(sample: DataFrame) -> Model:
     """Learn the log-odds on three quarters of ``text, key, label`` and calibrate on the rest."""
     counting, testing = sample.where("pmod(key, 4) > 0"), sample.where("pmod(key, 4) = 0")
     texts, toxic = counting.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    keys, odds = log_odds(_count(counting).where("n > 1").toPandas(), texts, toxic)
+    keys, odds = log_odds(gathered(_count(counting).where(F.col("n") >= MIN_TEXTS)), texts, toxic)
     shared = sample.sparkSession.sparkContext.broadcast((keys, odds))
 
     def highest(batches):
@@ -183,15 +186,16 @@ def train(sample: DataFrame) -> Model:
                 [pa.array(tops, pa.list_(pa.float64())), pa.array(np.diff(at)), batch.column("label")],
                 ["tops", "size", "label"])
 
-    seen = testing.select("text", "label").mapInArrow(highest, "tops array<double>, size long, label int").toPandas()
-    if not len(seen) or seen.label.nunique() < 2:
+    seen = gathered(testing.select("text", "label").mapInArrow(highest, "tops array<double>, size long, label int"))
+    label = seen["label"].astype(float)
+    if len(np.unique(label)) < 2:
         return Model(keys, odds, 1.0, 1.0, 1.0, float(np.log((toxic + 0.5) / (texts - toxic + 0.5))))
-    clean = seen[seen.label == 0]
-    sizes = np.maximum(seen["size"].to_numpy(float), 1)
-    decay, volume = extreme_value_law(np.array([max(t, default=0.0) for t in clean.tops]), sizes[seen.label == 0])
+    sizes = np.maximum(seen["size"], 1).astype(float)
+    highest_seen = np.array([max(t, default=0.0) for t in seen["tops"]])
+    decay, volume = extreme_value_law(highest_seen[label == 0], sizes[label == 0])
     total = np.array([np.maximum(decay * np.asarray(t) - np.log(volume * n), 0).sum() if len(t) else 0.0
-                      for t, n in zip(seen.tops, sizes)])
-    return Model(keys, odds, decay, volume, *_logistic(np.log1p(total), seen.label.to_numpy(float)))
+                      for t, n in zip(seen["tops"], sizes)])
+    return Model(keys, odds, decay, volume, *_logistic(np.log1p(total), label))
 
 
 def find_toxic(docs: DataFrame, labels: DataFrame, label_column: str, held_out: Column,

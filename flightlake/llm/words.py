@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _R = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 18
@@ -156,6 +157,12 @@ class HashTable:
         return np.where(out < self.size, out, -1)
 
 
+def gathered(df: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a small table as arrays on the driver."""
+    table = df.toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of at most ``rows`` rows, to bound memory."""
