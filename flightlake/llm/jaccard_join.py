@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm.words import mix, shingles, slices, split_words
+from flightlake.llm.words import gathered, mix, shingles, slices, split_words
 from flightlake.operators.components import connected_components
 from flightlake.session import work_path
 from flightlake.sources.tables import table_path
@@ -76,10 +76,11 @@ def _common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
             yield flush()
 
     n_docs = docs.count()
-    rows = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= COMMON_SHARE * n_docs).toPandas()
-    rows = rows.assign(shingle=rows.shingle.to_numpy(np.int64).view(np.uint64)).sort_values("shingle")
-    return rows.shingle.to_numpy(), np.log2(rows.n.to_numpy(np.float64)).astype(np.int64) + 1
+    rows = gathered(docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= COMMON_SHARE * n_docs))
+    keys = rows["shingle"].view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.log2(rows["n"][order]).astype(np.int64) + 1
 
 
 def _set_id(found: np.ndarray) -> tuple[int, int]:
@@ -140,11 +141,11 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     bitmap of fixed size tells each task which documents those may be; the join
     then removes the few others that it lets through.
     """
-    bits = wanted.select(F.expr(f"(_a ^ xxhash64(id)) & {_FILTER_BITS - 1}").alias("bit")).groupBy(
+    bits = gathered(wanted.select(F.expr(f"(_a ^ xxhash64(id)) & {_FILTER_BITS - 1}").alias("bit")).groupBy(
         F.expr("bit div 32").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")))
     table = np.zeros(_FILTER_BITS // 32, np.uint32)
-    table[bits.word.to_numpy(np.int64)] = bits.bits.to_numpy(np.int64).astype(np.uint32)
+    table[bits["word"]] = bits["bits"].astype(np.uint32)
     bitmap = docs.sparkSession.sparkContext.broadcast(table)
 
     def sets(batches):

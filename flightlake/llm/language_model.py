@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm.words import _FOLDED, HashTable, Words, mix, slices, split_words
+from flightlake.llm.words import _FOLDED, HashTable, Words, gathered, mix, slices, split_words
 from flightlake.session import work_path
 from flightlake.sources.tables import table_path
 
@@ -235,10 +235,10 @@ def _baum_welch(texts: DataFrame, model: Model, usual: np.ndarray) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(table[used, k]) for k in range(states)]],
                                              ["row", *names])
 
-    sums = texts.select("kinds").mapInArrow(rows, "row long, " + ", ".join(f"{x} double" for x in names)).groupBy(
-        "row").agg(*[F.sum(x).alias(x) for x in names]).toPandas()
+    sums = gathered(texts.select("kinds").mapInArrow(rows, "row long, " + ", ".join(f"{x} double" for x in names)).groupBy(
+        "row").agg(*[F.sum(x).alias(x) for x in names]))
     table = np.zeros((CLASSES + states + 1, states))
-    table[sums.row.to_numpy(np.int64)] = sums[names].to_numpy(float)
+    table[sums["row"]] = np.stack([sums[x] for x in names], 1)
     return fitted(table[-1], table[CLASSES:-1], table[:CLASSES], usual)
 
 
@@ -257,15 +257,15 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     source = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("_id"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = _staged(_count_words(source.where("not held_out")), "word-counts")
-    totals = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
-    tokens, distinct = int(totals.n.sum()), int(totals.v.sum())
+    totals = gathered(counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")))
+    tokens, distinct = int(totals["n"].sum()), int(totals["v"].sum())
     spread = np.ones(CLASSES)
-    spread[totals["class"].to_numpy(np.int64)] += (totals.n + totals.v).to_numpy(float)
-    often = counts.where((F.col("n") >= COMMON_SHARE * tokens) & (F.col("word") != 0)).select("word", "n").toPandas()
-    keys = often.word.to_numpy(np.int64).view(np.uint64)
+    spread[totals["class"]] += totals["n"] + totals["v"]
+    often = gathered(counts.where((F.col("n") >= COMMON_SHARE * tokens) & (F.col("word") != 0)).select("word", "n"))
+    keys = often["word"].view(np.uint64)
     order = np.argsort(keys)
-    ends = int(totals.n[totals["class"] == 0].sum())
-    common = spark.sparkContext.broadcast((keys[order], often.n.to_numpy(np.int64)[order], ends))
+    ends = int(totals["n"][totals["class"] == 0].sum())
+    common = spark.sparkContext.broadcast((keys[order], often["n"][order], ends))
     texts = _staged(_encode(source, common, spark.sparkContext.broadcast(np.log10(spread))).withColumn(
         "row", F.monotonically_increasing_id()), "class-sequences")
 

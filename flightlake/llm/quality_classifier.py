@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.labels import labelled_sample
-from flightlake.llm.words import hash_spans, mix, slices, split_words
+from flightlake.llm.words import gathered, hash_spans, mix, slices, split_words
 from flightlake.sources.tables import table_path
 
 FEATURES = 1 << 18
@@ -114,10 +114,10 @@ def train(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(used, FEATURES)), pa.array(np.append(w[used], 1.0) * len(rows))], ["place", "w"])
 
-    weights = _examples(docs).repartition(SHARDS, F.pmod("key", F.lit(SHARDS))).mapInArrow(
-        learn, "place long, w double").groupBy("place").agg(F.sum("w").alias("w")).toPandas()
+    weights = gathered(_examples(docs).repartition(SHARDS, F.pmod("key", F.lit(SHARDS))).mapInArrow(
+        learn, "place long, w double").groupBy("place").agg(F.sum("w").alias("w")))
     out = np.zeros(FEATURES + 1)
-    out[weights.place.to_numpy(np.int64)] = weights.w.to_numpy(float)
+    out[weights["place"]] = weights["w"]
     return out[:FEATURES] / max(out[FEATURES], 1)
 
 
