@@ -149,7 +149,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
                _secret),
     "iban": (r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", lambda m, key: m[:2] + replaced(
         m[2:], key, "iban" + m[:2], lambda x: _iban(m[:2] + x)) if _iban(m) else None),
-    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\.?\d)"
               r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])", _phone),
     "card": (r"(?<![\d.-])(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{6} \d{5})(?![\d-])",
              lambda m, key: _number(m, key, "card", lambda d: 13 <= len(d) <= 19 and _luhn(d), keep=1)),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.once import compute_once
 from flightlake.session import work_path
 from flightlake.sources.tables import table_path
 
@@ -55,19 +56,18 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select("*", F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("_words"),
-                        lines.alias("_lines"))
-    hashed = split.select("*", F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    split = compute_once(docs, _hashes=F.transform(words, lambda w: F.xxhash64(w)), _lines=lines)
     windows = F.slice(F.transform("_hashes", lambda _, i: F.xxhash64(F.slice("_hashes", i + 1, WINDOW_WORDS))),
                       1, F.greatest(F.size("_hashes") - (WINDOW_WORDS - 1), F.lit(0)))
-    ready = hashed.select("*", windows.alias("_windows"))
-    size = F.length(text)
-    return ready.select(
-        *docs.columns, F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate(text, _SPACE, "")).cast("long").alias("word_chars"),
-        (size - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_windows")).alias("n_repeat_words"), F.size("_lines").cast("long").alias("n_lines"))
+    ready = compute_once(split, _windows=windows)
+    return compute_once(
+        ready, n_words=F.size("_hashes").cast("long"),
+        word_chars=F.length(F.translate(text, _SPACE, "")).cast("long"),
+        n_symbols=(F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        n_repeat_words=_repeated_words(F.col("_windows")), n_lines=F.size("_lines").cast("long")).drop(
+        "_hashes", "_lines", "_windows")
 
 
 def with_failures(measured: DataFrame) -> DataFrame:
