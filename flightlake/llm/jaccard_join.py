@@ -223,7 +223,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         "node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     prefixes = rows.select(F.col("_row").alias("leader"), "_prefix", F.col("_n").alias("n")).join(
         groups.select("leader", "own", "members"), "leader").select(
-        "leader", "own", "members", F.explode("_prefix").alias("shingle"),
+        "leader", "own", "members", F.posexplode("_prefix").alias("place", "shingle"),
         F.floor(F.log("n") / float(np.log(100 / percent))).alias("scale"))
     shared = prefixes.groupBy("shingle").agg(F.sum("members").alias("k")).where("k > 1").select("shingle")
     postings = _stage(prefixes.join(shared, "shingle"), "shingle-postings")
@@ -237,20 +237,22 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     # What is left: nodes with a common prefix shingle in different components.
     # The largest component at a shingle is only met by the nodes outside it.
-    # The join condition holds the size and sketch filters, on folded sketches.
-    folds = [reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[i] for i in range(k, _SKETCH_BITS // 64, 4)]).alias(
-        f"s{k}") for k in range(4)]
+    # The join condition holds further filters: on sizes, on folded sketches, and on
+    # how many shingles two sets can share whose first common one is this.
+    folds = [reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[i] for i in range(k, _SKETCH_BITS // 64, 8)]).alias(
+        f"s{k}") for k in range(8)]
     labels = nodes.join(connected_components(links), "node", "left").select(
         "node", "ga", "gb", "n", F.coalesce("component", "node").alias("c"), *folds)
     labels = labels.join(groups.select("ga", "gb", "leader"), ["ga", "gb"]).drop("ga", "gb")
-    met = _stage(postings.select("shingle", "leader").join(labels, "leader").drop("leader"), "shingle-members")
+    met = _stage(postings.select("shingle", "place", "leader").join(labels, "leader").drop("leader"), "shingle-members")
     mixed = met.groupBy("shingle", "c").count().groupBy("shingle").agg(
         F.max_by("c", F.struct("count", "c")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     met = met.join(mixed, "shingle")
     other = met.drop("main").toDF("shingle", *[f"{x}2" for x in met.columns[1:-1]])
-    differ = " + ".join(f"bit_count(s{k} ^ s{k}2)" for k in range(4))
+    differ = " + ".join(f"bit_count(s{k} ^ s{k}2)" for k in range(8))
     left = met.where("c != main").join(other, "shingle").where(
         f"c != c2 and (c2 = main or c < c2) and 100 * least(n, n2) >= {percent} * greatest(n, n2) "
+        f"and {100 + percent} * least(n - place, n2 - place2) >= {percent} * (n + n2) "
         f"and ({differ}) * {100 + percent} <= {100 - percent} * (n + n2)").select(
         F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
     links = links.union(_verify(source, nodes, left, shingle_words, percent))
