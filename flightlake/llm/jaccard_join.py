@@ -199,8 +199,9 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     Two documents link when ``100 * shared >= percent * union``.
 
     Returns one row per input row: the id column, ``n_shingles``,
-    ``component_id`` (the smallest id reachable by links, its own included) and
-    the ``carry`` columns.  Null and empty texts link with nothing.  Repeated
+    ``component_id`` (the smallest id reachable by links, its own included),
+    ``component`` (a number of the component, which tells components apart even
+    where ids repeat) and the ``carry`` columns.  Null and empty texts link with nothing.  Repeated
     ids are separate documents; a null id is never a component's id unless all
     of its ids are null.
     """
@@ -260,11 +261,25 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = nodes.join(connected_components(links), "node", "left").select(
         "_a", "_b", "id", F.coalesce("component", "node").alias("component"))
     lowest = found.groupBy("component").agg(F.min("id").alias("component_id"))
-    answer = found.join(lowest, "component").select("_a", "_b", "component_id")
+    answer = found.join(lowest, "component").select("_a", "_b", "component_id", "component")
     linked = rows.where("_n > 0").join(answer, ["_a", "_b"])
-    return linked.select("_id", "_n", "component_id", *[f"_c{i}" for i in range(len(carry))]).union(
-        rows.where("_n = 0").select("_id", "_n", "_id", *[f"_c{i}" for i in range(len(carry))])).toDF(
-        id_column, "n_shingles", "component_id", *carry)
+    return linked.select("_id", "_n", "component_id", "component", *[f"_c{i}" for i in range(len(carry))]).union(
+        rows.where("_n = 0").select("_id", "_n", "_id", "_row", *[f"_c{i}" for i in range(len(carry))])).toDF(
+        id_column, "n_shingles", "component_id", "component", *carry)
+
+
+def one_per_component(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, all columns kept, with one row of each component of near copies.
+
+    The row with the smallest id stays.  Texts without words link with nothing,
+    so each of their rows stays unless the whole row repeats.
+    """
+    keys = {"_k1": F.xxhash64(*docs.columns), "_k2": F.xxhash64(F.lit(1), *docs.columns)}
+    keyed = docs.withColumns(keys)
+    found = jaccard_components(keyed, id_column, text_column, carry=tuple(keys))
+    kept = found.groupBy("component").agg(F.min(F.struct(F.col(id_column).isNull().alias("none"), id_column, *keys)).alias(
+        "row")).select("row._k1", "row._k2")
+    return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)
 
 
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
