@@ -20,6 +20,7 @@ from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flightlake.llm.words import slices
 from flightlake.sources.tables import table_path
@@ -193,9 +194,7 @@ def hide_personal_data(docs: DataFrame, key: bytes | None = None, text_column: s
         setting = docs.sparkSession.conf.get(KEY_SETTING, None)
         key = blake2b(setting.encode()).digest() if setting else secrets.token_bytes(32)
     at = docs.columns.index(text_column)
-    schema = docs.schema
-    if count_column:
-        schema = docs.schema.add(count_column, "long")
+    schema = StructType(docs.schema.fields + ([StructField(count_column, LongType())] if count_column else []))
 
     def rows(batches):
         for batch in slices(batches):
