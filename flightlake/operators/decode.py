@@ -2,7 +2,10 @@
 
 Messages: one UTF-8 JSON object per record.  ``from_json`` against the
 declared 17-column schema parses permissively, so a field whose JSON type
-does not fit is NULL on its own and the record is kept.
+does not fit is NULL on its own and the record is kept.  The parser is laxer
+than that in three places, which are checked here: text after the object,
+objects and arrays given for a text, and quoted words such as "NaN" given for
+a number.
 
 Snapshots: a JSON document whose ``states`` member is an array of positional
 arrays of mixed types.  The vectors are parsed as VARIANT so each item's JSON
@@ -12,6 +15,8 @@ only, a boolean column true/false only, and so on).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
@@ -36,14 +41,38 @@ def parsed_message(value: Column | str = "value") -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def _object_keys(text: Column) -> Column:
+    """Keys of a text that is one complete JSON object, else NULL.  As the one
+    item of an array, an object with anything before or after it is refused."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.when(F.size(items) == 1, F.map_keys(items[0]))
+
+
+def _misfit(text: Column, name: str, dtype, value: Column) -> Column:
+    """Whether a parsed value came from a JSON type that does not fit its column.
+    Only values that may have done so are looked at again."""
+    if isinstance(dtype, StringType):
+        item = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+        nested = F.coalesce(F.schema_of_variant(item).rlike("^(OBJECT|ARRAY)"), F.lit(True))
+        return F.when(value.rlike(r"^[\[{]"), nested).otherwise(False)
+    if isinstance(dtype, DoubleType):
+        quoted = text.rlike(f'"{name}"\\s*:\\s*"')
+        return F.when(F.isnan(value) | (F.abs(value) == float("inf")), quoted).otherwise(False)
+    return F.lit(False)
+
+
 def decode_messages(messages: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Topic records -> the 17 state columns (plus ``keep`` columns).
 
     NULL, empty, non-object and non-JSON values give all-NULL state columns;
     nothing is dropped.
     """
-    return (messages.select(*keep, parsed_message("value").alias("_m"))
-            .select(*keep, *[F.col(f"_m.{c}").alias(c) for c in STATE_COLUMNS]))
+    text = message_text("value")
+    parsed = messages.select(*keep, text.alias("_t"), parsed_message("value").alias("_m"),
+                             _object_keys(text).isNotNull().alias("_object"))
+    return parsed.select(*keep, *[
+        F.when(F.col("_object") & ~_misfit(F.col("_t"), name, dtype, F.col(f"_m.{name}")), F.col(f"_m.{name}")).alias(name)
+        for name, dtype in STATE_FIELDS])
 
 
 def event_id(icao24: str = "icao24", last_contact: str = "last_contact",
@@ -76,16 +105,16 @@ def quarantine_reason(value: Column | str = "value") -> Column:
     """Why a record does not give a usable state vector (NULL when it does):
     empty, not_object, probe (no state key), bad_type, no_icao24."""
     raw = F.col(value) if isinstance(value, str) else value
-    # Parsing as a map tells a JSON object (NaN tokens allowed) from anything
-    # else and lists its keys.
-    keys = F.map_keys(F.from_json(message_text(raw), "map<string,string>"))
+    keys = _object_keys(message_text(raw))
     state_keys = F.array(*[F.lit(c) for c in STATE_COLUMNS])
     parsed = parsed_message(raw)
     icao = strip_ws(parsed["icao24"])
+    misfits = reduce(Column.__or__, [_misfit(message_text(raw), name, dtype, parsed[name]) for name, dtype in STATE_FIELDS
+                                     if isinstance(dtype, (StringType, DoubleType))])
     return (F.when(raw.isNull() | (F.octet_length(raw) == 0), "empty")
             .when(keys.isNull(), "not_object")
             .when(F.size(F.array_intersect(keys, state_keys)) == 0, "probe")
-            .when(parsed[CORRUPT].isNotNull(), "bad_type")
+            .when(parsed[CORRUPT].isNotNull() | F.coalesce(misfits, F.lit(False)), "bad_type")
             .when(icao.isNull() | (icao == ""), "no_icao24"))
 
 
@@ -97,7 +126,17 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
 
 # --- snapshots ---------------------------------------------------------------------
 
-_SNAPSHOT_PARSE = "struct<states: array<array<variant>>>"
+
+def snapshot_states(body: Column | str = "body") -> Column:
+    """The state vectors of a feed document, each an array of items or NULL.
+    NULL when the body is not one complete JSON object or has no list of
+    states.  An odd item in the list leaves the others as they are."""
+    text = F.col(body) if isinstance(body, str) else body
+    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<states: array<variant>>>")
+    return F.when(F.size(documents) == 1, F.transform(
+        documents[0]["states"], lambda v: F.try_variant_get(v, "$", "array<variant>")))
+
+
 _JSON_NUMBER = "^(BIGINT|DOUBLE|DECIMAL.*)$"
 
 
@@ -127,7 +166,7 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
     Copies of a snapshot_id collapse to one before exploding."""
     ok = snapshots.where(F.col("http_status") == 200).dropDuplicates(["snapshot_id"])
     parsed = ok.select("snapshot_id",
-                       F.from_json("body", _SNAPSHOT_PARSE)["states"].alias("states"))
+                       snapshot_states("body").alias("states"))
     return (parsed.select("snapshot_id", F.posexplode("states").alias("vector_index", "items"))
             .where(F.col("items").isNotNull() & (F.size("items") > 0))
             .select("snapshot_id", F.col("vector_index").cast("int"),
@@ -147,6 +186,12 @@ def vectors_to_states(vectors: DataFrame) -> DataFrame:
     return vectors.select("snapshot_id", "vector_index", *cols)
 
 
+_NUMBER_WORDS = '"({})":"(NaN|-?Infinity)"'.format(
+    "|".join(name for name, dtype in STATE_FIELDS if isinstance(dtype, DoubleType)))
+
+
 def encode_message(cols: list[str] = STATE_COLUMNS) -> Column:
-    """A state row as one JSON object with every key present (NULLs explicit)."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    """A state row as one JSON object with every key present (NULLs explicit).
+    NaN and infinity are written as bare tokens, so they decode as numbers."""
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, _NUMBER_WORDS, '"$1":$2')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.operators.decode import decode_messages
+from flightlake.operators.decode import decode_messages, snapshot_states
 
 
 def _ts_day(ts: str):
@@ -16,14 +16,14 @@ def _ts_day(ts: str):
 def snapshot_coverage(snapshots: DataFrame) -> DataFrame:
     """Per UTC day of fetched_at: polls, failed, empty, vectors delivered and
     the longest gap in whole seconds between successful polls."""
-    polls = snapshots.dropDuplicates(["snapshot_id"])
-    states = F.from_json("body", "struct<states: array<array<string>>>")["states"]
+    states = snapshot_states("body")
     ok = F.col("http_status") == 200
     items = F.filter(states, lambda v: v.isNotNull() & (F.size(v) > 0))
-    per = polls.select(
+    # Vectors are counted before copies are removed, so bodies are not shuffled.
+    per = snapshots.select(
         _ts_day("fetched_at").alias("day"), "snapshot_id", "fetched_at", ok.alias("_ok"),
         F.when(ok, F.coalesce(F.size(states), F.lit(-1)) <= 0).alias("_empty"),
-        F.when(ok, F.coalesce(F.size(items), F.lit(0))).alias("_vectors"))
+        F.when(ok, F.coalesce(F.size(items), F.lit(0))).alias("_vectors")).dropDuplicates(["snapshot_id"])
     w = Window.partitionBy("day").orderBy("fetched_at")
     succ = per.where("_ok").select(
         "day", F.floor((F.unix_micros("fetched_at") - F.lag(F.unix_micros("fetched_at")).over(w))
@@ -42,8 +42,10 @@ def topic_partition_lag(messages: DataFrame, late_seconds: int = 600) -> DataFra
     ones, late ones, largest lag behind last_contact and the offset range."""
     d = decode_messages(messages, keep=["partition", "offset", "timestamp"])
     ok = F.col("icao24").isNotNull()
-    lag_s = F.unix_seconds("timestamp") - F.col("last_contact")
-    late = ok & (F.unix_micros("timestamp") > (F.col("last_contact") + late_seconds) * 1_000_000)
+    # An absurd contact time must not overflow; its lag is then unknown.
+    lag_s = F.try_subtract(F.unix_seconds("timestamp"), F.col("last_contact"))
+    part = F.pmod(F.unix_micros("timestamp"), F.lit(1_000_000)) > 0
+    late = ok & ((lag_s > late_seconds) | ((lag_s == late_seconds) & part))
     return (d.groupBy("partition",
                       F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
                       .alias("hour_start"))
