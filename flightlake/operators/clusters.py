@@ -2,9 +2,9 @@
 
 Ground fixes are counted per 0.01-degree cell; cells with enough fixes are
 vertices, and cells touching by side or corner are joined.  Components are
-found by iterated minimum-label propagation over the cell graph (a Spark
-join per round, lineage cut with a reliable checkpoint), so no cell list is
-ever gathered in one place.  The final label of a cell is the smallest cell
+found by star contraction over the cell graph, in a number of rounds that
+grows with the logarithm of a component's size; no cell list is ever gathered
+in one place.  The final label of a cell is the smallest cell
 (by latitude index, then longitude index) of its component.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions import finite
+from flightlake.operators.components import connected_components
 from flightlake.session import checkpoint_root
 
 
@@ -26,35 +27,38 @@ def _ground_fixes(dedup: DataFrame) -> DataFrame:
                     F.floor(F.col("longitude") * 100).alias("lon_i")))
 
 
-def connected_cells(spark: SparkSession, cells: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _fixes_per_cell(spark: SparkSession, dedup: DataFrame) -> DataFrame:
+    """Ground fixes summed per cell and aircraft, checkpointed: the edges, the
+    labels and the statistics all read these few rows."""
+    checkpoint_root(spark)
+    return _ground_fixes(dedup).groupBy("lat_i", "lon_i", "icao24").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("latitude").alias("_lat"), F.sum("longitude").alias("_lon")).checkpoint()
+
+
+def _busy_cells(per_cell: DataFrame, min_obs: int) -> DataFrame:
+    return per_cell.groupBy("lat_i", "lon_i").agg(F.sum("_n").alias("_n")).where(
+        F.col("_n") >= min_obs).select("lat_i", "lon_i")
+
+
+def _cell_id(lat_i, lon_i):
+    """Cells in order of latitude, then longitude, as one number."""
+    return (lat_i * 100_000 + lon_i).cast("bigint")
+
+
+def connected_cells(spark: SparkSession, cells: DataFrame) -> DataFrame:
     """(lat_i, lon_i, label) where label = struct of the smallest cell of the
     8-connected component holding the cell."""
-    checkpoint_root(spark)
-    offsets = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db"))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    nb = cells.select("lat_i", "lon_i", F.explode(offsets).alias("_o")).select(
-        "lat_i", "lon_i", (F.col("lat_i") + F.col("_o.da")).alias("n_lat"),
-        (F.col("lon_i") + F.col("_o.db")).alias("n_lon"))
-    edges = nb.join(cells.select(F.col("lat_i").alias("n_lat"), F.col("lon_i").alias("n_lon")),
-                    ["n_lat", "n_lon"]).checkpoint()
-    labels = cells.select("lat_i", "lon_i",
-                          F.struct(F.col("lat_i").alias("a"), F.col("lon_i").alias("b"))
-                          .alias("label")).checkpoint()
-    for i in range(max_rounds):
-        pulled = (edges.join(labels.select(F.col("lat_i").alias("n_lat"),
-                                           F.col("lon_i").alias("n_lon"),
-                                           F.col("label").alias("n_label")),
-                             ["n_lat", "n_lon"])
-                  .groupBy("lat_i", "lon_i").agg(F.min("n_label").alias("new")))
-        nxt = (labels.join(pulled, ["lat_i", "lon_i"], "left")
-               .select("lat_i", "lon_i", F.least("label", "new").alias("label"),
-                       (F.col("new") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+    ahead = F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db"))
+                      for a, b in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    near = cells.select("lat_i", "lon_i", F.explode(ahead).alias("_o")).select(
+        _cell_id(F.col("lat_i"), F.col("lon_i")).alias("a"),
+        _cell_id(F.col("lat_i") + F.col("_o.da"), F.col("lon_i") + F.col("_o.db")).alias("b"))
+    ids = cells.select("lat_i", "lon_i", _cell_id(F.col("lat_i"), F.col("lon_i")).alias("node"))
+    links = near.join(ids.select(F.col("node").alias("b")), "b").select("a", "b")
+    low = F.coalesce("component", "node")
+    lon = F.pmod(low + 50_000, F.lit(100_000)) - 50_000
+    return ids.join(connected_components(links), "node", "left").select(
+        "lat_i", "lon_i", F.struct(((low - lon) / 100_000).cast("bigint").alias("a"), lon.alias("b")).alias("label"))
 
 
 def _key(label):
@@ -63,10 +67,7 @@ def _key(label):
 
 def cluster_cells(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> DataFrame:
     """(lat_i, lon_i, cluster_key) for every busy ground cell."""
-    fixes = _ground_fixes(dedup)
-    busy = (fixes.groupBy("lat_i", "lon_i").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= min_obs).select("lat_i", "lon_i"))
-    labels = connected_cells(spark, busy)
+    labels = connected_cells(spark, _busy_cells(_fixes_per_cell(spark, dedup), min_obs))
     return labels.select("lat_i", "lon_i", _key(F.col("label")).alias("cluster_key"))
 
 
@@ -110,24 +111,16 @@ def airport_traffic_daily(spark: SparkSession, dedup: DataFrame, min_obs: int =
 def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> DataFrame:
     """One row per cluster of busy ground cells: key, cells, observations,
     distinct aircraft and the mean position of its fixes."""
-    fixes = _ground_fixes(dedup)
-    busy = (fixes.groupBy("lat_i", "lon_i").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= min_obs).select("lat_i", "lon_i"))
-    labels = connected_cells(spark, busy)
-    # Fixes are summed per cell and aircraft before meeting the labels, so a
-    # busy cell (a parked transponder) joins as a handful of rows.
-    dec = "decimal(18,6)"
-    per_cell = fixes.groupBy("lat_i", "lon_i", "icao24").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("latitude").cast(dec)).alias("_lat"),
-        F.sum(F.col("longitude").cast(dec)).alias("_lon"))
+    per_cell = _fixes_per_cell(spark, dedup)
+    labels = connected_cells(spark, _busy_cells(per_cell, min_obs))
     per_aircraft = (per_cell.join(labels, ["lat_i", "lon_i"])
                     .groupBy("label", "icao24")
                     .agg(F.sum("_n").alias("_n"), F.sum("_lat").alias("_lat"),
                          F.sum("_lon").alias("_lon")))
     stats = per_aircraft.groupBy("label").agg(
         F.sum("_n").alias("observations"), F.count("icao24").alias("aircraft"),
-        (F.sum("_lat").cast("double") / F.sum("_n")).alias("center_lat"),
-        (F.sum("_lon").cast("double") / F.sum("_n")).alias("center_lon"))
+        (F.sum("_lat") / F.sum("_n")).alias("center_lat"),
+        (F.sum("_lon") / F.sum("_n")).alias("center_lon"))
     cells = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cells"))
     return stats.join(cells, "label").select(
         _key(F.col("label")).alias("cluster_key"), "cells", "observations", "aircraft", "center_lat",
@@ -149,6 +142,5 @@ def airport_ground_times(spark: SparkSession, dedup: DataFrame, min_obs: int = 2
     return (turns.join(cells, ["lat_i", "lon_i"]).groupBy("cluster_key")
             .agg(F.count(F.lit(1)).alias("turnarounds"),
                  F.count_distinct("icao24").alias("aircraft"),
-                 (F.sum(F.col("_min").cast("decimal(18,6)")).cast("double")
-                  / F.count(F.lit(1))).alias("avg_ground_minutes"),
+                 F.avg("_min").alias("avg_ground_minutes"),
                  F.max("_min").alias("max_ground_minutes")))
