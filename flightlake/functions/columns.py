@@ -47,8 +47,9 @@ def finite(col: Column | str) -> Column:
 
 
 def to_ts(seconds: Column | str) -> Column:
-    """Epoch seconds as a TIMESTAMP."""
-    return F.timestamp_seconds(_c(seconds))
+    """Epoch seconds as a TIMESTAMP; NULL outside the years 1 to 9999."""
+    c = _c(seconds)
+    return F.when(c.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(c))
 
 
 def utc_day(seconds: Column | str) -> Column:
@@ -79,16 +80,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def exact_mean(col: Column | str) -> Column:
-    """Mean of the non-NULL values, computed as an exact decimal sum.
-
-    A double sum depends on the order partitions are combined in, so two runs
-    over differently split input can differ in the last bits.  Summing at a
-    fixed scale of 1e-6 is associative, so the result repeats exactly.  The
-    input must be free of NaN (see ``finite``).
-    """
-    c = _c(col)
-    total = F.sum(c.cast("decimal(18,6)")).cast("double")
-    return total / F.nullif(F.count(c), F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from flightlake.functions import (WHITESPACE, aircraft_key, clean_callsign, exact_mean,
+from flightlake.functions import (WHITESPACE, aircraft_key, clean_callsign,
                                   finite, hour_start, strip_ws, to_ts, utc_day)
 from flightlake.operators.metrics import anomaly_rules
 from flightlake.schemas import FLIGHT_SCHEMA
@@ -222,7 +222,7 @@ def altitude_gap_by_aircraft(dedup: DataFrame) -> DataFrame:
     return (dedup.where((F.col("on_ground") == F.lit(False)) & gap.isNotNull())
             .select("icao24", gap.alias("gap"))
             .groupBy("icao24")
-            .agg(F.count(F.lit(1)).alias("pairs"), exact_mean("gap").alias("mean_gap_m"),
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("gap").alias("mean_gap_m"),
                  F.max(F.abs("gap")).alias("max_abs_gap_m")))
 
 
@@ -317,8 +317,8 @@ def country_window_metrics(flight: DataFrame, processing_time: dt.datetime,
     win = F.window("_event_time", size, slide) if slide else F.window("_event_time", size)
     out = df.groupBy(win.alias("_w"), "origin_country").agg(
         F.count(F.lit(1)).alias("flight_count"),
-        exact_mean(finite("baro_altitude")).alias("avg_altitude"),
-        exact_mean(finite("velocity")).alias("avg_speed"),
+        F.avg(finite("baro_altitude")).alias("avg_altitude"),
+        F.avg(finite("velocity")).alias("avg_speed"),
         F.count_if(F.col("on_ground")).alias("grounded_count"),
         F.count_if(~F.col("on_ground")).alias("airborne_count"))
     return out.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),

@@ -4,8 +4,7 @@ Exact distinct counts are done in two aggregation levels: first per
 (country, date, aircraft), which the map side pre-aggregates so a hot
 transponder collapses to one row per task, then per (country, date).  This
 avoids Spark's row-duplicating expand plan for ``count(DISTINCT)`` next to
-other aggregates.  Means use exact decimal sums, so results repeat exactly
-however the input is split.
+other aggregates.
 """
 
 from __future__ import annotations
@@ -17,25 +16,23 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import finite
 
-_DEC = "decimal(18,6)"
-
 
 def _per_aircraft(metrics: DataFrame, keys: list[str]) -> DataFrame:
-    """Partial sums per group key and icao24 (exact decimal sums)."""
+    """Partial sums per group key and icao24."""
     alt = finite("altitude_km")
     spd = finite("speed_kmh")
     return metrics.groupBy(*keys, "icao24").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.sum(alt.cast(_DEC)).alias("_alt_sum"),
+        F.sum(alt).alias("_alt_sum"),
         F.count(alt).alias("_alt_n"),
-        F.sum(spd.cast(_DEC)).alias("_spd_sum"),
+        F.sum(spd).alias("_spd_sum"),
         F.count(spd).alias("_spd_n"),
         F.count_if(F.col("is_anomaly")).alias("_anomalies"),
     )
 
 
 def _mean(sum_col: str, n_col: str):
-    return F.sum(sum_col).cast("double") / F.nullif(F.sum(n_col), F.lit(0))
+    return F.sum(sum_col) / F.nullif(F.sum(n_col), F.lit(0))
 
 
 def country_summary(metrics: DataFrame, run_date: dt.date | None = None) -> DataFrame:

@@ -95,15 +95,10 @@ def flight_legs(dedup: DataFrame, gap: int = 1800,
     legged = running_max(flagged, "_open", "leg_start_s", bucket_seconds=bucket_seconds)
     stats = legged.groupBy("icao24", "leg_start_s").agg(
         F.max("last_contact").alias("_end"), F.count(F.lit(1)).alias("observations"),
-        F.max(finite("baro_altitude")).alias("max_altitude"))
-    votes = (legged.where(F.col("cs").isNotNull())
-             .groupBy("icao24", "leg_start_s", "cs").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("icao24", "leg_start_s")
-             .agg(F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("cs"))).alias("_top")))
-    return (stats.join(votes, ["icao24", "leg_start_s"], "left")
-            .select("icao24", to_ts("leg_start_s").alias("leg_start"),
-                    to_ts("_end").alias("leg_end"), "observations", "max_altitude",
-                    F.col("_top.cs").alias("callsign")))
+        F.max(finite("baro_altitude")).alias("max_altitude"),
+        F.mode("cs", deterministic=True).alias("callsign"))
+    return stats.select("icao24", to_ts("leg_start_s").alias("leg_start"), to_ts("_end").alias("leg_end"),
+                        "observations", "max_altitude", "callsign")
 
 
 def minute_tracks(dedup: DataFrame, max_gap: int = 300,
@@ -173,23 +168,18 @@ def squawk_changes(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
 def callsign_leg_stats(legs: DataFrame) -> DataFrame:
     """Per callsign (the legs' most frequent one): legs flown, distinct
     aircraft, UTC days with a leg start, mean leg duration in minutes and
-    mean of the legs' top altitudes (exact decimal sums)."""
+    mean of the legs' top altitudes.  Legs are first summed per callsign,
+    aircraft and day, so the distinct counts run over few rows."""
     named = legs.where(F.col("callsign").isNotNull())
     dur = (F.unix_seconds("leg_end") - F.unix_seconds("leg_start")) / 60.0
-    per = named.groupBy("callsign", "icao24").agg(
-        F.count(F.lit(1)).alias("_legs"),
-        F.sum(dur.cast("decimal(18,6)")).alias("_dur"),
-        F.sum(F.col("max_altitude").cast("decimal(18,6)")).alias("_alt"),
-        F.count("max_altitude").alias("_alt_n"))
-    stats = per.groupBy("callsign").agg(
-        F.sum("_legs").alias("legs"), F.count("icao24").alias("aircraft"),
-        (F.sum("_dur").cast("double") / F.sum("_legs")).alias("avg_leg_minutes"),
-        (F.sum("_alt").cast("double") / F.nullif(F.sum("_alt_n"), F.lit(0)))
-        .alias("avg_max_altitude"))
-    days = (named.select("callsign", utc_day(F.unix_seconds("leg_start")).alias("_d"))
-            .distinct().groupBy("callsign").agg(F.count(F.lit(1)).alias("active_days")))
-    return stats.join(days, "callsign").select(
-        "callsign", "legs", "aircraft", "active_days", "avg_leg_minutes", "avg_max_altitude")
+    per = named.groupBy("callsign", "icao24", utc_day(F.unix_seconds("leg_start")).alias("_day")).agg(
+        F.count(F.lit(1)).alias("_legs"), F.sum(dur).alias("_dur"),
+        F.sum("max_altitude").alias("_alt"), F.count("max_altitude").alias("_alt_n"))
+    return per.groupBy("callsign").agg(
+        F.sum("_legs").alias("legs"), F.count_distinct("icao24").alias("aircraft"),
+        F.count_distinct("_day").alias("active_days"),
+        (F.sum("_dur") / F.sum("_legs")).alias("avg_leg_minutes"),
+        (F.sum("_alt") / F.nullif(F.sum("_alt_n"), F.lit(0))).alias("avg_max_altitude"))
 
 
 def receiver_gaps(dedup: DataFrame, min_gap: int = 3600,

@@ -33,14 +33,8 @@ def create_summary_view(spark: SparkSession, table: str, run_date: dt.date,
         CREATE OR REPLACE VIEW {view} AS
         SELECT origin_country, ingestion_date AS flight_date,
                count(DISTINCT icao24) AS unique_aircraft, count(*) AS total_flights,
-               CAST(sum(CAST(CASE WHEN NOT isnan(altitude_km) THEN altitude_km END
-                             AS DECIMAL(18,6))) AS DOUBLE)
-                 / nullif(count(CASE WHEN NOT isnan(altitude_km) THEN altitude_km END), 0)
-                 AS avg_altitude_km,
-               CAST(sum(CAST(CASE WHEN NOT isnan(speed_kmh) THEN speed_kmh END
-                             AS DECIMAL(18,6))) AS DOUBLE)
-                 / nullif(count(CASE WHEN NOT isnan(speed_kmh) THEN speed_kmh END), 0)
-                 AS avg_speed_kmh
+               avg(CASE WHEN NOT isnan(altitude_km) THEN altitude_km END) AS avg_altitude_km,
+               avg(CASE WHEN NOT isnan(speed_kmh) THEN speed_kmh END) AS avg_speed_kmh
         FROM {table}
         WHERE ingestion_date = DATE '{date_sql}'
         GROUP BY origin_country, ingestion_date""")
@@ -77,7 +71,7 @@ def run_sql(spark: SparkSession, query: str, args: dict | None = None,
 # rows loaded, for dates from a bound start date on.
 LANDED_VS_LOADED_SQL = """
 SELECT f.day, f.landed, coalesce(m.loaded, 0) AS loaded
-FROM (SELECT CAST(ingestion_date AS DATE) AS day, count(*) AS landed
+FROM (SELECT try_cast(ingestion_date AS DATE) AS day, count(*) AS landed
       FROM flight GROUP BY 1) AS f
 LEFT JOIN (SELECT ingestion_date AS day, count(*) AS loaded
            FROM flight_metrics GROUP BY 1) AS m ON f.day = m.day

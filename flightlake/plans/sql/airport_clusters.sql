@@ -24,6 +24,6 @@ m AS (SELECT g.*, lab.label FROM g JOIN lab USING (la, lo))
 SELECT CAST(label[1] AS VARCHAR) || '_' || CAST(label[2] AS VARCHAR) AS cluster_key,
        count(DISTINCT (la, lo)) AS cells, count(*) AS observations,
        count(DISTINCT icao24) AS aircraft,
-       CAST(sum(CAST(latitude AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS center_lat,
-       CAST(sum(CAST(longitude AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS center_lon
+       sum(latitude) / count(*) AS center_lat,
+       sum(longitude) / count(*) AS center_lon
 FROM m GROUP BY label

@@ -26,6 +26,6 @@ FROM stats LEFT JOIN top USING (icao24, leg)),
 named AS (SELECT * FROM fl WHERE callsign IS NOT NULL)
 SELECT callsign, count(*) AS legs, count(DISTINCT icao24) AS aircraft,
        count(DISTINCT DATE '1970-01-01' + CAST(floor(epoch(leg_start) / 86400) AS INTEGER)) AS active_days,
-       CAST(sum(CAST((epoch(leg_end) - epoch(leg_start)) / 60.0 AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS avg_leg_minutes,
-       CAST(sum(CAST(max_altitude AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(max_altitude), 0) AS avg_max_altitude
+       sum((epoch(leg_end) - epoch(leg_start)) / 60.0) / count(*) AS avg_leg_minutes,
+       sum(max_altitude) / nullif(count(max_altitude), 0) AS avg_max_altitude
 FROM named GROUP BY callsign

@@ -1,5 +1,5 @@
 -- Country summary for the latest ingestion date of flight_metrics: distinct
--- aircraft, rows and exact-decimal means of altitude and speed (NaN as NULL).
+-- aircraft, rows and means of altitude and speed (NaN as NULL).
 WITH run AS (SELECT max(ingestion_date) AS run_date FROM flight_metrics),
 m AS (
   SELECT origin_country, ingestion_date, icao24,
@@ -9,6 +9,6 @@ m AS (
 SELECT origin_country, ingestion_date AS flight_date,
        count(DISTINCT icao24) AS unique_aircraft,
        count(*) AS total_flights,
-       CAST(sum(CAST(alt AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(alt), 0) AS avg_altitude_km,
-       CAST(sum(CAST(spd AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(spd), 0) AS avg_speed_kmh
+       sum(alt) / nullif(count(alt), 0) AS avg_altitude_km,
+       sum(spd) / nullif(count(spd), 0) AS avg_speed_kmh
 FROM m GROUP BY origin_country, ingestion_date

@@ -6,8 +6,8 @@ WITH f AS (SELECT *, CASE WHEN NOT isnan(baro_altitude) THEN baro_altitude END A
 w AS (SELECT f.*, q - 900 * k AS ws FROM f, (SELECT unnest([0, 1, 2, 3]) AS k) AS ks)
 SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, origin_country,
        count(*) AS flight_count,
-       CAST(sum(CAST(alt AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(alt), 0) AS avg_altitude,
-       CAST(sum(CAST(spd AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(spd), 0) AS avg_speed,
+       sum(alt) / nullif(count(alt), 0) AS avg_altitude,
+       sum(spd) / nullif(count(spd), 0) AS avg_speed,
        count(*) FILTER (WHERE on_ground) AS grounded_count,
        count(*) FILTER (WHERE NOT on_ground) AS airborne_count,
        TIMESTAMPTZ '2025-06-01 00:00:00+00' AS processing_time

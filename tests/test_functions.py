@@ -7,8 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flightlake.functions import (exact_mean, haversine_km, strip_ws, utc_date_text,
-                                  utc_hour_text)
+from flightlake.functions import haversine_km, strip_ws, to_ts, utc_date_text, utc_hour_text
 
 WS = [chr(i) for i in range(0x3001) if chr(i).isspace()]
 texts = st.lists(st.text(alphabet=st.sampled_from(WS + list("aZé0 _")), max_size=8),
@@ -35,18 +34,9 @@ def test_utc_day_and_hour(spark, secs):
     assert got == want
 
 
-@settings(max_examples=10, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6,
-                                               allow_nan=False).map(lambda x: round(x, 3))),
-                min_size=1, max_size=40))
-def test_exact_mean(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = df.agg(exact_mean("x")).first()[0]
-    present = [v for v in values if v is not None]
-    if not present:
-        assert got is None
-    else:
-        assert math.isclose(got, sum(present) / len(present), rel_tol=1e-12, abs_tol=1e-9)
+def test_absurd_times_are_null(spark):
+    df = spark.createDataFrame([(0,), (2**62,), (-2**62,), (None,)], "t bigint")
+    assert [r[0] is None for r in df.select(to_ts("t")).collect()] == [False, True, True, True]
 
 
 @settings(max_examples=10, deadline=None)
