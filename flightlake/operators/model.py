@@ -8,7 +8,9 @@ observation's deviation on a feature is how far it lies outside
 [p1, p99], in units of the distance from the median to that percentile;
 its score is the largest deviation over the features and its confidence is
 score / (1 + score), which is 0 inside the normal band and tends to 1 far
-outside it.
+outside it.  Where a phase has no spread on one side, the spread of all
+observations together takes its place, so no value counts as normal merely
+because the phase never varied.
 
 The fitted profile has one row per phase, so it is broadcast to score rows
 without a shuffle; its size does not grow with the data.
@@ -43,12 +45,16 @@ def fit_profile(flight: DataFrame, accuracy: int = 10000) -> DataFrame:
     for name in FEATURES:
         for i, tag in enumerate(("lo", "mid", "hi")):
             cols.append(F.col(name)[i].alias(f"{name}_{tag}"))
+    overall = flight.agg(*aggs).first()
+    for name in FEATURES:
+        lo, mid, hi = overall[name] or (0.0, 0.0, 0.0)
+        cols.append(F.lit(float(max(hi - mid, mid - lo)) or 1.0).alias(f"{name}_spread"))
     return prof.select(*cols)
 
 
-def _deviation(x: Column, lo: Column, mid: Column, hi: Column) -> Column:
-    above = (x - hi) / F.nullif(hi - mid, F.lit(0.0))
-    below = (lo - x) / F.nullif(mid - lo, F.lit(0.0))
+def _deviation(x: Column, lo: Column, mid: Column, hi: Column, spread: Column) -> Column:
+    above = (x - hi) / F.coalesce(F.nullif(hi - mid, F.lit(0.0)), spread)
+    below = (lo - x) / F.coalesce(F.nullif(mid - lo, F.lit(0.0)), spread)
     return F.when(x.isNotNull(), F.greatest(F.lit(0.0), above, below))
 
 
@@ -57,7 +63,7 @@ def score(flight: DataFrame, profile: DataFrame, detection_time: dt.datetime) ->
     rows = flight.withColumn("flight_phase", flight_phase())
     joined = rows.join(F.broadcast(profile), "flight_phase", "left")
     devs = {name: _deviation(finite(col), F.col(f"{name}_lo"), F.col(f"{name}_mid"),
-                             F.col(f"{name}_hi"))
+                             F.col(f"{name}_hi"), F.col(f"{name}_spread"))
             for name, col in FEATURES.items()}
     s = F.greatest(*devs.values())
     top = F.lit(None).cast("string")

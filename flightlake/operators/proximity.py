@@ -2,7 +2,7 @@
 the same second, found with a grid join instead of comparing all pairs.
 
 Each observation is placed in a cell keyed by (second, latitude band,
-longitude cell).  Latitude bands are 0.05 degrees high (more than 5 km), and
+longitude cell).  Latitude bands are higher than the search distance, and
 each band's longitude cells are wide enough that any point within the search
 distance of a point in that band lies in the same or a neighbouring cell,
 however close to a pole the band is (bands near the poles are one cell).
@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import EARTH_RADIUS_KM, finite, haversine_km, to_ts
 
-BAND_DEG = 0.05
+
+def _band_height(max_km: float) -> float:
+    """Height of a latitude band in degrees, a little over the search distance."""
+    return max(0.05, math.degrees(max_km / EARTH_RADIUS_KM) * 1.01)
 
 
 def _band_cells(band: Column, max_km: float) -> tuple[Column, Column]:
     """(number of longitude cells, cell width in degrees) for a latitude band."""
-    lo = band * BAND_DEG - BAND_DEG
-    hi = band * BAND_DEG + 2 * BAND_DEG
+    height = _band_height(max_km)
+    lo = band * height - height
+    hi = band * height + 2 * height
     worst = F.least(F.lit(90.0), F.greatest(F.abs(lo), F.abs(hi)))
     cmin = F.cos(F.radians(worst))
     s = math.sin(max_km / (2 * EARTH_RADIUS_KM))
@@ -50,7 +54,7 @@ def proximity_pairs(dedup: DataFrame, max_km: float = 5.0, max_alt_m: float = 30
                        & finite("baro_altitude").isNotNull()
                        & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
            .select("icao24", "last_contact", "latitude", "longitude", "baro_altitude",
-                   F.floor(F.col("latitude") / BAND_DEG).cast("int").alias("band")))
+                   F.floor(F.col("latitude") / _band_height(max_km)).cast("int").alias("band")))
     n, w = _band_cells(F.col("band"), max_km)
     home = pts.select(F.col("last_contact").alias("t"), "band",
                       _lon_cell(F.col("longitude"), n, w).alias("cell"),
