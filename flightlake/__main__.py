@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         metrics = spark.read.schema(FLIGHT_METRICS_SCHEMA).parquet(args.metrics)
         as_of = args.as_of or dt.datetime.now(dt.timezone.utc).date()
         try:
-            jobs.run_quality(spark, metrics, args.date, as_of, args.report)
+            jobs.run_quality(spark, metrics, args.date, as_of, args.report, stored=spark.read.parquet(args.metrics))
         except Exception as ex:  # report the breach and fail the run
             print(ex, file=sys.stderr)
             return 1

@@ -115,9 +115,11 @@ def freshness_report(metrics: DataFrame, as_of: dt.date, max_age_days: int = 1)
 
 
 def quality_report(spark: SparkSession, metrics: DataFrame, run_date: dt.date,
-                   as_of: dt.date) -> DataFrame:
-    """Schema contract, row count, null budgets and freshness as report rows."""
-    return (schema_report(spark, metrics)
+                   as_of: dt.date, stored: DataFrame | None = None) -> DataFrame:
+    """Schema contract, row count, null budgets and freshness as report rows.
+    ``stored`` is the table with the schema of its files, where ``metrics`` was
+    read with the declared one."""
+    return (schema_report(spark, metrics if stored is None else stored)
             .unionByName(dated_report(metrics, run_date))
             .unionByName(freshness_report(metrics, as_of)))
 

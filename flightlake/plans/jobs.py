@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlake.operators import metrics as m
 from flightlake.operators import quality as q
-from flightlake.sinks.files import write_parquet
+from flightlake.sinks.files import replace_partition, write_parquet
 
 
 def observed_rows(obs: Observation) -> int:
@@ -25,9 +25,14 @@ def observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def _observed_write(df: DataFrame, path: str, name: str, **kw) -> int:
+def _observed_write(df: DataFrame, path: str, name: str, run_date: dt.date | None = None) -> int:
+    """Replace one date's partition, or all dates present in ``df``."""
     obs = Observation(name)
-    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **kw)
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if run_date:
+        replace_partition(counted, path, "ingestion_date", run_date)
+    else:
+        write_parquet(counted, path)
     return observed_rows(obs)
 
 
@@ -41,32 +46,37 @@ def run_daily_metrics(flight: DataFrame, run_date: dt.date, processing_time: dt.
     day = flight.where(F.col("ingestion_date") == F.lit(run_date.isoformat()))
     accepted, rejected = m.split_required(day)
     rows = _observed_write(m.to_metrics(accepted, processing_time, F.lit(run_date)),
-                           metrics_path, "daily_metrics")
-    rejected_rows = _observed_write(rejected, quarantine_path, "daily_metrics_rejected")
+                           metrics_path, "daily_metrics", run_date)
+    rejected_rows = _observed_write(rejected, quarantine_path, "daily_metrics_rejected", run_date)
     return {"run_date": run_date, "rows": rows, "rejected": rejected_rows}
 
 
 def run_metrics_backfill(flight: DataFrame, processing_time: dt.datetime,
                          metrics_path: str, quarantine_path: str) -> dict:
     """Rebuild flight_metrics for every ingestion date in one pass; only the
-    dates present in the input are replaced."""
+    dates present in the input are replaced, in the metrics and in the quarantine."""
     accepted, rejected = m.split_required(flight, valid_date=True)
     rows = _observed_write(m.to_metrics(accepted, processing_time), metrics_path,
                            "metrics_backfill")
-    rejected_rows = _observed_write(rejected, quarantine_path, "metrics_backfill_rejected",
-                                    partition_cols=(), mode="append")
+    rejected_rows = _observed_write(rejected, quarantine_path, "metrics_backfill_rejected")
     return {"rows": rows, "rejected": rejected_rows}
 
 
 def run_quality(spark: SparkSession, metrics: DataFrame, run_date: dt.date, as_of: dt.date,
-                report_path: str | None = None) -> list:
+                report_path: str | None = None, stored: DataFrame | None = None) -> list:
     """Run every check, append the full report (stamped with the run date
     and as-of date) to ``report_path``, then fail on any breach."""
-    report = q.quality_report(spark, metrics, run_date, as_of)
-    rows = report.collect()  # a dozen report rows
+    rows = write_quality_report(spark, metrics, run_date, as_of, report_path, stored)
+    q.raise_on_failure(rows)
+    return rows
+
+
+def write_quality_report(spark: SparkSession, metrics: DataFrame, run_date: dt.date, as_of: dt.date,
+                         report_path: str | None = None, stored: DataFrame | None = None) -> list:
+    """Run every check and append the report to ``report_path``; breaches do not raise."""
+    rows = q.quality_report(spark, metrics, run_date, as_of, stored).collect()  # a dozen report rows
     if report_path:
         (spark.createDataFrame(rows, q.REPORT_SCHEMA)
          .withColumn("run_date", F.lit(run_date)).withColumn("as_of", F.lit(as_of))
          .coalesce(1).write.mode("append").json(report_path))
-    q.raise_on_failure(rows)
     return rows

@@ -11,6 +11,7 @@ checkpoint folder and return the rows read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from flightlake.session import work_path
 from flightlake.sinks.files import read_partition, write_parquet
 from flightlake.sinks.state import merge_state
 from flightlake.sources.tables import (read_flight, read_landed_files, read_messages,
-                                      read_metrics, read_snapshots, stream_table)
+                                      read_metrics, read_snapshots, stream_table, table_path)
 from flightlake.streaming import flights as flight_stream
 from flightlake.streaming import messages as msg_stream
 from flightlake.streaming import snapshots as snap_stream
@@ -95,13 +96,17 @@ def null_budgets_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_run(spark: SparkSession, root: str) -> DataFrame:
-    """Quality report for the latest date, checked on the following day."""
+    """Quality report for the latest date, checked on the following day: written
+    first, then returned as read back."""
     metrics = read_metrics(spark, root)
     # An empty table is checked as of the run clock (and fails row count and
     # freshness).
     run_date = latest_date_or_none(metrics, "ingestion_date") or (
         RUN_CLOCK.date() - dt.timedelta(days=1))
-    return quality_ops.quality_report(spark, metrics, run_date, run_date + dt.timedelta(days=1))
+    report = work_path(spark, "quality_report")
+    jobs.write_quality_report(spark, metrics, run_date, run_date + dt.timedelta(days=1), report,
+                              stored=spark.read.parquet(table_path(root, "flight_metrics")))
+    return spark.read.schema(quality_ops.REPORT_SCHEMA).json(report)
 
 
 # --- metrics jobs ------------------------------------------------------------------
@@ -316,12 +321,12 @@ def message_landing(spark: SparkSession, root: str) -> DataFrame:
 def message_preview(spark: SparkSession, root: str) -> DataFrame:
     """Landing and preview queries on one decoded stream; ten preview rows."""
     out, ckpt = _stream_paths(spark, "message_landing")
-    name = "message_preview_" + out.rsplit("-", 2)[-2].split("/")[0][-8:]
+    shown = work_path(spark, "message_preview")
     landing = msg_stream.start_landing(stream_table(spark, root, "messages"), out, ckpt)
-    prev = msg_stream.start_preview(stream_table(spark, root, "messages"), name,
-                                    checkpoint=ckpt + "_preview", trigger="5 seconds")
+    prev = msg_stream.start_preview(stream_table(spark, root, "messages"),
+                                    f"{shown}/output", f"{shown}/checkpoint")
     run_to_end(landing, prev)
-    return msg_stream.preview(spark, name, 10)
+    return msg_stream.preview_table(spark, f"{shown}/output", f"message_preview_{uuid.uuid4().hex[:12]}").limit(10)
 
 
 def message_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -372,20 +377,17 @@ def flight_legs_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tables, exports and files -------------------------------------------------------
 
-def _fresh_table(spark: SparkSession, name: str) -> str:
-    """Drop any earlier registration (metadata only: the tables are
-    external) so each run loads into an empty table.  The namespace, when
-    new, is placed under the checkpoint folder rather than the working
-    directory."""
-    db = name.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{work_path(spark, db)}'")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _namespace(spark: SparkSession, name: str) -> str:
+    """Make sure that the namespace exists; a new one is placed under the
+    checkpoint folder rather than the working directory."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_path(spark, name)}'")
     return name
 
 
 def raw_flights_load(spark: SparkSession, root: str) -> DataFrame:
-    """Conform landed observations and append them into aviation.raw_flights."""
-    table = _fresh_table(spark, "aviation.raw_flights")
+    """Conform landed observations and append them to a raw_flights table in a
+    namespace of this run's own."""
+    table = _namespace(spark, f"aviation_{uuid.uuid4().hex[:12]}") + ".raw_flights"
     tables.load_raw_flights(spark, read_flight(spark, root), table,
                             quarantine_path=work_path(spark, "raw_flights_rejected"),
                             location=work_path(spark, "raw_flights"))
@@ -407,7 +409,7 @@ def metrics_table_load(spark: SparkSession, root: str) -> DataFrame:
     that date; return the load report."""
     metrics = read_metrics(spark, root)
     run_date = latest_date(metrics, "ingestion_date")
-    table = _fresh_table(spark, "aviation.flight_metrics")
+    table = _namespace(spark, "aviation") + ".flight_metrics"
     return tables.load_metrics_table(spark, metrics, run_date, table,
                                      location=work_path(spark, "flight_metrics_table"))
 
@@ -438,7 +440,7 @@ def scheduled_batch(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled batch for the latest landed date."""
     flight = read_flight(spark, root)
     run_date = latest_date(flight, "ingestion_date", text=True)
-    table = _fresh_table(spark, "aviation.flight_metrics")
+    table = _namespace(spark, "aviation") + ".flight_metrics"
     return batch.run_scheduled_batch(
         spark, flight, run_date, RUN_CLOCK, work_path(spark, "flight_metrics"),
         work_path(spark, "quarantine"), work_path(spark, "publish"), table,
@@ -446,9 +448,10 @@ def scheduled_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
-    """An analyst query with a bound start date over flight and flight_metrics."""
+    """An analyst query over flight and flight_metrics, its start date bound to
+    the earliest one."""
     flight = read_flight(spark, root)
-    since = latest_date(flight, "ingestion_date", text=True) - dt.timedelta(days=7)
+    since = flight.agg(F.min(F.try_to_date("ingestion_date", "yyyy-MM-dd"))).first()[0]
     return batch.landed_vs_loaded(spark, flight, read_metrics(spark, root), since)
 
 

@@ -6,8 +6,9 @@ import datetime as dt
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flightlake.operators.metrics import split_required
 from flightlake.plans.jobs import observed_rows
@@ -15,7 +16,7 @@ from flightlake.schemas import (FLIGHT_METRICS_SCHEMA, RAW_FLIGHTS_CLUSTERING,
                                 RAW_FLIGHTS_SCHEMA)
 from flightlake.sinks.catalog import (create_table, folder_files, load_table,
                                       table_location)
-from flightlake.sinks.files import write_parquet
+from flightlake.sinks.files import replace_partition
 
 # --- raw_flights: conformed landing table -------------------------------------------
 
@@ -60,7 +61,7 @@ def publish_partition(metrics: DataFrame, run_date: dt.date, export_root: str) -
     """Write one date of flight_metrics under ``export_root/ingestion_date=...``,
     replacing only that date's folder."""
     day = metrics.where(F.col("ingestion_date") == F.lit(run_date))
-    write_parquet(day, export_root, mode="replace_partitions")
+    replace_partition(day, export_root, "ingestion_date", run_date)
 
 
 def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.date,
@@ -71,10 +72,11 @@ def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.dat
     create_table(spark, table, FLIGHT_METRICS_SCHEMA, "ingestion_date", location)
     day = metrics.where(F.col("ingestion_date") == F.lit(run_date))
     root = table_location(spark, table)
-    before = folder_files(spark, root)
+    folder = f"{root}/ingestion_date={run_date}"
+    before = folder_files(spark, folder)
     obs = Observation("metrics_load")
-    load_table(spark, day.observe(obs, F.count(F.lit(1)).alias("rows")), table, mode=mode)
-    after = folder_files(spark, root)
+    load_table(spark, day.observe(obs, F.count(F.lit(1)).alias("rows")), table, mode=mode, partition_value=run_date)
+    after = folder_files(spark, folder)
     written = sum(size for path, size in after.items() if path not in before)
     rows = observed_rows(obs)
     return spark.createDataFrame(
@@ -106,8 +108,11 @@ def append_date(spark: SparkSession, df: DataFrame, run_date: dt.date, table: st
 EXPORT_FORMATS = ("parquet", "csv", "json", "avro")
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # CSV keeps surrounding blanks, writes NULL as \N so that it stays apart from
-# the empty string, and keeps microseconds in timestamps.
+# the empty string, and keeps microseconds in timestamps.  Backslashes and line
+# breaks in texts are written as \\, \n and \r: each record is one line, so
+# readers can split the files, and no text looks like NULL.
 _CSV_OPTIONS = {
+    "escape": '"',
     "header": "true",
     "timestampFormat": _TS_FORMAT,
     "nullValue": "\\N",
@@ -116,6 +121,24 @@ _CSV_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
+def _escaped(text: Column) -> Column:
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo ``_escaped``: what lies between double backslashes holds only line breaks."""
+    parts = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(text.isNotNull(), F.array_join(parts, "\\"))
+
+
 def _format(name: str) -> str:
     fmt = (name or "").strip().lower()
     if fmt not in EXPORT_FORMATS:
@@ -128,7 +151,7 @@ def export_table(df: DataFrame, destination: str, fmt: str = "parquet") -> None:
     (NULL fields kept) or Avro.  The name is case-insensitive; any other is
     refused before anything is written."""
     fmt = _format(fmt)
-    w = df.write.mode("errorifexists")
+    w = (_texts(df, _escaped) if fmt == "csv" else df).write.mode("errorifexists")
     if fmt == "csv":
         w = w.options(**_CSV_OPTIONS)
     elif fmt == "json":
@@ -144,7 +167,8 @@ def read_export(spark: SparkSession, destination: str, schema, fmt: str = "parqu
         r = r.options(**_CSV_OPTIONS)
     elif fmt == "json":
         r = r.option("timestampFormat", _TS_FORMAT)
-    return r.format(fmt).load(destination)
+    found = r.format(fmt).load(destination)
+    return _texts(found, _unescaped) if fmt == "csv" else found
 
 
 # --- compaction ---------------------------------------------------------------------
@@ -157,17 +181,21 @@ def compact_partition(spark: SparkSession, table: str, partition_col: str, value
     """Rewrite one partition of a catalog table into files near
     ``target_bytes`` and switch the partition to them in one catalog update.
 
-    Readers of the table see the old files or the new ones, never both and
-    never neither.  The old folder is left in place and returned, since
-    other jobs may still be reading it.
+    The new files lie beside the table's folder, not in it.  So readers of the
+    table see the old files or the new ones, and readers of the folder only the
+    old ones.  The old folder is left in place and returned, since other jobs
+    may still be reading it.  If files were added to it during the rewrite the
+    partition is not switched and an error is raised; run the job again.
     """
     spec = {partition_col: value}
     old = table_location(spark, table, spec)
     sizes = folder_files(spark, old)
     n_files = max(1, math.ceil(sum(sizes.values()) / target_bytes))
-    new = f"{old.rstrip('/')}-compacted-{uuid.uuid4().hex[:12]}"
+    new = f"{table_location(spark, table).rstrip('/')}-compacted/{partition_col}={value}-{uuid.uuid4().hex[:12]}"
     rows = spark.table(table).where(F.col(partition_col) == F.lit(value)).drop(partition_col)
     rows.repartition(n_files).write.mode("errorifexists").parquet(new)
+    if folder_files(spark, old) != sizes:
+        raise RuntimeError(f"{old} changed while it was being compacted")
     spark.sql(f"ALTER TABLE {table} PARTITION (`{partition_col}` = '{value}') "
               f"SET LOCATION '{new}'")
     spark.catalog.refreshTable(table)

@@ -10,6 +10,7 @@ by position.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,12 @@ def _session_conf(spark: SparkSession, key: str, value: str):
 
 
 def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "append",
-               partition_col: str | None = "ingestion_date", sort_by=()) -> None:
+               partition_col: str | None = "ingestion_date", sort_by=(), partition_value=None) -> None:
     """Insert ``df`` into ``table``, matching columns by name.
 
     ``append`` adds rows; ``overwrite`` replaces the table; ``replace_partition``
-    replaces only the partitions present in ``df``; ``error_if_not_empty``
+    replaces only the partitions present in ``df``, or the one named by
+    ``partition_value``, also when ``df`` has no rows; ``error_if_not_empty``
     refuses a table that already holds rows.
     """
     if mode not in LOAD_MODES:
@@ -62,6 +64,14 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "appe
     if mode == "error_if_not_empty" and not target.isEmpty():
         raise RuntimeError(f"table {table} is not empty")
     ordered = df.select(*[f"`{c}`" for c in target.columns])
+    if mode == "replace_partition" and partition_value is not None:
+        view = f"load_{uuid.uuid4().hex}"
+        rebalanced(ordered.drop(partition_col), [], sort_by).createOrReplaceTempView(view)
+        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = '{partition_value}') "
+                      f"SELECT * FROM {view}")
+        spark.catalog.dropTempView(view)
+        return
     parts = [partition_col] if partition_col else []
     out = rebalanced(ordered, parts, sort_by)
     overwrite_mode = "static" if mode == "overwrite" else "dynamic"

@@ -45,6 +45,12 @@ def write_parquet(df: DataFrame, path: str, partition_cols=("ingestion_date",),
     writer.parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value, sort_by=()) -> None:
+    """Write ``df`` as the partition ``column=value`` under ``path``, in place of
+    what that partition held, also when ``df`` has no rows."""
+    rebalanced(df.drop(column), (), sort_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def read_partition(spark, path: str, schema, column: str, value) -> DataFrame:
     """Read one partition back from a partitioned folder (pruned scan), with
     columns in the schema's order."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlake.functions import aircraft_key
 from flightlake.operators.decode import decode_messages, land_messages
+from flightlake.schemas import STATE_SCHEMA
 from flightlake.sinks.state import drop_version, latest_version, merge_state_version
 from flightlake.streaming.runner import check_outside, with_trigger
 
@@ -43,26 +44,22 @@ def start_landing(messages: DataFrame, output: str, checkpoint: str,
     return with_trigger(writer, trigger).start(output)
 
 
-# Most rows the in-memory preview table ever holds (it lives on the driver).
-PREVIEW_MAX_ROWS = 10_000
-
-
-def start_preview(messages: DataFrame, name: str, checkpoint: str | None = None,
-                  trigger: str | None = "5 seconds",
-                  max_rows: int = PREVIEW_MAX_ROWS) -> StreamingQuery:
-    """Append decoded state vectors to the in-memory table ``name`` on its own
-    trigger.  The table lives on the driver, so a streaming limit (kept in
-    checkpointed state) caps it at ``max_rows`` rows over the whole run."""
-    decoded = decode_messages(messages).limit(max_rows)
-    writer = decoded.writeStream.format("memory").queryName(name).outputMode("append")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+def start_preview(messages: DataFrame, output: str, checkpoint: str,
+                  trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Append every decoded state vector to the preview folder ``output`` on
+    its own trigger.  The preview is kept in files, so it holds all records
+    without filling the driver's memory."""
+    check_outside(checkpoint, output)
+    writer = (decode_messages(messages).writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start(output)
 
 
-def preview(spark: SparkSession, name: str, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the preview table."""
-    return spark.table(name).limit(n)
+def preview_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """Register what the preview folder holds now as the view ``name``, for SQL."""
+    table = spark.read.schema(STATE_SCHEMA).parquet(output)
+    table.createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def _observation_key(messages: DataFrame) -> DataFrame:

@@ -137,17 +137,10 @@ def test_preview_shows_decoded_rows(spark, tmp_out):
     msgs = read_messages(spark, data_dir("sf0.001"))
     src = os.path.join(tmp_out, "src")
     msgs.coalesce(1).write.parquet(src)
-    q = ms.start_preview(stream_path(spark, src, "messages"), "preview_test",
-                         checkpoint=os.path.join(tmp_out, "ck"), trigger="5 seconds")
-    run_to_end(q)
-    rows = ms.preview(spark, "preview_test", 10).collect()
-    assert len(rows) == 10
+    shown = os.path.join(tmp_out, "shown-1:8020")
+    run_to_end(ms.start_preview(stream_path(spark, src, "messages"), shown, os.path.join(tmp_out, "ck")))
+    assert len(ms.preview_table(spark, shown, "preview_test").take(10)) == 10
     assert spark.sql("SELECT count(*) FROM preview_test").first()[0] == msgs.count()
-    capped = ms.start_preview(stream_path(spark, src, "messages"), "preview_capped",
-                              checkpoint=os.path.join(tmp_out, "ck2"), trigger="5 seconds",
-                              max_rows=50)
-    run_to_end(capped)
-    assert spark.sql("SELECT count(*) FROM preview_capped").first()[0] == 50
 
 
 def test_leg_sessions_match_batch_legs(spark, tmp_out):

@@ -182,6 +182,7 @@ def test_compaction_keeps_rows_and_switches_atomically(spark, tmp_out):
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     day = "2025-05-03"
     before = _rows(spark.table(table))
+    rows_in_folder = spark.read.parquet(loc).count()
     info = tables.compact_partition(spark, table, "ingestion_date", day, target_bytes=1 << 20)
     assert info["input_files"] > info["files"] >= 1
     assert _rows(spark.table(table)) == before
@@ -189,6 +190,9 @@ def test_compaction_keeps_rows_and_switches_atomically(spark, tmp_out):
     files = [f for f in os.listdir(info["new_location"].replace("file:", ""))
              if f.endswith(".parquet")]
     assert len(files) == info["files"]
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    assert _rows(spark.table(table)) == before
+    assert spark.read.parquet(loc).count() == rows_in_folder
 
 
 def test_country_summary_reads_only_the_run_date(spark, tmp_out):
