@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.functions import finite
+from flightlake.functions import finite, hour_start, utc_day
 from flightlake.operators.components import connected_components
 from flightlake.session import checkpoint_root
 
@@ -71,41 +71,43 @@ def cluster_cells(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> D
     return labels.select("lat_i", "lon_i", _key(F.col("label")).alias("cluster_key"))
 
 
-def airport_traffic_daily(spark: SparkSession, dedup: DataFrame, min_obs: int = 20,
-                          bucket_seconds: int = 900) -> DataFrame:
-    """Take-offs and landings per airport cluster and UTC day.
-
-    A change of the on-ground flag between consecutive observations is
-    placed at its on-ground fix (the earlier one for a take-off, the later
-    one for a landing) and counted for the cluster holding that fix's
-    0.01-degree cell, on the UTC day of the later observation.  Changes
-    outside every cluster are left out.
-    """
+def _movements(dedup: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Changes of the on-ground flag between consecutive observations, each with
+    the cell of its on-ground fix (the earlier one for a take-off, the later
+    one for a landing); changes without a usable position are left out."""
     from flightlake.operators.sequence import with_previous
-    cells = cluster_cells(spark, dedup, min_obs)
     rows = dedup.where(F.col("on_ground").isNotNull()).select(
         "icao24", "last_contact", "on_ground", "latitude", "longitude")
     p = with_previous(rows, ["on_ground", "latitude", "longitude"],
                       bucket_seconds=bucket_seconds)
     takeoff = F.col("prev_on_ground")
-    placed = (p.where(F.col("prev_on_ground") != F.col("on_ground"))
-              .select("icao24",
-                      F.when(takeoff, "takeoff").otherwise("landing").alias("transition"),
-                      F.when(takeoff, F.col("prev_latitude")).otherwise(F.col("latitude"))
-                      .alias("lat"),
-                      F.when(takeoff, F.col("prev_longitude")).otherwise(F.col("longitude"))
-                      .alias("lon"),
-                      F.date_from_unix_date(F.floor(F.col("last_contact") / 86400).cast("int"))
-                      .alias("day"))
-              .where(finite("lat").isNotNull() & finite("lon").isNotNull())
-              .select("icao24", "transition", "day",
-                      F.floor(F.col("lat") * 100).alias("lat_i"),
-                      F.floor(F.col("lon") * 100).alias("lon_i")))
-    return (placed.join(cells, ["lat_i", "lon_i"])
-            .groupBy("cluster_key", "day")
-            .agg(F.count_if(F.col("transition") == "takeoff").alias("takeoffs"),
-                 F.count_if(F.col("transition") == "landing").alias("landings"),
-                 F.count_distinct("icao24").alias("aircraft")))
+    return (p.where(F.col("prev_on_ground") != F.col("on_ground"))
+            .select("icao24", "last_contact", takeoff.alias("takeoff"),
+                    F.when(takeoff, F.col("prev_latitude")).otherwise(F.col("latitude")).alias("lat"),
+                    F.when(takeoff, F.col("prev_longitude")).otherwise(F.col("longitude")).alias("lon"))
+            .where(finite("lat").isNotNull() & finite("lon").isNotNull()
+                   & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
+            .select("icao24", "last_contact", "takeoff", F.floor(F.col("lat") * 100).alias("lat_i"),
+                    F.floor(F.col("lon") * 100).alias("lon_i")))
+
+
+def airport_traffic_daily(spark: SparkSession, dedup: DataFrame, min_obs: int = 20,
+                          bucket_seconds: int = 900) -> DataFrame:
+    """Take-offs and landings per airport cluster and UTC day of the later
+    observation.  Changes outside every cluster are left out."""
+    placed = _movements(dedup, bucket_seconds).join(cluster_cells(spark, dedup, min_obs), ["lat_i", "lon_i"])
+    return placed.groupBy("cluster_key", utc_day("last_contact").alias("day")).agg(
+        F.count_if("takeoff").alias("takeoffs"), F.count_if(~F.col("takeoff")).alias("landings"),
+        F.count_distinct("icao24").alias("aircraft"))
+
+
+def airport_hourly_movements(spark: SparkSession, dedup: DataFrame, min_obs: int = 20,
+                             bucket_seconds: int = 900) -> DataFrame:
+    """Take-offs, landings and their sum per airport cluster and UTC hour."""
+    placed = _movements(dedup, bucket_seconds).join(cluster_cells(spark, dedup, min_obs), ["lat_i", "lon_i"])
+    return placed.groupBy("cluster_key", hour_start("last_contact").alias("hour_start")).agg(
+        F.count_if("takeoff").alias("takeoffs"), F.count_if(~F.col("takeoff")).alias("landings"),
+        F.count(F.lit(1)).alias("movements"))
 
 
 def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> DataFrame:

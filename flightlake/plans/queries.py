@@ -498,6 +498,13 @@ def airport_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     return clusters.airport_traffic_daily(spark, dedup, min_obs=20)
 
 
+def airport_hourly_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Take-offs and landings per airport cluster and hour, over whole flights."""
+    seen = spark.read.schema(FLIGHT_SCHEMA).parquet(table_path(root, "tracks"))
+    dedup = obs.dedup_observations(seen, ["on_ground", "latitude", "longitude"])
+    return clusters.airport_hourly_movements(spark, dedup, min_obs=20)
+
+
 def receiver_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Receiver outages: silences longer than an hour per sensor id."""
     return tracks.receiver_gaps(_dedup(spark, root, "sensors"), min_gap=3600)

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("flight", "flight_metrics", "messages", "snapshots", "landed_files")
+TABLES = ("flight", "flight_metrics", "messages", "snapshots", "landed_files", "tracks")
 
 
 def data_dir(scale: str) -> str:

@@ -62,3 +62,28 @@ def test_local_session_without_checkpoint_setting(tmp_out):
                          timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "ROOT " in out.stdout
+
+
+def test_stream_lands_and_previews(spark, tmp_out):
+    from flightlake.sources.tables import read_messages
+    records = read_messages(spark, data_dir("sf0.001"))
+    records.write.parquet(f"{tmp_out}/in")
+    assert main(["stream", f"{tmp_out}/in", "--output", f"{tmp_out}/landed", "--checkpoint", f"{tmp_out}/ck",
+                 "--preview", f"{tmp_out}/shown", "--once"]) == 0
+    assert spark.read.parquet(f"{tmp_out}/landed").count() == records.count()
+    assert spark.read.parquet(f"{tmp_out}/shown").count() == records.count()
+
+
+def test_publish_documents(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/docs")
+    with open(f"{tmp_out}/docs/a.json", "w") as file:
+        file.write('{"time": 1, "states": [' + str(["a1b2c3"] + [None] * 16).replace("'", '"').replace("None", "null") + "]}")
+    assert main(["publish", f"{tmp_out}/docs", "--output", f"{tmp_out}/out"]) == 0
+    assert spark.read.text(f"{tmp_out}/out/messages").count() == 1
+
+
+def test_scheduled_batch(spark, tmp_out):
+    spark.sql(f"CREATE DATABASE cli LOCATION '{tmp_out}/db'")
+    assert main(["batch", data_dir("sf0.001"), "--date", "2025-05-03", "--metrics", f"{tmp_out}/m", "--quarantine",
+                 f"{tmp_out}/q", "--publish", f"{tmp_out}/p", "--table", "cli.metrics"]) == 0
+    assert spark.table("cli.metrics").count() == spark.read.parquet(f"{tmp_out}/p").count() > 0
