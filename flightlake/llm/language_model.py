@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.labels import lowest_by_hash
 from flightlake.llm.words import _FOLDED, HashTable, Words, gathered, mix, slices, split_words
 from flightlake.session import work_path
 from flightlake.sources.tables import table_path
@@ -271,7 +272,7 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
 
     usual = spread / spread.sum()
     training = texts.where("not held_out")
-    sample = training.select("kinds", "row").orderBy(F.xxhash64("row")).limit(WARM_DOCUMENTS).toArrow()
+    sample = lowest_by_hash(training.select("kinds", F.xxhash64("row").alias("key")), "key", WARM_DOCUMENTS, ends).toArrow()
     model = warm_start(_sequences(sample["kinds"]), usual, states)
     for _ in range(rounds):
         model = _baum_welch(training, model, usual)
