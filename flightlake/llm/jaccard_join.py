@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.once import written
 from flightlake.llm.words import gathered, mix, shingles, slices, split_words
 from flightlake.operators.components import connected_components
-from flightlake.session import work_path
 from flightlake.sources.tables import table_path
 
 #: A shingle counts as common when at least this share of the documents has it.
@@ -128,12 +128,6 @@ def _describe(docs: DataFrame, size: int, percent: int, common) -> DataFrame:
               "_prefix array<long>")
 
 
-def _stage(df: DataFrame, name: str) -> DataFrame:
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``node, found``: the shingle sets of the wanted nodes, made again from the texts.
 
@@ -179,7 +173,7 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perc
     for end, names in (("a", ("p", "x")), ("b", ("q", "y"))):
         pairs = pairs.join(nodes.select("node", "n", "sketch").toDF(end, *names), end)
     differ = F.expr("aggregate(zip_with(x, y, (i, j) -> bit_count(i ^ j)), 0, (i, j) -> i + j)")
-    pairs = _stage(pairs.where(differ * (100 + percent) <= (100 - percent) * (F.col("p") + F.col("q"))).select(
+    pairs = written(pairs.where(differ * (100 + percent) <= (100 - percent) * (F.col("p") + F.col("q"))).select(
         "a", "b"), "similar-sketches")
     left, right = [_sets_of(docs, nodes.join(pairs.select(F.col(end).alias("node")).distinct(), "node"), size)
                    for end in ("a", "b")]
@@ -209,12 +203,12 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     source = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("_id"),
                          *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
     common = spark.sparkContext.broadcast(_common_shingles(source, shingle_words))
-    rows = _stage(_describe(source, shingle_words, percent, common).withColumn(
+    rows = written(_describe(source, shingle_words, percent, common).withColumn(
         "_row", F.monotonically_increasing_id()), "shingle-prefixes")
     nodes = rows.where("_n > 0").groupBy("_a", "_b").agg(
         F.min("_row").alias("node"), F.min("_id").alias("id"), F.first("_n").alias("n"), F.first("_own").alias("own"),
         F.first("_ga").alias("ga"), F.first("_gb").alias("gb"))
-    nodes = _stage(nodes.join(rows.select(F.col("_row").alias("node"), F.col("_sketch").alias("sketch")), "node"),
+    nodes = written(nodes.join(rows.select(F.col("_row").alias("node"), F.col("_sketch").alias("sketch")), "node"),
                    "shingle-nodes")
 
     top = F.min(F.struct("own", "node"))
@@ -227,13 +221,13 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         "leader", "own", "members", F.posexplode("_prefix").alias("place", "shingle"),
         F.floor(F.log("n") / float(np.log(100 / percent))).alias("scale"))
     shared = prefixes.groupBy("shingle").agg(F.sum("members").alias("k")).where("k > 1").select("shingle")
-    postings = _stage(prefixes.join(shared, "shingle"), "shingle-postings")
+    postings = written(prefixes.join(shared, "shingle"), "shingle-postings")
     first = postings.groupBy("shingle", "scale").agg(
         F.min(F.struct("own", "leader")).alias("top"), F.count("*").alias("k")).where("k > 1").select(
         "shingle", "scale", F.col("top.leader").alias("top"))
     between = postings.join(first, ["shingle", "scale"]).where("leader != top").select(
         F.col("top").alias("a"), F.col("leader").alias("b"))
-    compared = _stage(inside.union(between).distinct(), "compared-pairs")
+    compared = written(inside.union(between).distinct(), "compared-pairs")
     links = _verify(source, nodes, compared, shingle_words, percent)
 
     # What is left: nodes with a common prefix shingle in different components.
@@ -245,7 +239,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     labels = nodes.join(connected_components(links), "node", "left").select(
         "node", "ga", "gb", "n", F.coalesce("component", "node").alias("c"), *folds)
     labels = labels.join(groups.select("ga", "gb", "leader"), ["ga", "gb"]).drop("ga", "gb")
-    met = _stage(postings.select("shingle", "place", "leader").join(labels, "leader").drop("leader"), "shingle-members")
+    met = written(postings.select("shingle", "place", "leader").join(labels, "leader").drop("leader"), "shingle-members")
     mixed = met.groupBy("shingle", "c").count().groupBy("shingle").agg(
         F.max_by("c", F.struct("count", "c")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     met = met.join(mixed, "shingle")

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.labels import lowest_by_hash
-from flightlake.llm.words import _FOLDED, HashTable, Words, gathered, mix, slices, split_words
-from flightlake.session import work_path
+from flightlake.llm.once import written
+from flightlake.llm.words import FOLDED, HashTable, Words, gathered, mix, slices, split_words
 from flightlake.sources.tables import table_path
 
 CLASSES = 1 << 16
@@ -50,7 +50,7 @@ def word_classes(words: Words) -> np.ndarray:
     tail = np.zeros(len(words.hashes), np.uint64)
     for k in range(1, 5):
         at = words.ends - k
-        byte = _FOLDED[words.data[np.maximum(at, 0)]]
+        byte = FOLDED[words.data[np.maximum(at, 0)]]
         tail = tail * np.uint64(257) + np.where(at >= words.starts, byte, np.uint64(0))
     return (mix(tail) % np.uint64(CLASSES - 1)).astype(np.int64) + 1
 
@@ -180,12 +180,6 @@ def _count_words(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.first("class").alias("class"))
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _encode(docs: DataFrame, common, weight) -> DataFrame:
     """Texts as class sequences, with what their common words add to the score."""
     def rows(batches):
@@ -257,7 +251,7 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     spark = docs.sparkSession
     source = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("_id"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = _staged(_count_words(source.where("not held_out")), "word-counts")
+    counts = written(_count_words(source.where("not held_out")), "word-counts")
     totals = gathered(counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")))
     tokens, distinct = int(totals["n"].sum()), int(totals["v"].sum())
     spread = np.ones(CLASSES)
@@ -267,7 +261,7 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     order = np.argsort(keys)
     ends = int(totals["n"][totals["class"] == 0].sum())
     common = spark.sparkContext.broadcast((keys[order], often["n"][order], ends))
-    texts = _staged(_encode(source, common, spark.sparkContext.broadcast(np.log10(spread))).withColumn(
+    texts = written(_encode(source, common, spark.sparkContext.broadcast(np.log10(spread))).withColumn(
         "row", F.monotonically_increasing_id()), "class-sequences")
 
     usual = spread / spread.sum()

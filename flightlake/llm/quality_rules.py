@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm.once import compute_once
-from flightlake.session import work_path
+from flightlake.llm.once import compute_once, written
 from flightlake.sources.tables import table_path
 
 MIN_WORDS = 20
@@ -104,19 +103,13 @@ def judge(judged: DataFrame, hosts: DataFrame, host_column: str = "source") -> D
         "kept", F.expr(f"not base_failed and not (suspect and failure_rate > {MAX_HOST_RATE})"))
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keep_good(docs: DataFrame, host_column: str = "source", text_column: str = "text") -> DataFrame:
     """The documents, with their own columns only, that the rules and their hosts let pass.
 
     The host table is written first, so its size decides how it is joined.
     """
     own = docs.select(F.struct("*").alias("_doc"), F.col(text_column).alias("_text"), F.col(host_column).alias("_source"))
-    hosts = _written(host_rates(with_failures(measure(own.select("_text", "_source"), "_text")).select(
+    hosts = written(host_rates(with_failures(measure(own.select("_text", "_source"), "_text")).select(
         "_source", "base_failed", "suspect"), "_source"), "host-rates")
     return judge(with_failures(measure(own, "_text")), hosts, "_source").where("kept").select("_doc.*")
 
@@ -124,7 +117,7 @@ def keep_good(docs: DataFrame, host_column: str = "source", text_column: str = "
 def rule_report(spark: SparkSession, root: str) -> DataFrame:
     """Rule measurements and verdict for every document of the corpus."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "source", "text")
-    judged = _written(with_failures(measure(docs)).drop("text"), "rule-measurements")
-    hosts = _written(host_rates(judged), "host-rates")
+    judged = written(with_failures(measure(docs)).drop("text"), "rule-measurements")
+    hosts = written(host_rates(judged), "host-rates")
     return judge(judged, hosts).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                        "n_repeat_words", "base_failed", "kept", "suspect", "failure_rate")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.labels import labelled_sample
-from flightlake.llm.words import _FOLDED, LETTERS, HashTable, Words, gathered, hash_spans, mix, slices, split_words
+from flightlake.llm.words import FOLDED, LETTERS, HashTable, Words, gathered, hash_spans, mix, slices, split_words
 from flightlake.sources.tables import table_path
 
 #: At most so many labelled rows are learnt from, the same ones in every run.
@@ -55,9 +55,9 @@ def word_keys(words: Words) -> np.ndarray:
     out = np.zeros((len(starts), len(BEGINNINGS) + 1), np.uint64)
     for k, size in enumerate(BEGINNINGS):
         long = ends - starts > size
-        out[long, k] = mix(hash_spans(data, starts[long], starts[long] + size, _FOLDED) + np.uint64(k + 1))
+        out[long, k] = mix(hash_spans(data, starts[long], starts[long] + size, FOLDED) + np.uint64(k + 1))
     solid = ends > starts
-    out[solid, -1] = hash_spans(data, starts[solid], ends[solid], _FOLDED)
+    out[solid, -1] = hash_spans(data, starts[solid], ends[solid], FOLDED)
     return out
 
 

@@ -17,7 +17,7 @@ from math import ceil, log, log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.session import work_path
+from flightlake.llm.once import written
 from flightlake.sources.tables import table_path
 
 #: Rules of the corpus crawl: host and path beginning, with the verdict.
@@ -68,9 +68,7 @@ def bloom_cascade(listed: DataFrame, corpus: DataFrame) -> Callable[[Column], Co
     passed = corpus.where(levels[0].holds(F.col("key"))).select("key", F.lit(False).alias("own"))
     mistakes = passed.union(listed.select("key", F.lit(True))).groupBy("key").agg(
         F.max("own").alias("own")).where("not own").select("key")
-    path = work_path(listed.sparkSession, "bloom-mistakes")
-    mistakes.write.parquet(path)
-    inside, outside = listed, listed.sparkSession.read.schema(mistakes.schema).parquet(path)
+    inside, outside = listed, written(mistakes, "bloom-mistakes")
     while count := outside.count():
         level = BloomLevel(outside, count, 1, 1000 * len(levels))
         levels.append(level)

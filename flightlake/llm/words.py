@@ -23,8 +23,8 @@ _SPACE[[32, 9, 10, 11, 12, 13]] = True
 LETTERS = np.zeros(256, bool)
 LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 _EXACT = np.arange(1, 257, dtype=np.uint64)
-_FOLDED = _EXACT.copy()
-_FOLDED[65:91] = _EXACT[97:123]
+FOLDED = _EXACT.copy()
+FOLDED[65:91] = _EXACT[97:123]
 
 
 def _powers(base: int) -> np.ndarray:
@@ -107,7 +107,7 @@ def split_words(texts: pa.Array, fold_case: bool = True) -> Words:
     stops = solid.copy()
     stops[:-1] &= ~solid[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = hash_spans(data, starts, ends, _FOLDED if fold_case else _EXACT)
+    hashes = hash_spans(data, starts, ends, FOLDED if fold_case else _EXACT)
     return Words(np.searchsorted(starts, at), hashes, starts, ends, data, at)
 
 
