@@ -262,15 +262,17 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         id_column, "n_shingles", "component_id", "component", *carry)
 
 
-def one_per_component(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def one_per_component(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns kept, with one row of each component of near copies.
 
-    The row with the smallest id stays.  Texts without words link with nothing,
+    Copies link as in ``jaccard_components``, here by five-word runs of which 80%
+    are shared.  The row with the smallest id stays.  Texts without words link with nothing,
     so each of their rows stays unless the whole row repeats.
     """
     keys = {"_k1": F.xxhash64(*docs.columns), "_k2": F.xxhash64(F.lit(1), *docs.columns)}
     keyed = docs.withColumns(keys)
-    found = jaccard_components(keyed, id_column, text_column, carry=tuple(keys))
+    found = jaccard_components(keyed, id_column, text_column, shingle_words, percent, carry=tuple(keys))
     kept = found.groupBy("component").agg(F.min(F.struct(F.col(id_column).isNull().alias("none"), id_column, *keys)).alias(
         "row")).select("row._k1", "row._k2")
     return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)

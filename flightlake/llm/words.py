@@ -122,7 +122,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
     offsets = np.concatenate(([0], np.cumsum(n)))
     whole = np.zeros(len(h), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         whole[:len(h) - k] = whole[:len(h) - k] * np.uint64(_R) + h[k:]
     whole = mix(whole)
     place = np.repeat(at[:-1] - offsets[:-1], n) + np.arange(offsets[-1])

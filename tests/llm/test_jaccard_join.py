@@ -62,3 +62,13 @@ def test_one_row_of_each_component_stays(docs):
     assert sorted((r.doc_id, r.text) for r in kept.collect() if r.text) == [
         (1, "a b c d"), (7, "other words here"), (7, "same id text")]
     assert kept.where("coalesce(text, '') = ''").count() == 2  # the repeated row once, and the null text
+
+
+def test_copies_with_two_changed_words_count_as_one(docs):
+    words = [f"w{i}" for i in range(100)]
+    edited = words.copy()
+    edited[30], edited[60] = "new", "other"
+    table = docs([" ".join(words), " ".join(edited)])
+    # Five-word runs: 86 of 106 are shared; three-word runs: 92 of 104.
+    assert [r.doc_id for r in one_per_component(table).collect()] == [0]
+    assert jaccard_components(table).select("component").distinct().count() == 2
