@@ -15,8 +15,10 @@ import re
 import secrets
 from calendar import monthrange
 from collections.abc import Callable
+from functools import cache
 from hashlib import blake2b
 from math import isqrt
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,15 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
             return value
 
 
+@cache
+def _alphabet(c: str) -> str:
+    """What may stand for ``c``: digits, or letters of its case and script; other characters only themselves."""
+    if not c.isalnum():
+        return c
+    first = ord(c) & ~127
+    return "".join(x for x in map(chr, range(first, first + 128)) if category(x) == category(c) and x.isalnum())
+
+
 def replaced(text: str, key: bytes, kind: str, valid: Callable[[str], bool]) -> str:
     """Permute the digits and letters of ``text``, each within its own kind, until ``valid`` holds again.
 
@@ -58,8 +69,7 @@ def replaced(text: str, key: bytes, kind: str, valid: Callable[[str], bool]) ->
     sets = []
     hexadecimal = next((s for s in ("0123456789abcdef", "0123456789ABCDEF") if len(text) > 11 and set(text) <= set(s)), "")
     for c in text:
-        own = next((s for s in (_DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in s), c)
-        sets.append(hexadecimal if hexadecimal and not text.isdigit() else own)
+        sets.append(hexadecimal if hexadecimal and not text.isdigit() else _alphabet(c))
     value, size = 0, 1
     for c, s in zip(text, sets):
         value, size = value * len(s) + s.index(c), size * len(s)
@@ -83,6 +93,21 @@ def _iban(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _account(match: str, key: bytes) -> str | None:
+    """Permute an account number without its spaces and put them back.
+
+    Words in capitals may follow a number in groups of four, so groups are left
+    off at the end until the check digits are right; only the rest is returned.
+    """
+    while match:
+        plain = "".join(match.split())
+        if 15 <= len(plain) <= 34 and _iban(plain):
+            new = iter(plain[:2] + replaced(plain[2:], key, "iban" + plain[:2], lambda x: _iban(plain[:2] + x)))
+            return "".join(c if c.isspace() else next(new) for c in match)
+        match = re.sub(r"(?:^|\s)\S+$", "", match)
+    return None
+
+
 def _social(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
@@ -144,12 +169,12 @@ def _secret(match: str, key: bytes) -> str:
 
 #: Kinds of personal data in the order they are tried at a place in the text.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"(?<![\w.+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _mail),
+    "mail": (r"(?:(?<![\w\u0300-\u036f.+-])[\w\u0300-\u036f.%+-]{1,64}|(?<=[^\x00-\x7f])[A-Za-z0-9._%+-]{1,64})"
+             r"@(?:[\w-]{1,63}\.){1,8}(?:[A-Za-z]{2,24}(?![A-Za-z0-9_])|[^\W\d_]{2,24}\b)", _mail),
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|\b[Pp]assword\s{0,3}[=:]\s{0,3}[^\s\"']{6,128}"
                r"|\b(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,128}\b|\b(?=[A-F]*\d)(?=\d*[A-F])[0-9A-F]{32,128}\b",
                _secret),
-    "iban": (r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", lambda m, key: m[:2] + replaced(
-        m[2:], key, "iban" + m[:2], lambda x: _iban(m[:2] + x)) if _iban(m) else None),
+    "iban": (r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?:[ \u00a0][A-Z0-9]{4}){2,7}(?:[ \u00a0][A-Z0-9]{1,3})?)\b", _account),
     "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\.?\d)"
               r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])", _phone),
     "card": (r"(?<![\d.-])(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{6} \d{5})(?![\d-])",
@@ -169,18 +194,17 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with all personal data replaced, and how many places that were."""
     if not _CLUE.search(text):
         return text, 0
-    count = 0
-
-    def swap(match: re.Match) -> str:
-        nonlocal count
+    out, count, done, at = [], 0, 0, 0
+    while match := _PATTERN.search(text, at):
         kind = next(k for k in KINDS if match[k] is not None)
         new = KINDS[kind][1](match[0], key)
-        if new is None:
-            return match[0]
+        if new is None:  # other data may begin inside what only looked like this kind
+            at = match.start() + 1
+            continue
+        out += text[done:match.start()], new
+        done = at = match.start() + len(new) if kind == "iban" else match.end()
         count += 1
-        return new
-
-    return _PATTERN.sub(swap, text), count
+    return "".join(out) + text[done:], count
 
 
 def hide_personal_data(docs: DataFrame, key: bytes | None = None, text_column: str = "text",

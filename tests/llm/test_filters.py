@@ -93,6 +93,32 @@ def test_pseudonyms_keep_format_and_links(docs):
     assert rows[2].text is None and rows[5].text == "plain"
 
 
+def test_pseudonyms_of_printed_account_numbers():
+    # Account and card numbers made up for the test, or public examples.
+    def swap(text):
+        return p.pseudonymise(text, b"k" * 32)
+
+    plain, n = swap("DE89370400440532013000")
+    assert n == 1 and plain != "DE89370400440532013000" and p._iban(plain)
+    grouped = " ".join(plain[i:i + 4] for i in range(0, 22, 4))
+    assert swap("to DE89 3704 0044 0532 0130 00.") == (f"to {grouped}.", 1)
+    assert swap("DE89 3704 0044 0532 0130 00 EUR 4111 1111 1111 1111")[1] == 2
+    belgian, n = swap("BE68 5390 0754 7034 EUR 20")
+    assert n == 1 and belgian.endswith(" EUR 20") and p._iban(belgian[:19].replace(" ", ""))
+    card, n = swap("AB12 4111 1111 1111 1111")
+    assert n == 1 and card.startswith("AB12 ") and "4111 1111 1111 1111" not in card
+
+
+@pytest.mark.parametrize("name", ["josé.perez", "jose\u0301.perez", "иван", "Ünal7"])
+def test_pseudonyms_of_mail_names_beyond_ascii(name):
+    # Mail addresses made up for the test.
+    text, n = p.pseudonymise(f"an {name}@example.com, bitte", b"k" * 32)
+    new = re.fullmatch(r"an (.+)@example\.com, bitte", text)[1]
+    assert n == 1 and len(new) == len(name)
+    assert all(a != b or not a.isalnum() for a, b in zip(name[:2], new[:2])) or new != name
+    assert not set(re.split(r"\W+", name)) & set(re.split(r"\W+", new))
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 997])
 def test_permutation(size):
     assert sorted(p.permute(i, size, b"key", "x") for i in range(size)) == list(range(size))
