@@ -3,7 +3,8 @@
 Every word has a log-odds of standing in a toxic text.  It is estimated from
 labelled texts with Dirichlet priors: the prior of a word is what its longest
 known beginning says, the prior of that the next shorter one, and so on, so
-inflected and compound forms of a toxic word are known too.
+inflected and compound forms of a toxic word are known too.  A word that stands
+in just the texts of its beginning is no further evidence and has its log-odds.
 
 A linear-time scan over the log-odds finds every passage that adds up to more
 than any of its parts.  How high such passages score in clean texts follows an
@@ -27,8 +28,6 @@ from flightlake.sources.tables import table_path
 TRAIN_ROWS = 40_000
 #: Bytes of a word's beginning that are counted on their own, then whole words.
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 10)
-#: Words and beginnings in fewer texts are judged by their prior alone.
-MIN_TEXTS = 4
 #: Weight of the prior, in texts.
 PRIOR = 4.0
 #: Taken off each word's log-odds, so that ordinary text adds up to less than nothing.
@@ -62,7 +61,10 @@ def word_keys(words: Words) -> np.ndarray:
 
 
 def _count(docs: DataFrame) -> DataFrame:
-    """``key, parent, level, n, toxic``: texts with each word or beginning."""
+    """``root, key, parent, level, n, toxic``: texts with each word or beginning.
+
+    All words with the same shortest beginning have the same ``root``.
+    """
     def rows(batches):
         for batch in slices(batches, rows=4000):
             words = split_words(batch.column("text"))
@@ -78,35 +80,59 @@ def _count(docs: DataFrame) -> DataFrame:
                 parent = np.zeros(len(found), np.uint64)
                 for k in range(level):
                     parent = np.where(above[:, k] != 0, above[:, k], parent)
+                root = np.where(keys[used[first], 0] != 0, keys[used[first], 0], found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(parent.view(np.int64)),
+                    [pa.array(root.view(np.int64)), pa.array(found.view(np.int64)), pa.array(parent.view(np.int64)),
                      pa.array(np.full(len(found), level)), pa.array(np.bincount(place, minlength=len(found))),
                      pa.array(np.bincount(place, label[doc[used]], len(found)).astype(np.int64))],
-                    ["key", "parent", "level", "n", "toxic"])
+                    ["root", "key", "parent", "level", "n", "toxic"])
 
     return docs.select("text", "label").mapInArrow(
-        rows, "key long, parent long, level long, n long, toxic long").groupBy("key", "parent", "level").agg(
+        rows, "root long, key long, parent long, level long, n long, toxic long").groupBy(
+        "root", "key", "parent", "level").agg(
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
 
 
 def log_odds(counts: dict[str, np.ndarray], texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and log-odds of all entries that say more than their prior."""
+    """Keys and log-odds of all entries that say more than their prior.
+
+    ``counts`` holds whole families: with an entry also all its beginnings.
+    """
     base = (toxic + 0.5) / (texts + 1)
-    keys, rates = np.zeros(0, np.uint64), np.zeros(0)
+    keys, rates, seen = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, np.int64)
+    out = [(keys, rates)]
     for level in range(len(BEGINNINGS) + 1):
         own = counts["level"] == level
         key, parent = [counts[c][own].view(np.uint64) for c in ("key", "parent")]
-        prior = np.full(len(key), base)
+        n, prior, above = counts["n"][own], np.full(len(key), base), np.zeros(len(key), np.int64)
         if len(keys):
             at = np.minimum(np.searchsorted(keys, parent), len(keys) - 1)
-            prior = np.where(keys[at] == parent, rates[at], base)
-        rate = (counts["toxic"][own] + PRIOR * prior) / (counts["n"][own] + PRIOR)
-        keys, rates = np.concatenate((keys, key)), np.concatenate((rates, rate))
+            known = keys[at] == parent
+            prior, above = np.where(known, rates[at], base), np.where(known, seen[at], 0)
+        rate = np.where(n == above, prior, (counts["toxic"][own] + PRIOR * prior) / (n + PRIOR))
+        out.append((key[n != above], rate[n != above]))
+        keys, rates, seen = [np.concatenate(x) for x in ((keys, key), (rates, rate), (seen, n))]
         order = np.argsort(keys)
-        keys, rates = keys[order], rates[order]
+        keys, rates, seen = keys[order], rates[order], seen[order]
+    keys, rates = [np.concatenate(x) for x in zip(*out)]
     return keys, np.log(rates / (1 - rates)) - np.log(base / (1 - base))
 
 
+def _learn(counting: DataFrame, texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and log-odds from all counts; each task works on whole families of words."""
+    def rows(batches):
+        held = [b for b in batches if b.num_rows]
+        if held:
+            table = pa.Table.from_batches(held)
+            keys, odds = log_odds({c: table[c].to_numpy() for c in table.column_names}, texts, toxic)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(odds)], ["key", "odds"])
+
+    found = gathered(_count(counting).repartition("root").drop("root").mapInArrow(rows, "key long, odds double"))
+    keys = found["key"].view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["odds"][order]
+
+
 def word_scores(words: Words, table: HashTable, odds: np.ndarray) -> np.ndarray:
     """Log-odds of each word less the drift: by the whole word, else its longest known beginning."""
     out = np.zeros(len(words.hashes))
@@ -173,7 +199,7 @@ def train(sample: DataFrame) -> Model:
     """Learn the log-odds on three quarters of ``text, key, label`` and calibrate on the rest."""
     counting, testing = sample.where("pmod(key, 4) > 0"), sample.where("pmod(key, 4) = 0")
     texts, toxic = counting.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    keys, odds = log_odds(gathered(_count(counting).where(F.col("n") >= MIN_TEXTS)), texts, toxic)
+    keys, odds = _learn(counting, texts, toxic)
     shared = sample.sparkSession.sparkContext.broadcast((keys, odds))
 
     def highest(batches):

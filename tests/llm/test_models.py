@@ -4,12 +4,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flightlake.llm.language_model import Model, log10_likelihood, score_texts
 from flightlake.llm.quality_classifier import classify
-from flightlake.llm.toxicity import find_toxic, maximal_segments
+from flightlake.llm.toxicity import find_toxic, maximal_segments, train, word_keys
+from flightlake.llm.words import split_words
 
 
 @pytest.fixture
@@ -74,6 +76,18 @@ def test_toxic_passages_are_placed(spark, docs, prose, held_out):
     assert not got[240].passages and not got[241].passages
 
 
+def test_words_of_few_texts_are_learnt(spark, prose):
+    # "zwockel" stands for an insult made up for the test; three texts have it, all toxic.
+    texts = prose(200, seed=6)
+    rows = [(t + " zwockel" * (i < 3), 4 * i + 1, int(i < 10)) for i, t in enumerate(texts)]
+    model = train(spark.createDataFrame(rows, "text string, key long, label int"))
+    base = 10.5 / 201
+    rate = (3 + 4 * base) / 7
+    keys = word_keys(split_words(pa.array(["zwockel"])))[0]
+    known = [model.odds[model.keys == k] for k in keys if k in model.keys]
+    assert known[-1] == pytest.approx(math.log(rate / (1 - rate)) - math.log(base / (1 - base)))
+
+
 def test_without_labels_every_document_still_gets_a_score(spark, docs, held_out):
     none = _labels(spark, [], "label")
     for operator in (classify, find_toxic):
