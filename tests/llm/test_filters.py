@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import pseudonyms as p
 from flightlake.llm.decontamination import find_passages, without_passages
-from flightlake.llm.licence_scan import scan_licences
+from flightlake.llm.licence_scan import CLUES, CONFIRMED, scan_licences
+from flightlake.llm.licence_templates import NOTICES
 from flightlake.llm.piece_encoding import encode_texts, model_path
 from flightlake.llm.quality_rules import keep_good, measure
 from flightlake.llm.url_filter import bloom_cascade, judge_urls
@@ -63,6 +65,26 @@ def test_licences(docs, prose):
     assert set(got) <= {0, 1, 2, 60, 63}
 
 
+def test_licences_wrapped_over_lines(docs, prose):
+    plain = prose(60)
+    notices = {f: max((n for g, n in NOTICES if g == f), key=len) for f in ("GPL", "MIT", "BSD", "LGPL")}
+    wrapped = {f: textwrap.fill(n, 76) for f, n in notices.items()}
+    texts = [f"# {plain[0]}\n \n\n# " + wrapped["GPL"].replace("\n", "\n# ") + f"\n\n{plain[1]}",
+             "\n" + wrapped["MIT"], "\n".join([*plain[2:30], wrapped["BSD"], *plain[30:40]]),
+             wrapped["LGPL"] + "\nReleased under the MIT License.", *plain]
+    got = {(r.doc_id, r.paragraph, r.family): r.notice for r in scan_licences(docs(texts)).collect()}
+    assert set(got) == {(0, 3, "GPL"), (1, 1, "MIT"), (2, 28, "BSD"), (3, 0, "LGPL"), (3, 2, "MIT")}
+    assert got[2, 28, "BSD"] == notices["BSD"] and got[1, 1, "MIT"] == notices["MIT"]
+
+
+def test_no_notice_is_confirmed_without_a_clue():
+    for _, notice in NOTICES:
+        words = re.sub(r"[^a-z0-9: ]+", " ", re.sub(CLUES, lambda m: re.sub(r"\w+", "?", m[0]).replace("?", "0clue0"),
+                                                  notice.lower())).split()
+        runs = {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+        assert sum(not any("0clue0" in w for w in run) for run in runs) < CONFIRMED * len(runs), notice
+
+
 def test_benchmark_passages(spark, docs, prose):
     items = prose(8, words=50, seed=9) + ["short item of six words here"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
