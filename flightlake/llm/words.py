@@ -169,3 +169,17 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def byte_slices(batches: Iterator[pa.RecordBatch], text: str = "text", rows: int = 1000,
+                size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of at most ``rows`` rows and, unless a single
+    text is longer, ``size`` bytes of text."""
+    for batch in batches:
+        ends = text_bytes(batch.column(text))[1]
+        at = 0
+        while at < batch.num_rows:
+            fits = int(np.searchsorted(ends, ends[at] + size, side="right")) - 1
+            upto = min(max(fits, at + 1), at + rows, batch.num_rows)
+            yield batch.slice(at, upto - at)
+            at = upto
