@@ -46,15 +46,20 @@ def finite(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def has_date(seconds: Column | str) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999.  Times in other units,
+    such as microseconds, do not."""
+    return _c(seconds).between(-62_135_596_800, 253_402_300_799)
+
+
 def to_ts(seconds: Column | str) -> Column:
     """Epoch seconds as a TIMESTAMP; NULL outside the years 1 to 9999."""
-    c = _c(seconds)
-    return F.when(c.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(c))
+    return F.when(has_date(seconds), F.timestamp_seconds(_c(seconds)))
 
 
 def utc_day(seconds: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(_c(seconds) / 86400).cast("int"))
+    """UTC calendar date of epoch seconds; NULL outside the years 1 to 9999."""
+    return F.when(has_date(seconds), F.date_from_unix_date(F.floor(_c(seconds) / 86400).cast("int")))
 
 
 def utc_date_text(seconds: Column | str) -> Column:
@@ -69,8 +74,8 @@ def utc_hour_text(seconds: Column | str) -> Column:
 
 
 def hour_start(seconds: Column | str) -> Column:
-    """Epoch seconds truncated to the whole UTC hour, as a TIMESTAMP."""
-    return F.timestamp_seconds(F.floor(_c(seconds) / 3600) * 3600)
+    """Epoch seconds truncated to the whole UTC hour, as a TIMESTAMP; NULL outside the years 1 to 9999."""
+    return F.when(has_date(seconds), F.timestamp_seconds(F.floor(_c(seconds) / 3600) * 3600))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

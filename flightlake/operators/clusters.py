@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.functions import finite, hour_start, utc_day
+from flightlake.functions import finite, has_date, hour_start, utc_day
 from flightlake.operators.components import connected_components
 from flightlake.session import checkpoint_root
 
@@ -81,7 +81,7 @@ def _movements(dedup: DataFrame, bucket_seconds: int) -> DataFrame:
     p = with_previous(rows, ["on_ground", "latitude", "longitude"],
                       bucket_seconds=bucket_seconds)
     takeoff = F.col("prev_on_ground")
-    return (p.where(F.col("prev_on_ground") != F.col("on_ground"))
+    return (p.where((F.col("prev_on_ground") != F.col("on_ground")) & has_date("last_contact"))
             .select("icao24", "last_contact", takeoff.alias("takeoff"),
                     F.when(takeoff, F.col("prev_latitude")).otherwise(F.col("latitude")).alias("lat"),
                     F.when(takeoff, F.col("prev_longitude")).otherwise(F.col("longitude")).alias("lon"))
@@ -110,6 +110,28 @@ def airport_hourly_movements(spark: SparkSession, dedup: DataFrame, min_obs: int
         F.count(F.lit(1)).alias("movements"))
 
 
+def airport_routes(spark: SparkSession, dedup: DataFrame, min_obs: int = 20,
+                   bucket_seconds: int = 900) -> DataFrame:
+    """Flights between airport clusters, one row per origin and destination:
+    flights, distinct aircraft and the exact median duration in minutes.
+
+    A flight is a take-off and the same aircraft's next landing; it counts when
+    both lie in a cluster, also when it is the same one.  Durations are whole
+    seconds, so the median keeps one counter per distinct duration.
+    """
+    from flightlake.operators.tracks import flights
+    cells = cluster_cells(spark, dedup, min_obs)
+    placed = flights(dedup, bucket_seconds)
+    for end in ("from", "to"):
+        at = {c: F.col(f"{end}_{name}") for c, name in (("lat_i", "latitude"), ("lon_i", "longitude"))}
+        usable = finite(at["lat_i"]).isNotNull() & finite(at["lon_i"]).isNotNull() & ~((at["lat_i"] == 0) & (at["lon_i"] == 0))
+        placed = placed.where(usable).withColumns({c: F.floor(x * 100) for c, x in at.items()}).join(
+            cells.withColumnRenamed("cluster_key", end), ["lat_i", "lon_i"]).drop("lat_i", "lon_i")
+    return placed.groupBy(F.col("from").alias("origin_key"), F.col("to").alias("destination_key")).agg(
+        F.count("*").alias("flights"), F.count_distinct("icao24").alias("aircraft"),
+        (F.percentile(F.col("landed") - F.col("took_off"), F.lit(0.5)) / 60).alias("median_minutes"))
+
+
 def airport_clusters(spark: SparkSession, dedup: DataFrame, min_obs: int = 20) -> DataFrame:
     """One row per cluster of busy ground cells: key, cells, observations,
     distinct aircraft and the mean position of its fixes."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from flightlake.functions import (WHITESPACE, aircraft_key, clean_callsign,
-                                  finite, hour_start, strip_ws, to_ts, utc_day)
+                                  finite, has_date, hour_start, strip_ws, to_ts, utc_day)
 from flightlake.operators.metrics import anomaly_rules
 from flightlake.schemas import FLIGHT_SCHEMA
 
@@ -98,7 +98,7 @@ def arrival_latency_by_day(flight: DataFrame) -> DataFrame:
     """Per UTC day of last_contact: rows, late beyond 10 min and 1 day,
     early arrivals, and the largest latency in seconds."""
     lat = F.col("ingestion_timestamp") - F.col("last_contact")
-    return (flight.where(F.col("last_contact").isNotNull())
+    return (flight.where(has_date("last_contact"))
             .groupBy(utc_day("last_contact").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(lat > 600).alias("late_10m"),
@@ -111,7 +111,7 @@ def stale_positions_by_day(flight: DataFrame, limit: int = 60) -> DataFrame:
     """Per UTC day: rows whose position is older than ``limit`` seconds at
     last contact, and the largest staleness."""
     st = F.col("last_contact") - F.col("time_position")
-    return (flight.where(F.col("last_contact").isNotNull() & F.col("time_position").isNotNull())
+    return (flight.where(has_date("last_contact") & F.col("time_position").isNotNull())
             .groupBy(utc_day("last_contact").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(st > limit).alias("stale"),
@@ -120,7 +120,7 @@ def stale_positions_by_day(flight: DataFrame, limit: int = 60) -> DataFrame:
 
 def position_source_mix(flight: DataFrame) -> DataFrame:
     """Per UTC day and position source: rows, distinct aircraft, share of the day."""
-    per = (flight.where(F.col("last_contact").isNotNull())
+    per = (flight.where(has_date("last_contact"))
            .groupBy(utc_day("last_contact").alias("day"), "position_source",
                     aircraft_key("icao24").alias("_ac"))
            .agg(F.count(F.lit(1)).alias("_rows")))
@@ -139,7 +139,7 @@ def with_position(df: DataFrame) -> DataFrame:
 
 def grid_density(dedup: DataFrame) -> DataFrame:
     """Observations and distinct aircraft per one-degree cell and UTC hour."""
-    per = (with_position(dedup)
+    per = (with_position(dedup).where(has_date("last_contact"))
            .groupBy(hour_start("last_contact").alias("hour_start"),
                     F.floor("latitude").cast("int").alias("cell_lat"),
                     F.floor("longitude").cast("int").alias("cell_lon"), "icao24")
@@ -174,7 +174,7 @@ def emergency_squawks(dedup: DataFrame) -> DataFrame:
     """Aircraft squawking an emergency code, per code and UTC day."""
     sq = strip_ws("squawk")
     meaning = F.create_map(*[F.lit(x) for kv in EMERGENCY_SQUAWKS.items() for x in kv])
-    return (dedup.where(sq.isin(list(EMERGENCY_SQUAWKS)))
+    return (dedup.where(sq.isin(list(EMERGENCY_SQUAWKS)) & has_date("last_contact"))
             .groupBy("icao24", sq.alias("squawk"), utc_day("last_contact").alias("day"))
             .agg(F.count(F.lit(1)).alias("observations"),
                  to_ts(F.min("last_contact")).alias("first_seen"),
@@ -230,7 +230,7 @@ def aircraft_daily_activity(dedup: DataFrame) -> DataFrame:
     """Per aircraft and UTC day: positions, first and last contact, highest
     altitude and the sorted distinct callsigns flown."""
     cs = clean_callsign("callsign")
-    return (dedup.groupBy("icao24", utc_day("last_contact").alias("day"))
+    return (dedup.where(has_date("last_contact")).groupBy("icao24", utc_day("last_contact").alias("day"))
             .agg(F.count(F.lit(1)).alias("observations"),
                  to_ts(F.min("last_contact")).alias("first_seen"),
                  to_ts(F.max("last_contact")).alias("last_seen"),
@@ -245,7 +245,7 @@ def heavy_hitters(flight: DataFrame, share: float = 0.01) -> DataFrame:
     per aircraft and day (memory bounded by distinct aircraft, spilling if
     needed), then a window over the small per-day result."""
     ac = aircraft_key("icao24")
-    counts = (flight.where(F.col("last_contact").isNotNull() & ac.isNotNull() & (ac != ""))
+    counts = (flight.where(has_date("last_contact") & ac.isNotNull() & (ac != ""))
               .groupBy(utc_day("last_contact").alias("day"), ac.alias("icao24"))
               .agg(F.count(F.lit(1)).alias("observations")))
     total = F.sum("observations").over(Window.partitionBy("day"))

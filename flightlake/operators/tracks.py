@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.functions import clean_callsign, finite, haversine_km, to_ts, utc_day
+from flightlake.functions import clean_callsign, finite, has_date, haversine_km, strip_ws, to_ts, utc_day
 from flightlake.operators.sequence import (DEFAULT_BUCKET_SECONDS, running_max,
                                            with_previous)
 
@@ -35,6 +35,28 @@ def ground_transitions(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
                     "latitude", "longitude"))
 
 
+def flights(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each take-off with the same aircraft's next landing.
+
+    ``took_off`` and ``landed`` are the contact times of the later observation of
+    each change; the coordinates are those of the observation on the ground, the
+    earlier one of a take-off and the later one of a landing.
+    """
+    place = ["latitude", "longitude"]
+    rows = dedup.where(F.col("on_ground").isNotNull() & has_date("last_contact")).select(
+        "icao24", "last_contact", "on_ground", *place)
+    changes = with_previous(rows, ["on_ground", *place], bucket_seconds=bucket_seconds).where(
+        F.col("prev_on_ground") != F.col("on_ground")).select(
+        "icao24", "last_contact", "on_ground",
+        *[F.when(F.col("on_ground"), F.col(c)).otherwise(F.col(f"prev_{c}")).alias(c) for c in place])
+    # Changes alternate, so a landing's previous change is its take-off.
+    pairs = with_previous(changes, place, bucket_seconds=bucket_seconds)
+    return pairs.where(F.col("on_ground") & F.col("prev_last_contact").isNotNull()).select(
+        "icao24", F.col("prev_last_contact").alias("took_off"), F.col("last_contact").alias("landed"),
+        F.col("prev_latitude").alias("from_latitude"), F.col("prev_longitude").alias("from_longitude"),
+        F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"))
+
+
 def _steps(dedup: DataFrame, bucket_seconds: int) -> DataFrame:
     rows = positions(dedup).select("icao24", "last_contact", "latitude", "longitude")
     p = with_previous(rows, ["latitude", "longitude"], bucket_seconds=bucket_seconds)
@@ -61,7 +83,7 @@ def daily_distance(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     s = _steps(dedup, bucket_seconds)
     same_day = utc_day("prev_last_contact") == utc_day("last_contact")
     step = F.when(same_day, F.col("_km")).otherwise(F.lit(0.0))
-    return (s.groupBy("icao24", utc_day("last_contact").alias("day"))
+    return (s.where(has_date("last_contact")).groupBy("icao24", utc_day("last_contact").alias("day"))
             .agg(F.count(F.lit(1)).alias("positions"),
                  F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km")))
 
@@ -77,6 +99,19 @@ def callsign_changes(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
                     F.col("prev_cs").alias("old_callsign"), F.col("cs").alias("new_callsign")))
 
 
+def with_start(rows: DataFrame, gap: int, out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``out``: the contact time that opened the row's stretch of track.
+
+    A new stretch opens at an aircraft's first row and after each silence of
+    more than ``gap`` seconds.
+    """
+    p = with_previous(rows, [], bucket_seconds=bucket_seconds)
+    opens = (F.col("prev_last_contact").isNull()
+             | (F.col("last_contact") - F.col("prev_last_contact") > gap))
+    flagged = p.withColumn("_open", F.when(opens, F.col("last_contact")))
+    return running_max(flagged, "_open", out, bucket_seconds=bucket_seconds).select(*rows.columns, out)
+
+
 def flight_legs(dedup: DataFrame, gap: int = 1800,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Split tracks at silences longer than ``gap`` seconds; one row per leg.
@@ -88,11 +123,7 @@ def flight_legs(dedup: DataFrame, gap: int = 1800,
     cs = clean_callsign("callsign")
     rows = dedup.select("icao24", "last_contact", "baro_altitude",
                         F.when(cs != "", cs).alias("cs"))
-    p = with_previous(rows, [], bucket_seconds=bucket_seconds)
-    opens = (F.col("prev_last_contact").isNull()
-             | (F.col("last_contact") - F.col("prev_last_contact") > gap))
-    flagged = p.withColumn("_open", F.when(opens, F.col("last_contact")))
-    legged = running_max(flagged, "_open", "leg_start_s", bucket_seconds=bucket_seconds)
+    legged = with_start(rows, gap, "leg_start_s", bucket_seconds)
     stats = legged.groupBy("icao24", "leg_start_s").agg(
         F.max("last_contact").alias("_end"), F.count(F.lit(1)).alias("observations"),
         F.max(finite("baro_altitude")).alias("max_altitude"),
@@ -155,7 +186,6 @@ def ground_turnarounds(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
 def squawk_changes(dedup: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each change of transponder code per aircraft (codes trimmed; rows
     without a code skipped), flagging changes into an emergency code."""
-    from flightlake.functions import strip_ws
     rows = (dedup.select("icao24", "last_contact", strip_ws("squawk").alias("sq"))
             .where(F.col("sq").isNotNull() & (F.col("sq") != "")))
     p = with_previous(rows, ["sq"], bucket_seconds=bucket_seconds)

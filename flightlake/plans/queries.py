@@ -17,7 +17,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import clusters, decode, feeds, model, proximity
+from flightlake.operators import airborne, clusters, decode, feeds, model, proximity, simplify
 from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
@@ -498,13 +498,33 @@ def airport_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     return clusters.airport_traffic_daily(spark, dedup, min_obs=20)
 
 
+def _flown(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """De-duplicated observations of whole flights between airports."""
+    return obs.dedup_observations(spark.read.schema(FLIGHT_SCHEMA).parquet(table_path(root, "tracks")), list(columns))
+
+
 def airport_hourly_movements(spark: SparkSession, root: str) -> DataFrame:
     """Take-offs and landings per airport cluster and hour, over whole flights."""
-    seen = spark.read.schema(FLIGHT_SCHEMA).parquet(table_path(root, "tracks"))
-    dedup = obs.dedup_observations(seen, ["on_ground", "latitude", "longitude"])
+    dedup = _flown(spark, root, "on_ground", "latitude", "longitude")
     return clusters.airport_hourly_movements(spark, dedup, min_obs=20)
 
 
+def airport_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, aircraft and median duration per origin and destination airport."""
+    dedup = _flown(spark, root, "on_ground", "latitude", "longitude")
+    return clusters.airport_routes(spark, dedup, min_obs=20)
+
+
+def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The few positions of each path that preserve its shape and timing to 1 km."""
+    return simplify.simplified_tracks(spark, _flown(spark, root, "latitude", "longitude", "baro_altitude"))
+
+
+def peak_airborne(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour, the most aircraft in the air at one second and when that was."""
+    return airborne.peak_airborne(_flown(spark, root, "on_ground"))
+
+
 def receiver_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Receiver outages: silences longer than an hour per sensor id."""
     return tracks.receiver_gaps(_dedup(spark, root, "sensors"), min_gap=3600)
