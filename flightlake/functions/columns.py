@@ -7,7 +7,7 @@ time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters Python's str.strip() removes: every character whose
@@ -85,3 +85,14 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose values later steps read instead of computing them again.
+
+    The optimiser copies the expression of an ordinary column to every place that
+    uses it, where it may run many times per row.  It leaves the output of a
+    generator alone, here one with a single element.
+    """
+    made = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select("*", F.inline(F.array(made)))

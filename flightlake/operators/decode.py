@@ -2,10 +2,11 @@
 
 Messages: one UTF-8 JSON object per record.  ``from_json`` against the
 declared 17-column schema parses permissively, so a field whose JSON type
-does not fit is NULL on its own and the record is kept.  The parser is laxer
-than that in three places, which are checked here: text after the object,
-objects and arrays given for a text, and quoted words such as "NaN" given for
-a number.
+does not fit is NULL on its own and the record is kept.  A second, untyped
+parse tells whether the text is one complete JSON object and which keys it has.
+The few values that the typed parser takes too lightly are looked at again:
+objects, arrays and decimal numbers given for a text, and quoted words such as
+"NaN" given for a number.
 
 Snapshots: a JSON document whose ``states`` member is an array of positional
 arrays of mixed types.  The vectors are parsed as VARIANT so each item's JSON
@@ -22,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
-from flightlake.functions import strip_ws, utc_date_text, utc_hour_text
+from flightlake.functions import compute_once, strip_ws, utc_date_text, utc_hour_text
 from flightlake.schemas import STATE_COLUMNS, STATE_FIELDS, STATE_SCHEMA
 
-CORRUPT = "_corrupt"
-_PARSE_SCHEMA = StructType(STATE_SCHEMA.fields + [StructField(CORRUPT, StringType(), True)])
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def message_text(value: Column | str = "value") -> Column:
@@ -34,45 +34,59 @@ def message_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-def parsed_message(value: Column | str = "value") -> Column:
-    """The message parsed into the state struct plus a corrupt-record field
-    (set when the text is not JSON or a field's type does not fit)."""
-    return F.from_json(message_text(value), _PARSE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def _one_document(text: Column, schema: str) -> Column:
+    """A text that is one complete JSON document, parsed; else NULL.
 
+    As the one item of an array, a document with anything before or after it is
+    refused.  The parser also takes +Infinity and INF for numbers, which JSON
+    texts do not have even where they may hold NaN; outside strings they are refused.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
+    one = F.get(F.filter(F.array(items), lambda found: F.size(found) == 1), F.lit(0))
+    unescaped = F.replace(F.replace(text, F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit(""))
+    odd = F.regexp_replace(unescaped, '"[^"]*"', "").rlike(r"[+-]INF|\+Infinity")
+    strict = F.when(text.contains("INF") | text.contains("+Infinity"), ~odd).otherwise(True)
+    return F.when(strict, F.get(one, F.lit(0)))
 
-def _object_keys(text: Column) -> Column:
-    """Keys of a text that is one complete JSON object, else NULL.  As the one
-    item of an array, an object with anything before or after it is refused."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.when(F.size(items) == 1, F.map_keys(items[0]))
 
+_BARE_WORD = '^"(NaN|-?Infinity)"$'
 
-def _misfit(text: Column, name: str, dtype, value: Column) -> Column:
-    """Whether a parsed value came from a JSON type that does not fit its column.
-    Only values that may have done so are looked at again."""
-    if isinstance(dtype, StringType):
-        item = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
-        nested = F.coalesce(F.schema_of_variant(item).rlike("^(OBJECT|ARRAY)"), F.lit(True))
-        return F.when(value.rlike(r"^[\[{]"), nested).otherwise(False)
-    if isinstance(dtype, DoubleType):
-        quoted = text.rlike(f'"{name}"\\s*:\\s*"')
-        return F.when(F.isnan(value) | (F.abs(value) == float("inf")), quoted).otherwise(False)
-    return F.lit(False)
 
+def _text_value(text: Column, name: str, value: Column) -> Column:
+    """The text of a scalar as it was written; NULL for an object or array."""
+    item = _one_document(text, "map<string,variant>")[name]
+    kind = F.schema_of_variant(item)
+    written = F.filter(F.regexp_extract_all(text, F.lit(f'"{name}"\\s*:\\s*(-?[0-9][-+0-9.eE]*)'), F.lit(1)),
+                       lambda x: x.try_cast("double") == value.try_cast("double"))
+    again = F.when(kind.rlike("^(OBJECT|ARRAY)"), F.lit(None)).when(
+        kind == "STRING", F.try_variant_get(item, "$", "string")).otherwise(
+        F.coalesce(F.get(written, F.lit(0)), F.btrim(value, F.lit('"'))))
+    decimal = value.contains(".") | value.contains("E")
+    return F.when(value.rlike(r'^[\[{"]') | (decimal & value.rlike(r"^-?[0-9]+([.][0-9]+)?(E-?[0-9]+)?$")), again).otherwise(value)
 
-def decode_messages(messages: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+
+def decode_messages(messages: DataFrame, keep: list[str] | tuple = (), fields: str | None = None) -> DataFrame:
     """Topic records -> the 17 state columns (plus ``keep`` columns).
 
     NULL, empty, non-object and non-JSON values give all-NULL state columns;
-    nothing is dropped.
+    nothing is dropped.  ``fields`` names a further column for the top-level keys
+    with their values as text, NULL where the value is not a JSON object.
     """
     text = message_text("value")
-    parsed = messages.select(*keep, text.alias("_t"), parsed_message("value").alias("_m"),
-                             _object_keys(text).isNotNull().alias("_object"))
-    return parsed.select(*keep, *[
-        F.when(F.col("_object") & ~_misfit(F.col("_t"), name, dtype, F.col(f"_m.{name}")), F.col(f"_m.{name}")).alias(name)
-        for name, dtype in STATE_FIELDS])
+    parsed = compute_once(messages.select(*keep, text.alias("_t")), _m=F.from_json("_t", STATE_SCHEMA, _STRICT),
+                          _fields=_one_document(F.col("_t"), "map<string,string>"))
+    columns = {}
+    for name, dtype in STATE_FIELDS:
+        value = F.col(f"_m.{name}")
+        if isinstance(dtype, StringType):
+            value = _text_value(F.col("_t"), name, value)
+        elif isinstance(dtype, DoubleType):
+            # Bare words such as NaN keep quotation marks in the untyped parse, quoted ones do not.
+            word = F.isnan(value) | (F.abs(value) == float("inf"))
+            value = F.when(~word | F.col("_fields")[name].rlike(_BARE_WORD) | F.col("_fields")[name].rlike("^-?[0-9]"), value)
+        columns[name] = F.when(F.col("_fields").isNotNull(), value)
+    typed = compute_once(parsed, **columns)
+    return typed.select(*keep, *columns, *([F.col("_fields").alias(fields)] if fields else []))
 
 
 def event_id(icao24: str = "icao24", last_contact: str = "last_contact",
@@ -101,27 +115,41 @@ def land_messages(messages: DataFrame) -> DataFrame:
     return with_ingestion_stamps(decode_messages(messages, keep=["timestamp"]))
 
 
-def quarantine_reason(value: Column | str = "value") -> Column:
-    """Why a record does not give a usable state vector (NULL when it does):
+def message_quarantine(messages: DataFrame) -> DataFrame:
+    """Every record that fails to decode to a usable vector, with the reason:
     empty, not_object, probe (no state key), bad_type, no_icao24."""
-    raw = F.col(value) if isinstance(value, str) else value
-    keys = _object_keys(message_text(raw))
-    state_keys = F.array(*[F.lit(c) for c in STATE_COLUMNS])
-    parsed = parsed_message(raw)
-    icao = strip_ws(parsed["icao24"])
-    misfits = reduce(Column.__or__, [_misfit(message_text(raw), name, dtype, parsed[name]) for name, dtype in STATE_FIELDS
-                                     if isinstance(dtype, (StringType, DoubleType))])
-    return (F.when(raw.isNull() | (F.octet_length(raw) == 0), "empty")
-            .when(keys.isNull(), "not_object")
-            .when(F.size(F.array_intersect(keys, state_keys)) == 0, "probe")
-            .when(parsed[CORRUPT].isNotNull() | F.coalesce(misfits, F.lit(False)), "bad_type")
-            .when(icao.isNull() | (icao == ""), "no_icao24"))
+    decoded = decode_messages(messages, keep=["partition", "offset", "value"], fields="fields")
+    keys = F.map_keys("fields")
+    unfit = reduce(Column.__or__, [F.col("fields")[name].isNotNull() & F.col(name).isNull() for name in STATE_COLUMNS])
+    icao = strip_ws("icao24")
+    reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), "empty")
+              .when(F.col("fields").isNull(), "not_object")
+              .when(~F.arrays_overlap(keys, F.array(*[F.lit(c) for c in STATE_COLUMNS])), "probe")
+              .when(unfit, "bad_type")
+              .when(icao.isNull() | (icao == ""), "no_icao24"))
+    return decoded.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def message_quarantine(messages: DataFrame) -> DataFrame:
-    """Every record that fails to decode to a usable vector, with the reason."""
-    return (messages.select("partition", "offset", quarantine_reason("value").alias("reason"))
-            .where(F.col("reason").isNotNull()))
+#: JSON types by the names that VARIANT schemas give them.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+
+
+def message_field_profile(messages: DataFrame) -> DataFrame:
+    """Per top-level key and JSON type of its value: records, first and last record
+    time, and whether the key is one of the declared state columns.
+
+    Records that are not one JSON object are left out.  Of a key that an object
+    repeats one value counts.
+    """
+    parsed = messages.select("timestamp", _one_document(message_text("value"), "map<string,variant>").alias("_items"))
+    each = parsed.select("timestamp", "_items", F.explode(F.array_distinct(F.map_keys("_items"))).alias("field"))
+    item = F.col("_items")[F.col("field")]
+    kind = F.regexp_extract(F.schema_of_variant(item), "^[A-Z]+", 0)
+    named = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    json_type = F.when(item.isNull(), "null").otherwise(F.coalesce(F.try_element_at(named, kind), F.lit("number")))
+    return each.select("timestamp", "field", json_type.alias("json_type")).groupBy("field", "json_type").agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")).withColumn(
+        "declared", F.col("field").isin(STATE_COLUMNS))
 
 
 # --- snapshots ---------------------------------------------------------------------
@@ -132,9 +160,8 @@ def snapshot_states(body: Column | str = "body") -> Column:
     NULL when the body is not one complete JSON object or has no list of
     states.  An odd item in the list leaves the others as they are."""
     text = F.col(body) if isinstance(body, str) else body
-    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<states: array<variant>>>")
-    return F.when(F.size(documents) == 1, F.transform(
-        documents[0]["states"], lambda v: F.try_variant_get(v, "$", "array<variant>")))
+    return F.transform(_one_document(text, "struct<states: array<variant>>")["states"],
+                       lambda v: F.try_variant_get(v, "$", "array<variant>"))
 
 
 _JSON_NUMBER = "^(BIGINT|DOUBLE|DECIMAL.*)$"

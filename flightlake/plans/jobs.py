@@ -12,9 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.functions import to_ts
+from flightlake.operators import landing_time
 from flightlake.operators import metrics as m
 from flightlake.operators import quality as q
-from flightlake.sinks.files import replace_partition, write_parquet
+from flightlake.session import checkpoint_root
+from flightlake.sinks.files import replace_partition, stored_partitions, write_parquet
 
 
 def observed_rows(obs: Observation) -> int:
@@ -53,12 +56,23 @@ def run_daily_metrics(flight: DataFrame, run_date: dt.date, processing_time: dt.
 
 def run_metrics_backfill(flight: DataFrame, processing_time: dt.datetime,
                          metrics_path: str, quarantine_path: str) -> dict:
-    """Rebuild flight_metrics for every ingestion date in one pass; only the
-    dates present in the input are replaced, in the metrics and in the quarantine."""
+    """Rebuild flight_metrics for every ingestion date in one pass.
+
+    All dates present in the input are replaced, in the metrics and in the
+    quarantine: a date whose rows are now all rejected, or all accepted, ends
+    empty on the other side.  Other dates stay."""
     accepted, rejected = m.split_required(flight, valid_date=True)
     rows = _observed_write(m.to_metrics(accepted, processing_time), metrics_path,
                            "metrics_backfill")
     rejected_rows = _observed_write(rejected, quarantine_path, "metrics_backfill_rejected")
+    dates = flight.groupBy("ingestion_date").agg(F.count_if(m.required_present()).alias("accepted"),
+                                                 F.count_if(~m.required_present()).alias("rejected"))
+    found = dates.where(F.try_to_date("ingestion_date", "yyyy-MM-dd").isNotNull()).collect()  # one row per date
+    for frame, path, side in ((m.to_metrics(accepted, processing_time), metrics_path, "accepted"),
+                              (rejected, quarantine_path, "rejected")):
+        stored = stored_partitions(flight.sparkSession, path, "ingestion_date")
+        for date in sorted(r.ingestion_date for r in found if not r[side] and r.ingestion_date in stored):
+            replace_partition(frame.limit(0), path, "ingestion_date", date)
     return {"rows": rows, "rejected": rejected_rows}
 
 
@@ -80,3 +94,39 @@ def write_quality_report(spark: SparkSession, metrics: DataFrame, run_date: dt.d
          .withColumn("run_date", F.lit(run_date)).withColumn("as_of", F.lit(as_of))
          .coalesce(1).write.mode("append").json(report_path))
     return rows
+
+
+def run_landing_time_model(spark: SparkSession, dedup: DataFrame, model_path: str, report_path: str,
+                           cutoff: int | None = None) -> DataFrame:
+    """Learn the time until landing from flights before ``cutoff`` and predict it for those after.
+
+    ``cutoff`` is in seconds since 1970; by default midnight UTC seven days before
+    the date of the latest landing.  Flights under way at that time are neither
+    learnt from nor predicted.
+
+    The model is saved to ``model_path`` (``PipelineModel.load`` reads it back), and
+    its median error is written to ``report_path`` beside that of always guessing
+    the median of the learnt times.  Returns the predictions; none, and no files,
+    when there is no flight to learn from.
+    """
+    checkpoint_root(spark)
+    rows = landing_time.observed_flights(dedup).checkpoint()
+    if cutoff is None:
+        latest = rows.agg(F.max("landed")).first()[0] or 0
+        cutoff = (latest // 86400 - 7) * 86400
+    learnt, later = rows.where(F.col("landed") < cutoff), rows.where(F.col("took_off") >= cutoff)
+    known, guess = learnt.agg(F.count("*"), F.percentile("actual_s", F.lit(0.5))).first()
+    shown = ["icao24", to_ts("last_contact").alias("event_time"), "actual_s", "predicted_s"]
+    if not known:
+        return later.limit(0).withColumn("predicted_s", F.lit(0.0)).select(*shown)
+    model = landing_time.train(learnt, known)
+    model.save(model_path)
+    found = landing_time.predict(model, later).select(*shown).checkpoint()
+
+    def error(guessed):
+        return F.percentile_approx(F.abs(guessed - F.col("actual_s")), 0.5, 100_000)
+
+    found.agg(F.count("*").alias("observations"), error(F.col("predicted_s")).alias("median_error_s"),
+              F.lit(guess).alias("constant_guess_s"), error(F.lit(guess)).alias("median_error_of_guess_s")).withColumn(
+        "learnt_from", F.lit(known)).coalesce(1).write.json(report_path)
+    return found

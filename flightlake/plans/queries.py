@@ -17,7 +17,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import airborne, clusters, decode, feeds, model, proximity, simplify
+from flightlake.operators import airborne, clusters, decode, feeds, landing_time, model, proximity, simplify
 from flightlake.operators import observations as obs
 from flightlake.operators import quality as quality_ops
 from flightlake.operators import summary as summary_ops
@@ -274,6 +274,11 @@ def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return decode.message_quarantine(read_messages(spark, root))
 
 
+def message_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and JSON type that the topic's messages carry."""
+    return decode.message_field_profile(read_messages(spark, root))
+
+
 def topic_partition_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition and hour: records, decodable, late, lag, offsets."""
     return feeds.topic_partition_lag(read_messages(spark, root))
@@ -515,6 +520,13 @@ def airport_routes(spark: SparkSession, root: str) -> DataFrame:
     return clusters.airport_routes(spark, dedup, min_obs=20)
 
 
+def landing_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds until landing of each observation of the latest week, predicted
+    by a model of the weeks before; the model and its error are staged beside."""
+    staged = work_path(spark, "landing_time")
+    return jobs.run_landing_time_model(spark, _flown(spark, root, *landing_time.OBSERVED), f"{staged}/model", f"{staged}/report")
+
+
 def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The few positions of each path that preserve its shape and timing to 1 km."""
     return simplify.simplified_tracks(spark, _flown(spark, root, "latitude", "longitude", "baro_altitude"))

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from flightlake.operators.metrics import split_required
 from flightlake.plans.jobs import observed_rows
@@ -16,7 +16,7 @@ from flightlake.schemas import (FLIGHT_METRICS_SCHEMA, RAW_FLIGHTS_CLUSTERING,
                                 RAW_FLIGHTS_SCHEMA)
 from flightlake.sinks.catalog import (create_table, folder_files, load_table,
                                       table_location)
-from flightlake.sinks.files import replace_partition
+from flightlake.sinks.files import replace_partition, write_parquet
 
 # --- raw_flights: conformed landing table -------------------------------------------
 
@@ -64,6 +64,13 @@ def publish_partition(metrics: DataFrame, run_date: dt.date, export_root: str) -
     replace_partition(day, export_root, "ingestion_date", run_date)
 
 
+def partition_folder(spark: SparkSession, table: str, run_date: dt.date) -> str:
+    """Where ``table`` keeps one date, also when that partition was moved."""
+    spec = {"ingestion_date": run_date.isoformat()}
+    known = spark.sql(f"SHOW PARTITIONS {table} PARTITION (`ingestion_date` = '{run_date}')")
+    return f"{table_location(spark, table)}/ingestion_date={run_date}" if known.isEmpty() else table_location(spark, table, spec)
+
+
 def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.date,
                        table: str = "aviation.flight_metrics", mode: str = "replace_partition",
                        location: str | None = None) -> DataFrame:
@@ -71,12 +78,11 @@ def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.dat
     report: table_name, ingestion_date, rows_loaded, bytes_written."""
     create_table(spark, table, FLIGHT_METRICS_SCHEMA, "ingestion_date", location)
     day = metrics.where(F.col("ingestion_date") == F.lit(run_date))
-    root = table_location(spark, table)
-    folder = f"{root}/ingestion_date={run_date}"
+    folder = partition_folder(spark, table, run_date)
     before = folder_files(spark, folder)
     obs = Observation("metrics_load")
     load_table(spark, day.observe(obs, F.count(F.lit(1)).alias("rows")), table, mode=mode, partition_value=run_date)
-    after = folder_files(spark, folder)
+    after = folder_files(spark, partition_folder(spark, table, run_date))
     written = sum(size for path, size in after.items() if path not in before)
     rows = observed_rows(obs)
     return spark.createDataFrame(
@@ -86,11 +92,12 @@ def load_metrics_table(spark: SparkSession, metrics: DataFrame, run_date: dt.dat
 
 def append_date(spark: SparkSession, df: DataFrame, run_date: dt.date, table: str) -> dict:
     """Append one date's rows to ``table``, creating it day-partitioned from
-    the frame's own schema when absent; returns rows, bytes and table name."""
+    the frame's own schema when absent; returns rows, bytes and table name.
+
+    Only that date's files are listed, so the cost does not grow with the table."""
     day = df.where(F.col("ingestion_date") == F.lit(run_date))
     exists = spark.catalog.tableExists(table)
-    root = table_location(spark, table) if exists else None
-    before = folder_files(spark, root) if root else {}
+    before = folder_files(spark, partition_folder(spark, table, run_date)) if exists else {}
     obs = Observation("append_date")
     writer = day.observe(obs, F.count(F.lit(1)).alias("rows"))
     if exists:
@@ -98,11 +105,46 @@ def append_date(spark: SparkSession, df: DataFrame, run_date: dt.date, table: st
     else:
         writer.hint("rebalance", "ingestion_date").write.mode("append").partitionBy(
             "ingestion_date").saveAsTable(table)
-        root = table_location(spark, table)
-    written = sum(s for p, s in folder_files(spark, root).items() if p not in before)
+    after = folder_files(spark, partition_folder(spark, table, run_date))
+    written = sum(s for p, s in after.items() if p not in before)
     return {"table": table, "rows": observed_rows(obs), "bytes": written}
 
 
+# --- repair -------------------------------------------------------------------------
+
+
+def distinct_loads(metrics: DataFrame) -> DataFrame:
+    """One row per observation, with the earliest ``processing_time`` of its loads
+    and their number as ``loads``.
+
+    Loads of one observation are equal in all other columns; NULL equals NULL, NaN
+    equals NaN and 0.0 equals -0.0.  Repeats collapse within each task first.
+    """
+    same = [f.name for f in FLIGHT_METRICS_SCHEMA.fields if f.name != "processing_time"]
+    numbers = [f.name for f in FLIGHT_METRICS_SCHEMA.fields if isinstance(f.dataType, DoubleType)]
+    # Grouping turns -0.0 into 0.0; the smallest value keeps a number as it was stored.
+    keys = [F.col(c).alias(f"_{c}" if c in numbers else c) for c in same]
+    return metrics.groupBy(*keys).agg(
+        F.min("processing_time").alias("processing_time"), F.count("*").alias("loads"),
+        *[F.min(c).alias(c) for c in numbers]).select(*FLIGHT_METRICS_SCHEMA.fieldNames(), "loads")
+
+
+def repair_reruns(spark: SparkSession, path: str) -> DataFrame:
+    """Remove repeated loads from the date-partitioned metrics folder ``path``.
+
+    Only dates with repeats are rewritten, each in place of its old files; the
+    files of other dates stay as they are.  Returns ``ingestion_date`` and
+    ``rows_removed`` of the rewritten dates.  A second run finds nothing to do.
+    """
+    once = distinct_loads(spark.read.schema(FLIGHT_METRICS_SCHEMA).parquet(path))
+    removed = once.groupBy("ingestion_date").agg(
+        (F.sum("loads") - F.count("*")).alias("rows_removed")).where("rows_removed > 0").collect()  # one row per date
+    if removed:
+        dates = [r.ingestion_date for r in removed]
+        write_parquet(once.where(F.col("ingestion_date").isin(dates)).drop("loads"), path)
+    return spark.createDataFrame(removed, "ingestion_date date, rows_removed bigint")
+
+
 # --- exports ------------------------------------------------------------------------
 
 EXPORT_FORMATS = ("parquet", "csv", "json", "avro")

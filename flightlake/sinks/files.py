@@ -51,6 +51,14 @@ def replace_partition(df: DataFrame, path: str, column: str, value, sort_by=())
     rebalanced(df.drop(column), (), sort_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def stored_partitions(spark, path: str, column: str) -> set[str]:
+    """Values of the partitions under ``path``, from one listing of its folders."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return {n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")}
+
+
 def read_partition(spark, path: str, schema, column: str, value) -> DataFrame:
     """Read one partition back from a partitioned folder (pruned scan), with
     columns in the schema's order."""

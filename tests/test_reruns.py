@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.operators.components import connected_components
-from flightlake.operators.decode import decode_messages, quarantine_reason, snapshot_states
+from flightlake.operators.decode import decode_messages, message_field_profile, message_quarantine, snapshot_states
 from flightlake.operators.model import fit_profile, score
 from flightlake.operators.proximity import proximity_pairs
 from flightlake.operators.quality import schema_report
@@ -73,15 +73,34 @@ BAD = [
     ('{"icao24":"a"} xyz', "not_object"), ('{"icao24":"a"}{"icao24":"b"}', "not_object"),
     ('{"icao24":"a"},{"icao24":"b"}', "not_object"), ('{"icao24":{"x":1}}', "bad_type"),
     ('{"icao24":"a","velocity":"NaN"}', "bad_type"), ('{"icao24":"a","velocity":NaN}', None),
-    ('{"icao24":"[a]"}', None), ('{"icao24":12}', None)]
+    ('{"icao24":"[a]"}', None), ('{"icao24":12}', None), ("{'icao24':'abc'}", "not_object"),
+    ('{"icao24":"a","velocity":+INF}', "not_object"), ('{"icao24":"+INF","velocity":-Infinity}', None),
+    ('{"icao24":12.50,"callsign":1e2,"squawk":"7.0"}', None),
+    ('{"icao24":"a","velocity":NaN,"note":{"velocity":"x"}}', None), ('{"icao24":NaN,"callsign":"[x","squawk":[1]}', "bad_type")]
 
 
 def test_strict_messages(spark):
-    df = spark.createDataFrame([(t.encode(), i) for i, (t, _) in enumerate(BAD)], "value binary, i int")
-    assert [r[0] for r in df.select(quarantine_reason("value"), "i").orderBy("i").collect()] == [r for _, r in BAD]
-    got = decode_messages(df, keep=["i"]).orderBy("i").collect()
-    assert [r.icao24 for r in got] == [None, None, None, None, "a", "a", "[a]", "12"]
-    assert got[4].velocity is None and got[5].velocity != got[5].velocity
+    df = spark.createDataFrame([(t.encode(), 0, i) for i, (t, _) in enumerate(BAD)], "value binary, partition int, offset long")
+    reasons = {r.offset: r.reason for r in message_quarantine(df).collect()}
+    assert [reasons.get(i) for i in range(len(BAD))] == [r for _, r in BAD]
+    got = decode_messages(df, keep=["offset"]).orderBy("offset").collect()
+    assert [r.icao24 for r in got] == [None, None, None, None, "a", "a", "[a]", "12", None, None, "+INF", "12.50", "a", "NaN"]
+    assert got[4].velocity is None and got[5].velocity != got[5].velocity and got[12].velocity != got[12].velocity
+    assert (got[10].velocity, got[11].callsign, got[11].squawk) == (float("-inf"), "1e2", "7.0")
+    assert (got[13].callsign, got[13].squawk) == ("[x", None)
+
+
+def test_fields_of_odd_messages(spark):
+    """Made-up records: repeated keys, bare and quoted words, nested keys."""
+    texts = ['{"a":1,"a":"x","velocity":NaN}', '{"velocity":"NaN","n":{"a":1},"":[null]," a":true}', '{"velocity":-Infinity}',
+             '{"a":null}', '{"velocity":"\\"NaN\\""}', "[1]", "{'a':1}", '{"a":1}}', None]
+    df = spark.createDataFrame([(t and t.encode(), dt.datetime(2025, 5, 1, 0, i)) for i, t in enumerate(texts)],
+                               "value binary, timestamp timestamp")
+    found = {(r.field, r.json_type): (r.records, r.declared) for r in message_field_profile(df).collect()}
+    repeated = found.pop(("a", "number"), None) or found.pop(("a", "string"))
+    assert repeated == (1, False) and found == {
+        ("velocity", "number"): (2, True), ("velocity", "string"): (2, True), ("n", "object"): (1, False),
+        ("", "array"): (1, False), (" a", "boolean"): (1, False), ("a", "null"): (1, False)}
 
 
 def test_one_odd_item_keeps_the_other_vectors(spark):
