@@ -29,7 +29,7 @@ from flightlake.plans.tables import export_table
 from flightlake.schemas import FLIGHT_METRICS_SCHEMA
 from flightlake.session import build_session
 from flightlake.sources.tables import read_flight, read_snapshot_documents, stream_path
-from flightlake.streaming import messages
+from flightlake.streaming import feed, messages
 
 
 def _date(text: str) -> dt.date:
@@ -82,6 +82,12 @@ def main(argv: list[str] | None = None) -> int:
     u.add_argument("--servers")
     u.add_argument("--topic")
 
+    f = sub.add_parser("feed", help="publish, land and summarise snapshot documents as they arrive")
+    f.add_argument("folder")
+    f.add_argument("--topic", required=True, help="folder that holds the published messages")
+    f.add_argument("--output", required=True)
+    f.add_argument("--once", action="store_true", help="stop when all input is processed, and show the summaries")
+
     s = sub.add_parser("batch", help="the scheduled batch for one date")
     s.add_argument("root")
     s.add_argument("--date", type=_date, required=True)
@@ -120,6 +126,13 @@ def main(argv: list[str] | None = None) -> int:
         publish.publish_vectors(read_snapshot_documents(spark, args.folder), args.output)
         if args.servers:
             publish.publish_to_topic(spark.read.parquet(f"{args.output}/vectors"), args.servers, args.topic)
+    elif args.cmd == "feed":
+        documents = read_snapshot_documents(spark, args.folder, stream=True)
+        if args.once:
+            feed.run_feed(spark, documents, args.topic, args.output, _now()).show(50, truncate=False)
+        else:
+            feed.start_feed(spark, documents, args.topic, args.output)
+            spark.streams.awaitAnyTermination()
     elif args.cmd == "batch":
         batch.run_scheduled_batch(spark, read_flight(spark, args.root), args.date, _now(), args.metrics,
                                   args.quarantine, args.publish, args.table).show(50, truncate=False)

@@ -186,21 +186,21 @@ def _typed_item(item: Column, dtype) -> Column:
     raise TypeError(f"unsupported state column type {dtype}")
 
 
-def explode_snapshots(snapshots: DataFrame) -> DataFrame:
+def explode_snapshots(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-empty vector of each distinct successful snapshot:
-    ``snapshot_id``, ``vector_index`` (0-based), ``n_items`` and ``items``.
+    ``snapshot_id``, ``vector_index`` (0-based), ``n_items``, ``items`` and the ``keep`` columns.
 
     Copies of a snapshot_id collapse to one before exploding."""
     ok = snapshots.where(F.col("http_status") == 200).dropDuplicates(["snapshot_id"])
-    parsed = ok.select("snapshot_id",
+    parsed = ok.select("snapshot_id", *keep,
                        snapshot_states("body").alias("states"))
-    return (parsed.select("snapshot_id", F.posexplode("states").alias("vector_index", "items"))
+    return (parsed.select("snapshot_id", *keep, F.posexplode("states").alias("vector_index", "items"))
             .where(F.col("items").isNotNull() & (F.size("items") > 0))
             .select("snapshot_id", F.col("vector_index").cast("int"),
-                    F.size("items").alias("n_items"), "items"))
+                    F.size("items").alias("n_items"), "items", *keep))
 
 
-def vectors_to_states(vectors: DataFrame) -> DataFrame:
+def vectors_to_states(vectors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Positional items -> the 17 typed state columns, callsign stripped of
     surrounding white space (NULL or empty stays NULL).  Items past the 17th
     are ignored; callers reject vectors shorter than 17."""
@@ -210,7 +210,7 @@ def vectors_to_states(vectors: DataFrame) -> DataFrame:
         if name == "callsign":
             value = F.when(value != "", strip_ws(value))
         cols.append(value.alias(name))
-    return vectors.select("snapshot_id", "vector_index", *cols)
+    return vectors.select("snapshot_id", "vector_index", *cols, *keep)
 
 
 _NUMBER_WORDS = '"({})":"(NaN|-?Infinity)"'.format(

@@ -24,11 +24,11 @@ class EmptyRunDate(RuntimeError):
     """The run date has no accepted rows."""
 
 
-def create_summary_view(spark: SparkSession, table: str, run_date: dt.date,
+def create_summary_view(spark: SparkSession, table: str, run_date: dt.date | None,
                         view: str = "country_summary") -> None:
-    """Create or replace a view summarising ``table`` for ``run_date``.  The
-    date is a typed literal, not user text."""
-    date_sql = run_date.isoformat()
+    """Create or replace a view summarising ``table`` for ``run_date``, or for
+    every date.  The date is a typed literal, not user text."""
+    chosen = f"WHERE ingestion_date = DATE '{run_date.isoformat()}'" if run_date else ""
     spark.sql(f"""
         CREATE OR REPLACE VIEW {view} AS
         SELECT origin_country, ingestion_date AS flight_date,
@@ -36,7 +36,7 @@ def create_summary_view(spark: SparkSession, table: str, run_date: dt.date,
                avg(CASE WHEN NOT isnan(altitude_km) THEN altitude_km END) AS avg_altitude_km,
                avg(CASE WHEN NOT isnan(speed_kmh) THEN speed_kmh END) AS avg_speed_kmh
         FROM {table}
-        WHERE ingestion_date = DATE '{date_sql}'
+        {chosen}
         GROUP BY origin_country, ingestion_date""")
 
 

@@ -31,6 +31,7 @@ from flightlake.sinks.files import read_partition, write_parquet
 from flightlake.sinks.state import merge_state
 from flightlake.sources.tables import (read_flight, read_landed_files, read_messages,
                                       read_metrics, read_snapshots, stream_table, table_path)
+from flightlake.streaming import feed
 from flightlake.streaming import flights as flight_stream
 from flightlake.streaming import messages as msg_stream
 from flightlake.streaming import snapshots as snap_stream
@@ -307,6 +308,12 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
+def feed_to_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The live chain over every landed snapshot: topic, landing, metrics, country summaries."""
+    base = work_path(spark, "feed")
+    return feed.run_feed(spark, stream_table(spark, root, "snapshots"), f"{base}/topic", f"{base}/output", RUN_CLOCK)
+
+
 def snapshot_stream_publish(spark: SparkSession, root: str) -> DataFrame:
     """Streaming snapshot publication run over everything landed."""
     out, ckpt = _stream_paths(spark, "snapshot_stream")

@@ -51,6 +51,12 @@ def replace_partition(df: DataFrame, path: str, column: str, value, sort_by=())
     rebalanced(df.drop(column), (), sort_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def make_folder(spark, path: str) -> None:
+    """Create the folder ``path`` unless it exists, so that a stream can read it before its first file."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def stored_partitions(spark, path: str, column: str) -> set[str]:
     """Values of the partitions under ``path``, from one listing of its folders."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

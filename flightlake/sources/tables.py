@@ -66,16 +66,16 @@ def stream_path(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def read_snapshot_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_snapshot_documents(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Feed documents landed as one JSON file each, as snapshot rows.
 
     Each file is read whole (a multi-line document would otherwise be split
     into lines and parse to nothing).  The id is a hash of the file path, so
     a file read twice keeps its id; the fetch time is the file's
-    modification time.
+    modification time.  As a stream, new files are new snapshots.
     """
     from pyspark.sql import functions as F
-    docs = spark.read.text(path, wholetext=True).select(
+    docs = (spark.readStream if stream else spark.read).text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"))

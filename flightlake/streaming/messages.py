@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlake.functions import aircraft_key
 from flightlake.operators.decode import decode_messages, land_messages
 from flightlake.schemas import STATE_SCHEMA
+from flightlake.sinks.files import make_folder
 from flightlake.sinks.state import drop_version, latest_version, merge_state_version
 from flightlake.streaming.runner import check_outside, with_trigger
 
@@ -89,6 +90,7 @@ def start_dedup(messages: DataFrame, changes: str, checkpoint: str,
     result.
     """
     check_outside(checkpoint, changes)
+    make_folder(messages.sparkSession, changes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -100,6 +102,7 @@ def start_dedup(messages: DataFrame, changes: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
+DEDUP_SCHEMA = "icao24 string, last_contact long, partition int, offset long, records long, batch_id long"
 _DEDUP_KEY = ["icao24", "last_contact"]
 _DEDUP_COLUMNS = ["icao24", "last_contact", "partition", "offset", "records"]
 
@@ -132,7 +135,7 @@ def folder_files_all(spark: SparkSession, path: str) -> list[str]:
 
 def _dedup_rows(spark: SparkSession, changes: str, folded: str | None) -> DataFrame:
     """Change rows with their batch id, starting from the newest fold."""
-    rows = spark.read.parquet(changes)
+    rows = spark.read.schema(DEDUP_SCHEMA).parquet(changes)
     upto = _newest_fold(spark, folded)
     if upto is None:
         return rows

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from flightlake.plans.publish import publish_vectors
+from flightlake.schemas import STATE_SCHEMA
+from flightlake.sinks.files import make_folder
 from flightlake.streaming.runner import check_outside, with_trigger
 
 
+PUBLISHED_SCHEMA = StructType([StructField("snapshot_id", LongType()), StructField("vector_index", IntegerType()),
+                               *STATE_SCHEMA.fields, StructField("message", StringType())])
+
+
 def start_snapshot_publish(snapshots: DataFrame, output: str, checkpoint: str,
                            trigger: str | None = None) -> StreamingQuery:
     """Decode new snapshot documents and publish one message per vector.
@@ -19,6 +26,7 @@ def start_snapshot_publish(snapshots: DataFrame, output: str, checkpoint: str,
     its own output instead of adding to it.
     """
     check_outside(checkpoint, output)
+    make_folder(snapshots.sparkSession, f"{output}/vectors")
     fresh = snapshots.dropDuplicates(["snapshot_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -30,4 +38,4 @@ def start_snapshot_publish(snapshots: DataFrame, output: str, checkpoint: str,
 
 def published_rows(spark, output: str) -> DataFrame:
     """Rows published so far (all batches)."""
-    return spark.read.parquet(f"{output}/vectors").drop("batch_id")
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{output}/vectors")
