@@ -21,11 +21,10 @@ exactly, hence no link between components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.llm.once import written
@@ -38,6 +37,7 @@ COMMON_SHARE = 2e-4
 #: Shingles counted together before the rare ones of them are let go.
 COUNT_BLOCK = 4_000_000
 _FILTER_BITS = 1 << 26
+#: Sketches have at least so many bits, and two or more for each shingle.
 _SKETCH_BITS = 2048
 
 
@@ -89,12 +89,14 @@ def _set_id(found: np.ndarray) -> tuple[int, int]:
 
 
 def _sketch(found: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles at each of ``_SKETCH_BITS`` places.
+    """Parity of the number of shingles at each place, as many places as a power of two.
 
     Each shingle that only one of two sets has changes one bit, so sets differ
-    in at least as many shingles as their sketches differ in bits.
+    in at least as many shingles as their sketches differ in bits.  A wide sketch
+    becomes one of half its width when its halves are combined.
     """
-    odd = np.bincount((found % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    bits = max(_SKETCH_BITS, 1 << (2 * len(found)).bit_length())
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -172,7 +174,12 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perc
     """
     for end, names in (("a", ("p", "x")), ("b", ("q", "y"))):
         pairs = pairs.join(nodes.select("node", "n", "sketch").toDF(end, *names), end)
-    differ = F.expr("aggregate(zip_with(x, y, (i, j) -> bit_count(i ^ j)), 0, (i, j) -> i + j)")
+    # Sets that are similar enough have sketches of one width, or one of twice the other's.
+    narrow = {end: f"if(size({end}) > size({other}), zip_with(slice({end}, 1, size({other})), "
+                   f"slice({end}, size({other}) + 1, size({other})), (i, j) -> i ^ j), {end})"
+              for end, other in (("x", "y"), ("y", "x"))}
+    differ = F.expr(f"aggregate(zip_with({narrow['x']}, {narrow['y']}, (i, j) -> bit_count(i ^ j)), 0, (i, j) -> i + j)")
+    pairs = pairs.where(f"100 * least(p, q) >= {percent} * greatest(p, q)")
     pairs = written(pairs.where(differ * (100 + percent) <= (100 - percent) * (F.col("p") + F.col("q"))).select(
         "a", "b"), "similar-sketches")
     left, right = [_sets_of(docs, nodes.join(pairs.select(F.col(end).alias("node")).distinct(), "node"), size)
@@ -233,20 +240,24 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     # What is left: nodes with a common prefix shingle in different components.
     # The largest component at a shingle is only met by the nodes outside it.
     # The join condition holds further filters: on sizes, on folded sketches, and on
-    # how many shingles two sets can share whose first common one is this.
-    folds = [reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[i] for i in range(k, _SKETCH_BITS // 64, 8)]).alias(
-        f"s{k}") for k in range(8)]
+    # how many shingles two sets can share whose first common one is this.  Two nodes
+    # meet at that one only: where the common shingle before it is the same, they
+    # have met already.
+    folds = [F.expr(f"aggregate(filter(sketch, (x, i) -> i % 8 = {k}), 0L, (x, y) -> x ^ y)").alias(f"s{k}")
+             for k in range(8)]
     labels = nodes.join(connected_components(links), "node", "left").select(
         "node", "ga", "gb", "n", F.coalesce("component", "node").alias("c"), *folds)
     labels = labels.join(groups.select("ga", "gb", "leader"), ["ga", "gb"]).drop("ga", "gb")
-    met = written(postings.select("shingle", "place", "leader").join(labels, "leader").drop("leader"), "shingle-members")
+    before = F.lag("shingle").over(Window.partitionBy("leader").orderBy("place")).alias("before")
+    met = written(postings.select("shingle", "place", "leader", before).join(labels, "leader").drop("leader"),
+                  "shingle-members")
     mixed = met.groupBy("shingle", "c").count().groupBy("shingle").agg(
         F.max_by("c", F.struct("count", "c")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     met = met.join(mixed, "shingle")
     other = met.drop("main").toDF("shingle", *[f"{x}2" for x in met.columns[1:-1]])
     differ = " + ".join(f"bit_count(s{k} ^ s{k}2)" for k in range(8))
     left = met.where("c != main").join(other, "shingle").where(
-        f"c != c2 and (c2 = main or c < c2) and 100 * least(n, n2) >= {percent} * greatest(n, n2) "
+        f"c != c2 and (c2 = main or c < c2) and not coalesce(before = before2, false) and 100 * least(n, n2) >= {percent} * greatest(n, n2) "
         f"and {100 + percent} * least(n - place, n2 - place2) >= {percent} * (n + n2) "
         f"and ({differ}) * {100 + percent} <= {100 - percent} * (n + n2)").select(
         F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
@@ -270,11 +281,12 @@ def one_per_component(docs: DataFrame, id_column: str = "doc_id", text_column: s
     are shared.  The row with the smallest id stays.  Texts without words link with nothing,
     so each of their rows stays unless the whole row repeats.
     """
-    keys = {"_k1": F.xxhash64(*docs.columns), "_k2": F.xxhash64(F.lit(1), *docs.columns)}
+    taken = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    keys = {f"{taken}{i}": F.xxhash64(F.lit(i), *docs.columns) for i in (1, 2)}
     keyed = docs.withColumns(keys)
     found = jaccard_components(keyed, id_column, text_column, shingle_words, percent, carry=tuple(keys))
     kept = found.groupBy("component").agg(F.min(F.struct(F.col(id_column).isNull().alias("none"), id_column, *keys)).alias(
-        "row")).select("row._k1", "row._k2")
+        "row")).select(*[f"row.{k}" for k in keys])
     return keyed.join(kept, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)
 
 

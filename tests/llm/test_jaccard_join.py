@@ -5,16 +5,16 @@ import pytest
 from flightlake.llm.jaccard_join import jaccard_components, one_per_component
 
 
-def _sets(texts):
+def _sets(texts, size=3):
     words = [(t or "").encode().lower().split() for t in texts]
-    return [{tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set() for w in words]
+    return [{tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set() for w in words]
 
 
-def _expected(ids, sets):
+def _expected(ids, sets, percent=90):
     label = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     return [min((ids[k] for k, x in enumerate(label) if x == own and ids[k] is not None), default=None)
@@ -50,6 +50,25 @@ def test_components_equal_brute_force(docs, prose, case):
     assert sorted([(r.doc_id, r.n_shingles, r.component_id) for r in got], key=str) == want
 
 
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_texts_with_shared_passages_and_long_ones(docs, prose, size, percent):
+    """Passages that several texts share link nothing; edited copies link, also of texts with thousands of words."""
+    texts, passages = prose(30, words=90, seed=8), prose(4, words=60, seed=9)
+    texts = [t + " " + passages[i % 4] for i, t in enumerate(texts)] + _near_copies(prose)
+    for k, text in enumerate(prose(4, words=2500, seed=10, vocabulary=3000)):
+        words = text.split()
+        for step in (10_000, 60, 45, 24, 9):
+            texts.append(" ".join([*(f"x{k}" if i % step == step - 1 else w for i, w in enumerate(words)), passages[k]]))
+    ids = list(range(len(texts)))
+    got = jaccard_components(docs(texts), shingle_words=size, percent=percent).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == _expected(ids, _sets(texts, size), percent)
+
+
+def test_columns_may_have_any_name(docs):
+    table = docs(["a b c", "a b c"]).withColumnsRenamed({"lang": "_k1", "source": "__1"})
+    assert [tuple(r) for r in one_per_component(table).collect()] == [(0, "a b c", "en", "host", 5)]
+
+
 def test_empty_table(docs):
     assert jaccard_components(docs([])).count() == 0
 
