@@ -77,6 +77,30 @@ def test_licences_wrapped_over_lines(docs, prose):
     assert got[2, 28, "BSD"] == notices["BSD"] and got[1, 1, "MIT"] == notices["MIT"]
 
 
+def test_licences_in_lines_of_any_length(docs, prose):
+    notice, words = "Released under the MIT License.", prose(1, words=10_000, seed=5)[0].split()
+    texts = [" ".join(words[:n // 3] + [notice] + words[n // 3:n]) for n in (0, 12, 40, 120, 400, 2000, 10_000)]
+    two = f"{texts[4]} {NOTICES[8][1]} {notice}"
+    got = sorted((r.doc_id, r.family, r.notice) for r in scan_licences(docs([*texts, two, *prose(40)])).collect())
+    assert got == sorted([(i, "MIT", notice) for i in range(7)] + [(7, "MIT", notice)] * 2 + [(7, "GPL", NOTICES[8][1])])
+
+
+def test_every_notice_has_its_own_family(docs, prose):
+    plain = prose(len(NOTICES), words=200, seed=6)
+    texts = [f"{t[:500]} {notice} {t[500:]}" for t, (_, notice) in zip(plain, NOTICES)]
+    got = [(r.doc_id, r.family) for r in scan_licences(docs(texts)).orderBy("doc_id").collect()]
+    assert got == [(i, family) for i, (family, _) in enumerate(NOTICES)]
+
+
+def test_licences_in_odd_tables(docs):
+    notice = "Licensed under the Apache License, Version 2.0."
+    assert scan_licences(docs([])).collect() == []
+    assert scan_licences(docs([None, "", " \n"])).collect() == []
+    same = docs([notice] * 3, [5, 5, None]).selectExpr("*", "1 as hit", "2 as _row", "3 as tokens", "4 as words")
+    assert sorted((r.doc_id or 0, r.family) for r in scan_licences(same).collect()) == [
+        (0, "Apache-2.0"), (5, "Apache-2.0"), (5, "Apache-2.0")]
+
+
 def test_no_notice_is_confirmed_without_a_clue():
     for _, notice in NOTICES:
         words = re.sub(r"[^a-z0-9: ]+", " ", re.sub(CLUES, lambda m: re.sub(r"\w+", "?", m[0]).replace("?", "0clue0"),
