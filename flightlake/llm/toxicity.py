@@ -145,23 +145,26 @@ def word_scores(words: Words, table: HashTable, odds: np.ndarray) -> np.ndarray:
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments ``(first, end, score)``, in one pass."""
+    """All maximal-scoring segments ``(first, end, score)``, in time linear in the text.
+
+    Each segment links to the last one before it that starts from a lower sum;
+    those in between start no lower, so no later search has to look at them.
+    """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, link
     for i in np.flatnonzero(scores > 0).tolist():
-        first, end, low, high = i, i + 1, float(sums[i]), float(sums[i + 1])
+        first, low, high, j = i, float(sums[i]), float(sums[i + 1]), len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
-                # What lies between j and here can no longer be extended to the right
-                # past this segment, but stays a segment of its own.
-                found.append((first, end, low, high))
+                found.append((first, i + 1, low, high, j))
                 break
-            first, low = found[j][0], found[j][2]
+            # From the start of that segment to here adds up to more than either part.
+            first, _, low, _, link = found[j]
             del found[j:]
-    return [(a, b, high - low) for a, b, low, high in found]
+            j = link
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def significance(scores: np.ndarray, decay: float, volume: float) -> tuple[float, list[tuple[int, int, float]]]:

@@ -1,6 +1,7 @@
 """Trained operators: exact base scores, held-out accuracy, and odd rows."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -98,3 +99,29 @@ def test_without_labels_every_document_still_gets_a_score(spark, docs, held_out)
 def test_segments_are_maximal():
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5], float)
     assert maximal_segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
+
+
+def test_segments_follow_their_definition():
+    def best_first(scores, at=0):
+        """The highest-scoring segment, then the same on both sides of it."""
+        sums = np.concatenate(([0.0], np.cumsum(scores)))
+        top = max(((sums[b] - sums[a], -a, b) for a in range(len(scores)) for b in range(a + 1, len(sums))), default=(0, 0, 0))
+        if top[0] <= 0:
+            return []
+        score, a, b = top[0], -top[1], top[2]
+        return best_first(scores[:a], at) + [(at + a, at + b, score)] + best_first(scores[b:], at + b)
+
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        scores = rng.normal(rng.uniform(-1, 0.5), 1, rng.integers(0, 25))
+        got, expected = maximal_segments(scores), best_first(scores)
+        assert [x[:2] for x in got] == [x[:2] for x in expected]
+        np.testing.assert_allclose([x[2] for x in got], [x[2] for x in expected])
+
+
+@pytest.mark.parametrize("drift", [-0.5, 0.0, 0.2])
+def test_segments_of_very_long_texts(drift):
+    scores = np.random.default_rng(4).normal(drift, 1, 500_000)
+    begin = time.monotonic()
+    assert maximal_segments(scores)
+    assert time.monotonic() - begin < 20
