@@ -27,28 +27,30 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class BloomLevel:
-    """One Bloom filter, as a column of 64-bit words with ``hashes`` bits set per key."""
+    """One Bloom filter with ``hashes`` bits set per key, held as a single binary value.
+
+    Each byte holds seven bits, so it is also a character whose code SQL can read.
+    """
 
     def __init__(self, keys: DataFrame, count: int, hashes: int, seed: int):
-        self.size = max(64, ceil(count * hashes / log(2)))
+        self.size = max(63, ceil(count * hashes / log(2)))
         self.hashes, self.seed = hashes, seed
-        bits = keys.select(F.explode(F.array(*self._places(F.col("key")))).alias("bit"))
-        words = bits.groupBy(F.expr("bit div 64").alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).collect()
-        table = [0] * (self.size // 64 + 1)
-        for row in words:
-            table[row.word] = row.bits
-        self.words = F.lit(table).cast("array<bigint>")
+        bits = keys.select(F.explode(self._places(F.col("key"))).alias("bit"))
+        words = bits.groupBy(F.expr("bit div 63").alias("word")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(bit % 63 as int))")).alias("bits"))
+        table = bytearray(9 * (self.size // 63 + 1))
+        for word, value in words.toLocalIterator():
+            table[9 * word:9 * word + 9] = [value >> k & 127 for k in range(0, 63, 7)]
+        self.table = F.lit(bytes(table))
 
-    def _places(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.seed + k)), F.lit(self.size)) for k in range(self.hashes)]
+    def _places(self, key: Column) -> Column:
+        return F.array(*[F.pmod(F.xxhash64(key, F.lit(self.seed + k)), F.lit(self.size)) for k in range(self.hashes)])
 
     def holds(self, key: Column) -> Column:
-        found = F.lit(True)
-        for place in self._places(key):
-            word = F.get(self.words, F.floor(place / 64).cast("int"))
-            found = found & (F.getbit(word, (place % 64).cast("int")) == 1)
-        return found
+        def is_set(place: Column) -> Column:
+            byte = F.substring(self.table, F.floor(place / 7).cast("int") + 1, F.lit(1))
+            return F.getbit(F.ascii(byte.cast("string")), (place % 7).cast("int")) == 1
+        return F.forall(self._places(key), is_set)
 
 
 def bloom_cascade(listed: DataFrame, corpus: DataFrame) -> Callable[[Column], Column]:

@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -55,6 +56,17 @@ def test_cascade_makes_no_mistake_on_its_corpus(spark):
     assert corpus.where(member(F.col("key")) != F.expr("hash(key) % 50 = 0")).count() == 0
 
 
+def test_long_lists_plan_as_fast_as_short_ones(spark):
+    corpus = spark.range(600_000).select(F.concat(F.lit("k"), "id").alias("key"))
+    listed = corpus.where("hash(key) % 2 = 0")
+    member = bloom_cascade(listed, corpus)
+    begin = time.monotonic()
+    wrong = corpus.where(member(F.col("key")) != F.expr("hash(key) % 2 = 0"))
+    wrong.explain()
+    assert time.monotonic() - begin < 5
+    assert wrong.count() == 0
+
+
 def test_licences(docs, prose):
     plain = prose(60)
     texts = [t + "\nReleased under the MIT License." for t in plain[:3]] + plain[3:] + [
