@@ -12,10 +12,15 @@ Notices stand on lines of their own, wrapped over several lines, or in the middl
 of very long ones.  So passages are windows of words that pay no heed to line
 breaks; with four sizes, each half overlapping the next, every notice fills
 a fair part of some window.
+
+Every passage of every text is judged.  Most get no further than a bound on how
+likely the classifier could hold them to be licence text; those that reach the
+threshold by it, or share words in a row with a notice, get their probabilities.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -45,17 +50,16 @@ FALSE_ALARMS = 0.0005
 POSSIBLE = 0.001
 #: Share of a notice's three-word runs that a passage must hold.
 CONFIRMED = 0.8
-#: Without any of these no text holds that much of a notice, and none counts as licence text.
+#: Passages with any of these never stand for ordinary text; no text holds that much of a notice without one.
 CLUES = ("licen[cs]e|redistribut|permitted|hereby granted|obtaining a copy|general public|public domain|apache|bsd|mozilla"
          "|creative commons|cc by|cc0|unencumbered")
 #: The same where line breaks or punctuation part the words of a clue.
 _CLUES = CLUES.replace(" ", r"\W+")
-_PUNCTUATION = ".,;:!?()[]{}\"'*#$%&|<>=_/-\t\r\n"
+_BETWEEN_WORDS = r"""[ .,;:!?()\[\]{}"'*#$%&|<>=_/\-\t\r\n]+"""
 
 
 def _words(text: Column) -> Column:
-    plain = F.translate(F.lower(text), _PUNCTUATION, " " * len(_PUNCTUATION))
-    return F.filter(F.split(plain, " +"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), _BETWEEN_WORDS), lambda w: w != "")
 
 
 def _runs(words: str, size: int) -> Column:
@@ -65,8 +69,16 @@ def _runs(words: str, size: int) -> Column:
     return F.when(F.size(words) > 0, parts).otherwise(F.array())
 
 
+def _with_hashes(texts: DataFrame) -> DataFrame:
+    """Add the hashes of the ``words`` as ``one``, and of each two and three in a row as ``two`` and ``three``."""
+    one = compute_once(texts, one=F.transform("words", lambda w: F.hash(w)))
+    return compute_once(
+        one, two=F.transform(F.slice("one", 2, F.size("one")), lambda x, i: F.hash(F.get("one", i), x)),
+        three=F.transform(F.slice("one", 3, F.size("one")), lambda x, i: F.hash(F.get("one", i), F.get("one", i + 1), x)))
+
+
 def _with_grams(passages: DataFrame) -> DataFrame:
-    return compute_once(compute_once(passages, words=_words(F.col("passage"))), grams=F.concat("words", _runs("words", 2)))
+    return _with_hashes(passages).withColumn("grams", F.concat("one", "two")).drop("one", "two", "three")
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -77,26 +89,17 @@ def _notices(spark: SparkSession) -> DataFrame:
         "all", F.array_distinct(F.flatten("notices.runs")))
 
 
-def _passages(texts: DataFrame, wanted: str) -> DataFrame:
-    """Replace ``text`` by its passages that match ``wanted``: ``start`` (its first token), ``tokens, passage``.
-
-    A token is what stands between spaces, with the number of its ``line``.
-    """
-    tokens = compute_once(texts, tokens=F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
-        F.filter(F.split(line, r"[ \t\r]+"), lambda x: x != ""), lambda x: F.struct(i.alias("line"), x.alias("raw"))))))
-
+def _passages() -> Column:
+    """``start, size`` of all passages of the ``words`` of a text."""
     def windows(size: int) -> Column:
         step = size // 2
-        last = F.ceil(F.greatest(F.size("tokens") - size, F.lit(0)) / step).cast("int")
-        cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-            (i * step).alias("start"), F.slice("tokens", i * step + 1, size).alias("tokens")))
+        last = F.ceil(F.greatest(F.size("words") - size, F.lit(0)) / step).cast("int")
         # A text that fits the next smaller size is one passage already.
-        enough = F.size("tokens") > (0 if size == SIZES[0] else step)
-        return F.when(enough, F.filter(cut, lambda w: F.array_join(w.tokens.raw, " ").rlike(wanted))).otherwise(F.array())
+        enough = F.size("words") > (0 if size == SIZES[0] else step)
+        return F.when(enough, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+            (i * step).alias("start"), F.lit(size).alias("size")))).otherwise(F.array())
 
-    kept = [c for c in texts.columns if c != "text"]
-    return tokens.select(*kept, F.explode(F.concat(*map(windows, SIZES))).alias("w")).select(
-        *kept, "w.start", "w.tokens", F.array_join("w.tokens.raw", " ").alias("passage"))
+    return F.concat(*map(windows, SIZES))
 
 
 def _ordinary(docs: DataFrame) -> list[str]:
@@ -104,7 +107,9 @@ def _ordinary(docs: DataFrame) -> list[str]:
     share = min(1.0, 2 * SAMPLE_TEXTS / max(docs.count(), 1))
     drawn = docs.where(F.xxhash64("_id", "text") <= int(share * 2**64) - 2**63 - 1).select("text")
     # Some of those drawn are licence text, so a few more are drawn than are kept.
-    some = _passages(drawn, rf"(?s)^.{{1,{SAMPLE_LENGTH}}}$").select("passage").distinct().orderBy(
+    cut = compute_once(drawn, words=_words(F.col("text"))).select(F.explode(F.transform(
+        _passages(), lambda p: F.array_join(F.slice("words", p.start + 1, p.size), " "))).alias("passage"))
+    some = cut.where(F.length("passage") <= SAMPLE_LENGTH).distinct().orderBy(
         F.xxhash64("passage"), "passage").limit(2 * SAMPLE_PASSAGES)
     other = some.where(~F.lower("passage").rlike(f"{_CLUES}|copyright|warrant"))
     # Parts of a notice need not name a licence; they are no ordinary text either.
@@ -122,7 +127,8 @@ def train(docs: DataFrame):
     for k, (family, notice) in enumerate(NOTICES):
         around = learnt[k * 20:k * 20 + 20]
         rows += [(family, notice, 40.0)] + [(family, f"{t} {notice}", 2.0) for t in around]
-    data = _with_grams(spark.createDataFrame(rows, "family string, passage string, weight double"))
+    data = _with_grams(compute_once(spark.createDataFrame(rows, "family string, passage string, weight double"),
+                                    words=_words(F.col("passage"))))
     model = Pipeline(stages=[
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
@@ -131,7 +137,8 @@ def train(docs: DataFrame):
     scorer.stages = model.stages[1:]
     threshold = 0.5
     if tested:
-        ordinary = _score(scorer, families, _with_grams(spark.createDataFrame([(t,) for t in tested], "passage string")))
+        ordinary = _score(scorer, families, _with_grams(compute_once(
+            spark.createDataFrame([(t,) for t in tested], "passage string"), words=_words(F.col("passage")))))
         threshold = max(threshold, ordinary.approxQuantile("licence", [1 - FALSE_ALARMS], 0.0)[0])
     return scorer, families, threshold
 
@@ -144,6 +151,62 @@ def _score(scorer, families: list[str], grams: DataFrame) -> DataFrame:
         "shares", "probability", "rawPrediction", "prediction", "features")
 
 
+def _likely(texts: DataFrame, scorer, families: list[str], threshold: float) -> DataFrame:
+    """Texts with ``passages`` that may be licence text: all that can pass the threshold or hold part of a notice.
+
+    A passage's odds of being licence text are at most those of a passage without
+    words, times the largest factor that any family gives each of its words and
+    pairs.  Summing the factors above 1 alone, with repeats, is quicker and never less.
+    Factors are logarithms in thousandths, rounded up: short numbers keep the plan small.
+    """
+    model, none = scorer.stages[-1], families.index(ORDINARY)
+    factors = model.coefficientMatrix.toArray()
+    weights = np.delete(factors - factors[none], none, 0).max(0)
+    base = np.delete(np.exp(model.interceptVector.toArray() - model.interceptVector[none]), none).sum()
+    sure = min(threshold, 1 - 1e-9)
+    needed = int(np.floor(1000 * np.log(sure / (1 - sure) / base))) - 1
+    weight = F.split(F.lit(",".join(map(str, np.ceil(1000 * weights).astype(int)))), ",").cast("array<int>")
+
+    def total(values: Column, worth=lambda x: x) -> Column:
+        return F.aggregate(values, F.lit(0), lambda done, x: done + worth(x))
+
+    known = compute_once(_notices(texts.sparkSession).select(F.explode("all").alias("run")), words=F.split("run", " "))
+    known = _with_hashes(known).agg(F.array_distinct(F.flatten(F.collect_list("three"))).alias("known"))
+    hashed = _with_hashes(compute_once(texts, words=_words(F.col("text")))).crossJoin(F.broadcast(known))
+    # The same places of the model's vectors as HashingTF gives.
+    placed = compute_once(hashed, shared=F.arrays_overlap("three", "known"), **{
+        name: F.transform(name[1:], lambda x: F.pmod(F.hash(x), F.lit(FEATURES))) for name in ("_one", "_two")})
+    gains = compute_once(placed, gains=F.transform("_one", lambda x, i: F.greatest(F.get(weight, x), F.lit(0)) + F.greatest(
+        F.get(weight, F.get("_two", i)), F.lit(0))))
+
+    def likely(p: Column) -> Column:
+        grams = F.concat(F.slice("_one", p.start + 1, p.size), F.slice("_two", p.start + 1, p.size - 1))
+        return (F.col("shared") & F.arrays_overlap(F.slice("three", p.start + 1, p.size - 2), "known")) | (
+            (total(F.slice("gains", p.start + 1, p.size)) >= needed)
+            & (total(F.array_distinct(grams), lambda x: F.get(weight, x)) >= needed))
+
+    return compute_once(gains, passages=F.filter(_passages(), likely)).where(F.size("passages") > 0).select(
+        *texts.columns, "passages")
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    """One row per passage: its ``words``, its ``tokens``, the first one's number ``start``, and each word's ``token``.
+
+    A token is what stands between spaces, with the number of its ``line``.
+    """
+    tokens = compute_once(texts, words=_words(F.col("text")), tokens=F.flatten(F.transform(
+        F.split("text", "\n"), lambda line, i: F.transform(F.filter(F.split(line, r"[ \t\r]+"), lambda x: x != ""),
+                                                           lambda x: F.struct(i.alias("line"), x.alias("raw"))))))
+    of_word = compute_once(tokens, token=F.flatten(F.transform(
+        "tokens.raw", lambda x, i: F.array_repeat(i, F.size(_words(x))))))
+    cut = of_word.select("_row", "_id", F.explode(F.transform("passages", lambda p: F.struct(
+        F.slice("words", p.start + 1, p.size).alias("words"), F.slice("token", p.start + 1, p.size).alias("token"),
+        F.slice("tokens", F.get("token", p.start) + 1, F.get("token", F.least(p.start + p.size, F.size("token")) - 1)
+                - F.get("token", p.start) + 1).alias("tokens")))).alias("p")).select("_row", "_id", "p.*")
+    return compute_once(cut, start=F.get("token", F.lit(0))).withColumn(
+        "token", F.transform("token", lambda x: x - F.col("start")))
+
+
 def _compared(scored: DataFrame, threshold: float) -> DataFrame:
     """``_row, _id, hit``: what each passage holds, with its first and last token in the text.
 
@@ -158,15 +221,13 @@ def _compared(scored: DataFrame, threshold: float) -> DataFrame:
     other = F.struct(F.lit(0.0).alias("same"), F.lit(0).alias("size"), F.lit("unknown").alias("family"),
                      F.array().cast("array<string>").alias("runs"))
     found = near.select(
-        "_row", "_id", "start", "tokens", "words", "own", "licence", closest.alias("closest"), F.inline(F.concat(
+        "_row", "_id", "start", "tokens", "token", "own", "licence", closest.alias("closest"), F.inline(F.concat(
             F.filter("near", lambda n: n.same >= CONFIRMED),
             F.when(F.col("licence") > threshold, F.array(other)).otherwise(F.array()))))
     begins = compute_once(found, begins=F.filter(F.transform("own", lambda x, i: F.when(
         F.array_contains("runs", x), i + 1 - F.array_position("runs", x))), lambda x: x.isNotNull()))
-    placed = compute_once(
-        begins, token=F.flatten(F.transform("tokens.raw", lambda x, i: F.array_repeat(i, F.size(_words(x))))),
-        begin=F.coalesce(F.array_max(F.transform(F.array_distinct("begins"), lambda x: F.struct(
-            F.size(F.filter("begins", lambda y: y == x)).alias("n"), x.alias("word")))).word, F.lit(0)))
+    placed = compute_once(begins, begin=F.coalesce(F.array_max(F.transform(F.array_distinct("begins"), lambda x: F.struct(
+        F.size(F.filter("begins", lambda y: y == x)).alias("n"), x.alias("word")))).word, F.lit(0)))
     last = F.when(F.col("size") > 0, F.col("begin") + F.col("size")).otherwise(F.size("token")) - 1
     ends = compute_once(placed, a=F.get("token", F.greatest("begin", F.lit(0)).cast("int")),
                         b=F.get("token", F.least(last, F.size("token") - 1).cast("int")))
@@ -201,9 +262,9 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     source = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
     scorer, families, threshold = train(source)
     # Row numbers tell repeated documents apart; once written they no longer change.
-    possible = written(source.where(F.lower("text").rlike(_CLUES)).withColumn("_row", F.monotonically_increasing_id()),
-                       "licence-texts")
-    scored = _score(scorer, families, _with_grams(_passages(possible, f"(?i){_CLUES}")))
+    numbered = source.where(F.col("text").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    likely = written(_likely(numbered, scorer, families, threshold), "licence-texts")
+    scored = _score(scorer, families, _with_grams(_cut(likely)))
     return _best(_compared(scored, threshold)).select(
         F.col("_id").alias(id_column), F.col("hit.line").alias("paragraph"), "hit.family",
         F.col("hit.licence").alias("probability"), "hit.similarity", "hit.notice")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flightlake.llm import pseudonyms as p
 from flightlake.llm.decontamination import find_passages, without_passages
-from flightlake.llm.licence_scan import CLUES, CONFIRMED, scan_licences
+from flightlake.llm.licence_scan import (
+    CLUES, CONFIRMED, _cut, _likely, _passages, _score, _with_grams, _words, scan_licences, train)
 from flightlake.llm.licence_templates import NOTICES
 from flightlake.llm.piece_encoding import encode_texts, model_path
 from flightlake.llm.quality_rules import keep_good, measure
@@ -121,6 +122,34 @@ def test_no_notice_is_confirmed_without_a_clue():
         assert sum(not any("0clue0" in w for w in run) for run in runs) < CONFIRMED * len(runs), notice
 
 
+# Made up for the test: licence text in none of the usual terms.
+UNUSUAL = ("This program is free software: you can modify it under the terms published by the Free Software Foundation, "
+           "either version 3 or (at your option) any later version.")
+
+
+def test_licence_text_without_a_clue(docs, prose):
+    assert not re.search(CLUES, UNUSUAL.lower())
+    plain = prose(60)
+    got = {(r.doc_id, r.family) for r in scan_licences(docs([f"{plain[0]}\n{UNUSUAL}\n{plain[1]}", *plain])).collect()}
+    assert got == {(0, "unknown")}
+
+
+def test_no_likely_passage_is_passed_over(docs, prose):
+    plain = prose(60, words=150)
+    texts = docs([UNUSUAL, f"{plain[0]} {UNUSUAL} {plain[1]}", " ".join(["software version"] * 90), *plain, "", NOTICES[8][1]])
+    table = texts.selectExpr("doc_id as _id", "text", "doc_id as _row")
+    scorer, families, _ = train(table)
+    every = table.withColumn("words", _words(F.col("text"))).withColumn("passages", _passages()).drop("words")
+
+    def above(found, threshold):
+        rows = _score(scorer, families, _with_grams(_cut(found))).where(F.col("licence") > threshold)
+        return sorted((r._id, r.start, len(r.words)) for r in rows.select("_id", "start", "words").collect())
+
+    for threshold in (0.02, 0.5, 0.9):
+        expected = above(every, threshold)
+        assert expected and above(_likely(table, scorer, families, threshold), threshold) == expected
+
+
 def test_benchmark_passages(spark, docs, prose):
     items = prose(8, words=50, seed=9) + ["short item of six words here"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
