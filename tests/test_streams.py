@@ -99,6 +99,17 @@ def test_country_counts_independent_of_batches(spark, tmp_out):
     assert len(results[0]) == flight.select("origin_country").distinct().count()
 
 
+def test_country_counts_keep_one_task_per_state_partition(spark, tmp_out):
+    src, out, ckpt = (os.path.join(tmp_out, x) for x in ("src", "out", "ckpt"))
+    _split_into(read_flight(spark, data_dir("sf0.001")), src, 1)
+    query = fs.start_country_counts(stream_path(spark, src, "flight"), out, ckpt)
+    run_to_end(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId))
+              for s in tracker.getJobInfo(j).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
+
+
 def test_latest_state_and_dedup_independent_of_batches(spark, tmp_out):
     msgs = read_messages(spark, data_dir("sf0.001"))
     src = os.path.join(tmp_out, "src")
